@@ -1,0 +1,65 @@
+"""A Parquet table merged by key, kept as numbered snapshots in one folder.
+
+Each merge reads the current snapshot, unions the new batch, keeps the newest
+row per key (``max_by`` over an ordering tuple) and writes the next snapshot
+``v=<n>``.  A snapshot counts only once Spark's ``_SUCCESS`` marker is there,
+so a merge interrupted by a lost executor or driver is simply redone.  The
+reduction is idempotent and order-free, so replaying a batch or changing the
+batching gives the same table; applied batch ids are also recorded and skipped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from glint.operators.labels import latest_per_key
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = keys
+        self.order = order
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _exists(self, rel: str) -> bool:
+        jvm, fs = self._fs()
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{rel}"))
+
+    def current_version(self) -> int | None:
+        """Number of the newest complete snapshot, or None for a new table."""
+        jvm, fs = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        if not fs.exists(root):
+            return None
+        best = None
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("v=") and name[2:].isdigit():
+                n = int(name[2:])
+                if self._exists(f"{name}/_SUCCESS") and (best is None or n > best):
+                    best = n
+        return best
+
+    def read(self) -> DataFrame | None:
+        v = self.current_version()
+        return None if v is None else self.spark.read.parquet(f"{self.path}/v={v}")
+
+    def merge(self, batch: DataFrame, batch_id: str | None = None) -> DataFrame:
+        """Merge one batch of rows (same columns as the table) and return the new snapshot."""
+        if batch_id is not None and self._exists(f"_batches/{batch_id}"):
+            return self.read()
+        v = self.current_version()
+        combined = batch if v is None else self.read().unionByName(batch)
+        merged = latest_per_key(combined, self.keys, self.order).select(*batch.columns)
+        nxt = (v or 0) + 1
+        merged.write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
+        if batch_id is not None:
+            jvm, fs = self._fs()
+            fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.path}/_batches/{batch_id}"), True).close()
+        return self.read()
