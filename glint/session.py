@@ -54,3 +54,30 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``glint`` package importable in Python workers (once per SparkContext).
+
+    Functions run by ``mapInArrow`` or pandas UDFs refer to ``glint`` modules;
+    the package is zipped on the driver and handed to executors with
+    ``addPyFile``, as ``--py-files`` would.
+    """
+    import os
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg = Path(__file__).resolve().parent
+    out = Path(tempfile.mkdtemp(prefix="glint-pyfiles-")) / "glint.zip"
+    with zipfile.ZipFile(out, "w") as zf:
+        for f in sorted(pkg.rglob("*")):
+            if f.is_file() and "__pycache__" not in f.parts:
+                zf.write(f, os.path.join("glint", f.relative_to(pkg).as_posix()))
+    sc.addPyFile(str(out))
+    _SHIPPED.add(id(sc))
