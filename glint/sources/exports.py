@@ -46,17 +46,23 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with CSV part files, each starting with the header line."""
     header = ",".join(f.name for f in df.schema.fields)
     lines = csv_lines(df)
-    if lines.rdd.getNumPartitions() == 0:
-        lines = lines.repartition(1)
+    empty = lines.isEmpty()
+    if empty:
+        # A single header-only file stands for an empty result.
+        lines = lines.coalesce(1) if lines.rdd.getNumPartitions() else lines.repartition(1)
     schema = T.StructType([T.StructField("value", T.StringType())])
 
     def prepend_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(batches, None)
-        arrow_schema = first.schema if first is not None else pa.schema([pa.field("value", pa.string())])
-        yield pa.RecordBatch.from_arrays([pa.array([header], type=arrow_schema.field(0).type)], schema=arrow_schema)
-        if first is not None:
-            yield first
-            yield from batches
+        started = False
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            if not started:
+                yield pa.RecordBatch.from_arrays([pa.array([header], type=batch.schema.field(0).type)], schema=batch.schema)
+                started = True
+            yield batch
+        if not started and empty:
+            yield pa.RecordBatch.from_pydict({"value": [header]})
 
     lines.mapInArrow(prepend_header, schema).write.mode("overwrite").option("lineSep", "\n").text(path)
 
