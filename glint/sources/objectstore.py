@@ -51,8 +51,30 @@ DELETED_SCHEMA = T.StructType(
 )
 
 
+# Longest encoded file-name piece; longer key parts continue in a sub-folder.
+_MAX_PIECE = 200
+# Marks a piece continued by the next one; percent-encoding never yields '%+'.
+_CONTINUED = "%+"
+
+
+def _split_piece(enc: str) -> list[str]:
+    pieces = []
+    while len(enc) > _MAX_PIECE:
+        cut = _MAX_PIECE
+        while "%" in enc[cut - 2:cut]:
+            cut -= 1
+        pieces.append(enc[:cut] + _CONTINUED)
+        enc = enc[cut:]
+    pieces.append(enc)
+    return pieces
+
+
 def encode_key(key: str) -> str:
-    """Relative file path of a key (reversible, never escapes its folder)."""
+    """Relative file path of a key (reversible, never escapes its folder).
+
+    Encoded parts are ASCII; a part longer than the file-name limit is cut
+    into pieces in nested folders, each but the last ending in ``%+``.
+    """
     parts = []
     for part in key.split("/"):
         if part == "":
@@ -60,13 +82,20 @@ def encode_key(key: str) -> str:
         elif part in (".", ".."):
             parts.append(part.replace(".", "%2E"))
         else:
-            parts.append(quote(part, safe=" !$&'()+,;=@~-_"))
+            parts.extend(_split_piece(quote(part, safe=" !$&'()+,;=@~-_")))
     return "/".join(parts)
 
 
 def decode_key(path: str) -> str:
     """Key of a relative file path made by :func:`encode_key`."""
-    return "/".join("" if p == "%" else unquote(p) for p in path.split("/"))
+    parts, pending = [], ""
+    for piece in path.split("/"):
+        if piece.endswith(_CONTINUED):
+            pending += piece[: -len(_CONTINUED)]
+            continue
+        piece, pending = pending + piece, ""
+        parts.append("" if piece == "%" else unquote(piece))
+    return "/".join(parts)
 
 
 def _filesystem(root: str):

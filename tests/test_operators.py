@@ -127,16 +127,21 @@ def test_keyed_table_replay_and_order(spark):
     assert KeyedTable(spark, path, ["k"], ["v"]).current_version() == 2
 
 
-@pytest.mark.parametrize("key", ["a/b.jpg", "x/", "../up", "a//b", "sp ace+plus%2B.jpg", "café", "nl\n", ".hidden", "_x", "%"])
+@pytest.mark.parametrize(
+    "key",
+    ["a/b.jpg", "x/", "../up", "a//b", "sp ace+plus%2B.jpg", "café", "nl\n", ".hidden", "_x", "%",
+     "u/" + "x" * 450 + ".jpg", "é" * 300, "%" * 120 + "/y"],
+)
 def test_key_encoding_round_trip(key):
     path = encode_key(key)
     assert decode_key(path) == key
     assert ".." not in path.split("/")
+    assert max(len(p.encode()) for p in path.split("/")) <= 255
 
 
 def test_object_store_purge(spark):
     root = tempfile.mkdtemp(prefix="glint-store-")
-    keys = ["a/b.jpg", "folder/", "_under", ".dot", "sp ace.png", "nl\n", "deep/x/y/z.gif"]
+    keys = ["a/b.jpg", "folder/", "_under", ".dot", "sp ace.png", "nl\n", "deep/x/y/z.gif", "long_" + "y" * 400]
     rows = [("thumbs", k, f"data-{i}".encode(), "image/png") for i, k in enumerate(keys)] + [("inbox", "keep.jpg", b"x", None)]
     df = spark.createDataFrame(rows, "bucket string, key string, content binary, content_type string")
     assert write_objects(df, root).filter("written").count() == len(rows)
