@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from glint.functions import jvm
 from glint.functions.text import WORD_RUN, is_blank
 from glint.operators.sentiment import CLASSES
-from glint.session import ship_package
+from glint.session import ship_package, spread
 
 LABEL_INDEX = {c: i for i, c in enumerate(CLASSES)}
 
@@ -163,7 +163,7 @@ def detect_labels(
                 [[{"name": n, "confidence": float(c)} for n, c in zip(m.labels, row)] for row in conf]
             )
 
-    decoded = objects.select("key", pixel_column(spark, "content", (w, h)).alias("_px")).filter(F.col("_px").isNotNull())
+    decoded = spread(objects).select("key", pixel_column(spark, "content", (w, h)).alias("_px")).filter(F.col("_px").isNotNull())
     labelled = decoded.select("key", score(F.col("_px")).alias("_labels"))
     from glint.operators.labels import top_labels
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from glint.functions import image_bytes as IB
 from glint.functions.keys import is_image_key, suffix_format
 from glint.functions.text import trim_space
+from glint.session import spread
 
 UPLOAD_BUCKET = "photo-inbox-east"
 THUMB_BUCKET = "photo-thumbs-east"
@@ -170,7 +171,7 @@ def purge_candidates(objects: DataFrame, bucket: str, as_of: dt.datetime | None
 
 def probe_images(spark: SparkSession, objects: DataFrame) -> DataFrame:
     """Add ``probe``: the full decode result (valid format, size, channel means, error)."""
-    return objects.withColumn("probe", IB.probe(spark, F.col("content")))
+    return spread(objects).withColumn("probe", IB.probe(spark, F.col("content")))
 
 
 def resize_backlog(spark: SparkSession, objects: DataFrame) -> DataFrame:
@@ -183,7 +184,7 @@ def resize_backlog(spark: SparkSession, objects: DataFrame) -> DataFrame:
     thumbs = in_bucket(objects, THUMB_BUCKET).select("key", F.col("modified_at").alias("thumb_at"))
     joined = uploads.join(thumbs, "key", "left")
     reason = F.when(F.col("thumb_at").isNull(), "no_thumbnail").when(F.col("thumb_at") < F.col("modified_at"), "stale")
-    flagged = joined.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    flagged = spread(joined.withColumn("reason", reason).filter(F.col("reason").isNotNull()))
     return (
         flagged.withColumn("fmt", IB.probe(spark, F.col("content"))["format"])
         .filter(F.col("fmt").isNotNull())
@@ -193,7 +194,9 @@ def resize_backlog(spark: SparkSession, objects: DataFrame) -> DataFrame:
 
 def resize_output_verification(spark: SparkSession, objects: DataFrame, width: int = 300, height: int = 300) -> DataFrame:
     """Per thumbnail: decoded format and size, source format, and whether it is a good thumbnail."""
-    thumbs = in_bucket(objects, THUMB_BUCKET).select("key", IB.probe(spark, F.col("content")).alias("p"))
+    thumbs = spread(in_bucket(objects, THUMB_BUCKET).select("key", "content")).select(
+        "key", IB.probe(spark, F.col("content")).alias("p")
+    )
     sources = (
         in_bucket(objects, UPLOAD_BUCKET)
         .select("key", "content")
@@ -219,7 +222,7 @@ def resize_output_verification(spark: SparkSession, objects: DataFrame, width: i
 def resize_images(spark: SparkSession, objects: DataFrame, width: int = 300, height: int = 300) -> DataFrame:
     """Resize each object's bytes; adds ``resized`` = struct(content, format, src_width, src_height,
     width, height, error) and ``status`` ('resized' or 'undecodable')."""
-    out = objects.withColumn("resized", IB.resize(spark, F.col("content"), width, height))
+    out = spread(objects).withColumn("resized", IB.resize(spark, F.col("content"), width, height))
     return out.withColumn("status", F.when(F.col("resized.error").isNull(), "resized").otherwise("undecodable"))
 
 
@@ -230,7 +233,9 @@ def color_model_labels(spark: SparkSession, objects: DataFrame) -> DataFrame:
     100 - Bright.  Only files with the PNG signature are decoded.  The model
     exercises the dataflow and does not recognise objects.
     """
-    pngs = objects.filter(IB.sniff_format(F.col("content")) == "PNG").select("key", IB.probe(spark, F.col("content")).alias("p"))
+    pngs = spread(objects.filter(IB.sniff_format(F.col("content")) == "PNG")).select(
+        "key", IB.probe(spark, F.col("content")).alias("p")
+    )
     valid = pngs.filter(F.col("p.format") == "PNG")
     r = F.col("p.mean_r") * 100.0 / 255.0
     g = F.col("p.mean_g") * 100.0 / 255.0

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from glint.functions import image_bytes as IB
 from glint.operators import events as E
 from glint.operators.objects import THUMB_BUCKET, UPLOAD_BUCKET, in_bucket
+from glint.session import spread
 from glint.sources.objectstore import write_objects
 
 RESULT_COLUMNS = ["key", "status", "format", "width", "height", "content_type"]
@@ -27,28 +28,44 @@ def uploaded_keys(events: DataFrame, bucket: str = UPLOAD_BUCKET) -> DataFrame:
     )
 
 
+# Most keys joined to the object table by broadcast; above this the join shuffles.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
 def resize_keys(spark: SparkSession, keys: DataFrame, objects: DataFrame, width: int = 300, height: int = 300) -> DataFrame:
     """Per key: status missing / resized / undecodable, output format and size, declared type,
-    and the thumbnail bytes (``thumb``) for resized rows."""
-    uploads = in_bucket(objects, UPLOAD_BUCKET).select("key", "content", "content_type", F.lit(True).alias("_found"))
-    joined = keys.join(uploads, "key", "left")
-    r = F.when(F.col("_found"), IB.resize(spark, F.col("content"), width, height))
-    shaped = joined.withColumn("r", r)
-    status = (
-        F.when(F.col("_found").isNull(), F.lit("missing"))
-        .when(F.col("r.error").isNull(), F.lit("resized"))
-        .otherwise(F.lit("undecodable"))
-    )
-    ok = status == "resized"
-    return shaped.select(
+    and the thumbnail bytes (``thumb``) for resized rows.
+
+    The key list is written once and counted; when the count proves it small it
+    is broadcast, so the object table is read where it lies and no image bytes
+    are shuffled.  Keys without an object are found with a key-only anti join.
+    """
+    keys = keys.select("key").distinct().checkpoint()
+    small = keys.count() <= MAX_BROADCAST_KEYS
+    uploads = in_bucket(objects, UPLOAD_BUCKET).select("key", "content", "content_type")
+    found = spread(uploads.join(F.broadcast(keys) if small else keys, "key"))
+    r = IB.resize(spark, F.col("content"), width, height)
+    shaped = found.select("key", "content_type", r.alias("r"))
+    ok = F.col("r.error").isNull()
+    resized = shaped.select(
         "key",
-        status.alias("status"),
+        F.when(ok, F.lit("resized")).otherwise(F.lit("undecodable")).alias("status"),
         F.when(ok, F.col("r.format")).alias("format"),
         F.when(ok, F.col("r.width")).alias("width"),
         F.when(ok, F.col("r.height")).alias("height"),
         "content_type",
         F.when(ok, F.col("r.content")).alias("thumb"),
     )
+    missing = keys.join(uploads.select("key"), "key", "left_anti").select(
+        "key",
+        F.lit("missing").alias("status"),
+        F.lit(None).cast("string").alias("format"),
+        F.lit(None).cast("int").alias("width"),
+        F.lit(None).cast("int").alias("height"),
+        F.lit(None).cast("string").alias("content_type"),
+        F.lit(None).cast("binary").alias("thumb"),
+    )
+    return resized.unionByName(missing)
 
 
 def run_resize(

@@ -81,3 +81,16 @@ def ship_package(spark: SparkSession) -> None:
                 zf.write(f, os.path.join("glint", f.relative_to(pkg).as_posix()))
     sc.addPyFile(str(out))
     _SHIPPED.add(id(sc))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before costly per-row work (decoding, resizing).
+
+    Only an input with fewer partitions than the cluster has task slots (a
+    small table read as one split) is repartitioned; a large input already has
+    many splits and is left where it is, so its bytes are not shuffled.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
