@@ -1,9 +1,10 @@
 """Near-duplicate posts by word-set Jaccard similarity, with MinHash LSH.
 
 Posts with identical word sets are grouped first, so repeated texts never
-enter the candidate search; each distinct set gets a MinHash signature
-computed inside its row, signatures are cut into bands, and sets sharing a
-band bucket become candidates.  Every candidate is verified with the exact
+enter the candidate search; each distinct set gets a MinHash signature,
+computed with NumPy inside a vectorised pandas UDF (one matrix operation per
+set), signatures are cut into bands, and sets sharing a band bucket become
+candidates.  Every candidate is verified with the exact
 Jaccard similarity, so no reported pair is below the threshold; the banding
 (``bands`` x ``rows``) fixes the chance of missing a similar pair.  With 20
 bands of 5 rows a pair at similarity 0.8 is missed with probability about
@@ -12,11 +13,15 @@ bands of 5 rows a pair at similarity 0.8 is missed with probability about
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glint.functions.text import is_blank, word_tokens
+from glint.session import ship_package
 
 _PRIME = 2147483647  # 2^31 - 1
 
@@ -28,6 +33,25 @@ def _coefficients(n: int, seed: int) -> list[tuple[int, int]]:
     return [(int(x), int(y)) for x, y in zip(a, b)]
 
 
+def _band_keys_udf(coefficients: list[tuple[int, int]], bands: int, rows: int):
+    """pandas UDF: hashed words -> one bucket key per band of the MinHash signature."""
+    a = np.array([c[0] for c in coefficients], dtype=np.int64)[:, None]
+    b = np.array([c[1] for c in coefficients], dtype=np.int64)[:, None]
+    mix = np.array([np.uint64(0x9E3779B97F4A7C15) ** np.uint64(j + 1) for j in range(rows)], dtype=np.uint64)
+
+    @F.pandas_udf("array<long>")
+    def band_keys(hashes: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in hashes:
+            out = []
+            for h in batch:
+                sig = ((a * np.asarray(h, dtype=np.int64)[None, :] + b) % _PRIME).min(axis=1).astype(np.uint64)
+                keys = (sig.reshape(bands, rows) * mix[None, :]).sum(axis=1, dtype=np.uint64)
+                out.append((keys + np.arange(bands, dtype=np.uint64)).view(np.int64))
+            yield pd.Series(out)
+
+    return band_keys
+
+
 def word_sets(posts: DataFrame, text_col: str = "tweet") -> DataFrame:
     """Distinct posts with their sorted word set (empty sets dropped)."""
     return (
@@ -47,6 +71,7 @@ def near_duplicate_pairs(
     text_col: str = "tweet",
 ) -> DataFrame:
     """Pairs (text_id_a < text_id_b) whose word-set Jaccard similarity is at least ``threshold``."""
+    ship_package(posts.sparkSession)
     sets = word_sets(posts, text_col)
     groups = (
         sets.groupBy("words")
@@ -54,20 +79,12 @@ def near_duplicate_pairs(
         .withColumn("set_id", F.xxhash64("words"))
         .checkpoint()
     )
-    coeffs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in _coefficients(bands * rows, seed)])
+    band_keys = _band_keys_udf(_coefficients(bands * rows, seed), bands, rows)
     hashed = F.transform(F.col("words"), lambda w: F.pmod(F.xxhash64(w), F.lit(_PRIME)))
-    signature = F.transform(
-        coeffs, lambda c: F.array_min(F.transform(F.col("_h"), lambda x: F.pmod(c["a"] * x + c["b"], F.lit(_PRIME))))
-    )
-    sigs = groups.select("set_id", F.size("words").alias("n"), hashed.alias("_h")).select(
-        "set_id", "n", signature.alias("sig")
-    )
-    banded = sigs.select(
-        "set_id",
-        "n",
-        F.posexplode(
-            F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice(F.col("sig"), b * rows + 1, rows)))
-        ).alias("band", "bucket"),
+    banded = (
+        groups.select("set_id", F.size("words").alias("n"), band_keys(hashed).alias("_keys"))
+        .select("set_id", "n", F.posexplode("_keys").alias("band", "bucket"))
+        .checkpoint()
     )
     a = banded.select(F.col("set_id").alias("sa"), F.col("n").alias("na"), "band", "bucket")
     b = banded.select(F.col("set_id").alias("sb"), F.col("n").alias("nb"), "band", "bucket")

@@ -92,3 +92,19 @@ def write_json(df: DataFrame, path: str) -> None:
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read JSON Lines written by :func:`write_json` with a declared schema."""
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+
+def read_texts(spark: SparkSession, source: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
+    """Load a collection of posts from Parquet, JSON Lines or CSV (header, quoted multi-line fields).
+
+    CSV and JSON are read with the given schema, never inferred.
+    """
+    if fmt == "parquet":
+        return spark.read.parquet(source)
+    if schema is None:
+        raise ValueError("a schema is required for text formats")
+    if fmt == "csv":
+        return read_csv(spark, source, schema)
+    if fmt == "json":
+        return read_json(spark, source, schema)
+    raise ValueError(f"unknown format {fmt}")

@@ -258,21 +258,27 @@ def delete_objects(listing: DataFrame, root: str) -> DataFrame:
     return listing.select("bucket", "key").mapInArrow(delete, DELETED_SCHEMA)
 
 
-def purge_bucket(spark: SparkSession, root: str, bucket: str, manifest_dir: str, dry_run: bool = True) -> DataFrame:
+def purge_bucket(
+    spark: SparkSession, root: str, bucket: str, manifest_dir: str, dry_run: bool = True, as_of=None
+) -> DataFrame:
     """Delete every object of ``bucket`` (or only list them with ``dry_run``) and report each.
 
+    With ``as_of`` only objects written at or before that instant are taken.
     The listing is written to ``manifest_dir`` first, so deletes and the report
     work from one fixed list even if the job is retried.  After a real run the
-    bucket is listed again and must be empty.  Returns key, size, deleted.
+    taken objects are listed again and none may remain.  Returns key, size, deleted.
     """
     listing = list_objects(spark, root, bucket)
+    if as_of is not None:
+        listing = listing.filter(F.col("modified_at") <= F.lit(as_of))
     listing.write.mode("overwrite").parquet(f"{manifest_dir}/listing")
     listed = spark.read.parquet(f"{manifest_dir}/listing")
     if dry_run:
         return listed.select("key", "size", F.lit(False).alias("deleted"))
     delete_objects(listed, root).write.mode("overwrite").parquet(f"{manifest_dir}/deleted")
     deleted = spark.read.parquet(f"{manifest_dir}/deleted")
-    remaining = list_objects(spark, root, bucket).count()
+    after = list_objects(spark, root, bucket)
+    remaining = after.join(listed.select("bucket", "key"), ["bucket", "key"], "left_semi").count()
     if remaining:
         raise RuntimeError(f"{remaining} objects still listed in {bucket} after purge")
     return listed.join(deleted, ["bucket", "key"], "left").select(
