@@ -1,11 +1,15 @@
-"""A Parquet table merged by key, kept as numbered snapshots in one folder.
-
-Each merge reads the current snapshot, unions the new batch, keeps the newest
-row per key (``max_by`` over an ordering tuple) and writes the next snapshot
-``v=<n>``.  A snapshot counts only once Spark's ``_SUCCESS`` marker is there,
-so a merge interrupted by a lost executor or driver is simply redone.  The
-reduction is idempotent and order-free, so replaying a batch or changing the
-batching gives the same table; applied batch ids are also recorded and skipped.
+"""A Parquet table merged by key: numbered snapshots plus a log of appended batches.
+
+Batch jobs call :meth:`KeyedTable.merge`: read the current snapshot, union the
+batch, keep the newest row per key (``max_by`` over an ordering tuple) and
+write the next snapshot ``v=<n>``.  Streams call :meth:`KeyedTable.append`,
+which only writes the micro-batch to ``log/batch=<id>`` (overwritten on
+replay), so each batch costs its own size; readers keep the newest row per key
+over the snapshot and the log, and :meth:`KeyedTable.compact` folds the log
+into a new snapshot.  A snapshot counts only once Spark's ``_SUCCESS`` marker is
+there, so an interrupted merge is simply redone.  The reduction is idempotent
+and order-free, so replaying a batch or changing the batching gives the same
+table; applied batch ids are recorded and skipped.
 """
 
 from __future__ import annotations
@@ -31,35 +35,93 @@ class KeyedTable:
         jvm, fs = self._fs()
         return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{rel}"))
 
-    def current_version(self) -> int | None:
-        """Number of the newest complete snapshot, or None for a new table."""
+    def _complete_dirs(self, rel: str, prefix: str) -> list[str]:
         jvm, fs = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{rel}" if rel else self.path)
         if not fs.exists(root):
-            return None
-        best = None
+            return []
+        names = []
         for st in fs.listStatus(root):
             name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-                n = int(name[2:])
-                if self._exists(f"{name}/_SUCCESS") and (best is None or n > best):
-                    best = n
-        return best
+            where = f"{rel}/{name}" if rel else name
+            if st.isDirectory() and name.startswith(prefix) and self._exists(f"{where}/_SUCCESS"):
+                names.append(name)
+        return names
 
-    def read(self) -> DataFrame | None:
+    def current_version(self) -> int | None:
+        """Number of the newest complete snapshot, or None for a new table."""
+        versions = [int(n[2:]) for n in self._complete_dirs("", "v=") if n[2:].isdigit()]
+        return max(versions) if versions else None
+
+    def _snapshot(self) -> DataFrame | None:
         v = self.current_version()
         return None if v is None else self.spark.read.parquet(f"{self.path}/v={v}")
 
+    def _compacted_through(self) -> int:
+        """Highest log batch id folded into the current snapshot (-1 for none)."""
+        v = self.current_version()
+        if v is None:
+            return -1
+        jvm, fs = self._fs()
+        best = -1
+        for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{self.path}/v={v}")):
+            name = st.getPath().getName()
+            if name.startswith("_LOG_UPTO_") and name[10:].lstrip("-").isdigit():
+                best = max(best, int(name[10:]))
+        return best
+
+    def _log_ids(self) -> list[int]:
+        names = self._complete_dirs("log", "batch=")
+        return sorted(int(n[6:]) for n in names if n[6:].isdigit())
+
+    def _log(self) -> DataFrame | None:
+        done = self._compacted_through()
+        batches = [f"batch={i}" for i in self._log_ids() if i > done]
+        if not batches:
+            return None
+        return self.spark.read.parquet(*[f"{self.path}/log/{b}" for b in batches])
+
+    def read(self) -> DataFrame | None:
+        """The table: newest row per key over the snapshot and any logged batches."""
+        snap, log = self._snapshot(), self._log()
+        if log is None:
+            return snap
+        cols = log.columns if snap is None else snap.columns
+        combined = log.select(*cols) if snap is None else snap.unionByName(log.select(*cols))
+        return latest_per_key(combined, self.keys, self.order).select(*cols)
+
     def merge(self, batch: DataFrame, batch_id: str | None = None) -> DataFrame:
-        """Merge one batch of rows (same columns as the table) and return the new snapshot."""
+        """Merge one batch of rows (same columns as the table) into a new snapshot and return it."""
         if batch_id is not None and self._exists(f"_batches/{batch_id}"):
             return self.read()
-        v = self.current_version()
-        combined = batch if v is None else self.read().unionByName(batch)
+        current = self.read()
+        combined = batch if current is None else current.unionByName(batch.select(*current.columns))
         merged = latest_per_key(combined, self.keys, self.order).select(*batch.columns)
-        nxt = (v or 0) + 1
+        nxt = (self.current_version() or 0) + 1
         merged.write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
         if batch_id is not None:
             jvm, fs = self._fs()
             fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.path}/_batches/{batch_id}"), True).close()
         return self.read()
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        """Log one micro-batch; a replayed batch id overwrites its own earlier write."""
+        batch.write.mode("overwrite").parquet(f"{self.path}/log/batch={int(batch_id)}")
+
+    def compact(self) -> DataFrame | None:
+        """Fold the snapshot and the logged batches into a new snapshot.
+
+        The snapshot records the last batch id it holds, so later reads skip
+        those log entries; the log files themselves are left in place.
+        """
+        ids = self._log_ids()
+        current = self.read()
+        if current is None:
+            return None
+        upto = max([self._compacted_through()] + ids)
+        nxt = (self.current_version() or 0) + 1
+        target = f"{self.path}/v={nxt}"
+        current.write.mode("overwrite").parquet(target)
+        jvm, fs = self._fs()
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/_LOG_UPTO_{upto}"), True).close()
+        return self._snapshot()

@@ -2,8 +2,8 @@
 
 Each micro-batch: parse the notifications (unparsable ones are set aside with
 their event_id), keep ObjectCreated records of the upload bucket, resize the
-distinct keys and store the thumbnails, then merge per-key results into a
-keyed table.  Per-batch outputs are overwritten by batch id, so a batch
+distinct keys and store the thumbnails, then append per-key results to a
+keyed table (newest batch wins per key when it is read).  Per-batch outputs are overwritten by batch id, so a batch
 replayed after a restart is harmless; the checkpoint makes sure no batch is
 lost or applied twice.
 """
@@ -36,7 +36,7 @@ def run_resize_stream(
         E.rejected_notifications(batch).write.mode("overwrite").parquet(f"{batch_dir}/rejects")
         keys = TH.uploaded_keys(batch)
         done = TH.run_resize(spark, keys, objects, store_root, batch_dir, width, height)
-        results.merge(done.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id=f"b{batch_id}")
+        results.append(done.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
 
     writer = events.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(handle)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()

@@ -52,14 +52,15 @@ def run_hourly_upload_counts(
     """Run :func:`hourly_upload_counts` into a keyed results table and return the table.
 
     Update mode emits a window's running counts whenever they change; each
-    micro-batch is merged into the table by (bucket, window_start), newest
-    batch winning, so a replayed batch is harmless.  A window is final once the
+    micro-batch is appended to a keyed table read by (bucket, window_start),
+    newest batch winning, so a replayed batch is harmless and a batch costs
+    only its own size.  A window is final once the
     watermark has passed its end; its row then never changes again.
     """
     results = KeyedTable(spark, table, ["bucket", "window_start"], ["_batch", "uploads", "bytes"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        results.merge(batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id=f"b{batch_id}")
+        results.append(batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
 
     writer = (
         hourly_upload_counts(events)

@@ -155,3 +155,16 @@ def test_object_store_purge(spark):
     assert [r.key for r in list_objects(spark, root, "inbox").collect()] == ["keep.jpg"]
     again = delete_objects(spark.createDataFrame([("thumbs", "a/b.jpg")], "bucket string, key string"), root).first()
     assert again.deleted
+
+
+def test_keyed_table_log_and_compaction(spark):
+    path = tempfile.mkdtemp(prefix="glint-kt-") + "/t"
+    table = KeyedTable(spark, path, ["k"], ["v"])
+    table.append(spark.createDataFrame([("a", 1), ("b", 5)], "k string, v int"), 0)
+    table.append(spark.createDataFrame([("a", 3)], "k string, v int"), 1)
+    table.append(spark.createDataFrame([("a", 3)], "k string, v int"), 1)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 3), ("b", 5)]
+    table.compact()
+    table.append(spark.createDataFrame([("c", 2)], "k string, v int"), 2)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 3), ("b", 5), ("c", 2)]
+    assert KeyedTable(spark, path, ["k"], ["v"])._compacted_through() == 1
