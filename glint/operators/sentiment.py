@@ -24,10 +24,13 @@ MAX_LEXICON_WORDS = 100_000
 
 def load_lexicon(words: DataFrame) -> tuple[list[str], list[str]]:
     """Positive and negative words of an opinion-word table, after checking its size."""
-    n = words.count()
-    if n > MAX_LEXICON_WORDS:
-        raise ValueError(f"opinion word list has {n} rows, more than {MAX_LEXICON_WORDS}")
-    rows = words.select(F.lower(F.col("word")).alias("w"), F.lower(F.col("polarity")).alias("p")).collect()
+    rows = (
+        words.select(F.lower(F.col("word")).alias("w"), F.lower(F.col("polarity")).alias("p"))
+        .limit(MAX_LEXICON_WORDS + 1)
+        .collect()
+    )
+    if len(rows) > MAX_LEXICON_WORDS:
+        raise ValueError(f"opinion word list has more than {MAX_LEXICON_WORDS} rows")
     pos = sorted({r.w for r in rows if r.p == "positive" and r.w})
     neg = sorted({r.w for r in rows if r.p == "negative" and r.w})
     return pos, neg

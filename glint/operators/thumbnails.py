@@ -72,14 +72,20 @@ def run_resize(
     spark: SparkSession, keys: DataFrame, objects: DataFrame, store_root: str, run_dir: str, width: int = 300, height: int = 300
 ) -> DataFrame:
     """Resize the given keys, store the thumbnails under the same key and content type, and
-    record failures.  Results are written once to ``run_dir/results`` (overwritten on a retry)
-    and every output is derived from them; returns the results without the bytes."""
-    resize_keys(spark, keys, objects, width, height).write.mode("overwrite").parquet(f"{run_dir}/results")
-    results = spark.read.parquet(f"{run_dir}/results")
-    thumbs = results.filter(F.col("status") == "resized").select(
-        F.lit(THUMB_BUCKET).alias("bucket"), "key", F.col("thumb").alias("content"), "content_type"
+    record failures.
+
+    One pass: each resized thumbnail is written to the store by the task that
+    made it, and the per-key results (without bytes) are written to
+    ``run_dir/results`` (overwritten on a retry); failures are derived from
+    them.  Returns the results.
+    """
+    resized = resize_keys(spark, keys, objects, width, height).select(
+        F.lit(THUMB_BUCKET).alias("bucket"), F.col("thumb").alias("content"), *RESULT_COLUMNS
     )
-    write_objects(thumbs, store_root).write.mode("overwrite").parquet(f"{run_dir}/written")
+    write_objects(resized, store_root, keep=["status", "format", "width", "height"]).select(
+        *RESULT_COLUMNS, "written", "error"
+    ).write.mode("overwrite").parquet(f"{run_dir}/results")
+    results = spark.read.parquet(f"{run_dir}/results")
     results.filter(F.col("status") != "resized").select("key", "status").write.mode("overwrite").parquet(
         f"{run_dir}/failed"
     )

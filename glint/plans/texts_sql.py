@@ -46,10 +46,10 @@ lex_posts AS (
 _MAJORITY = """
 votes AS (
   SELECT text_id, annotator, upper(trim(label)) AS label FROM text_annotations
+  WHERE upper(trim(label)) IN ('POSITIVE', 'NEGATIVE', 'NEUTRAL', 'MIXED')
   QUALIFY row_number() OVER (PARTITION BY text_id, annotator ORDER BY annotated_at DESC, annotation_id DESC) = 1
 ), counted AS (
-  SELECT text_id, label, count(*) AS n FROM votes
-  WHERE label IN ('POSITIVE', 'NEGATIVE', 'NEUTRAL', 'MIXED') GROUP BY text_id, label
+  SELECT text_id, label, count(*) AS n FROM votes GROUP BY text_id, label
 ), majority AS (
   SELECT text_id,
          CASE WHEN count(*) FILTER (WHERE n = max_n) = 1 THEN arg_max(label, n) END AS label,

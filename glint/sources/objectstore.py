@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from glint.session import ship_package
 
@@ -109,15 +110,19 @@ def _filesystem(root: str):
     return filesystem, path.rstrip("/")
 
 
-def write_objects(df: DataFrame, root: str) -> DataFrame:
+def write_objects(df: DataFrame, root: str, keep: list[str] | None = None) -> DataFrame:
     """Write ``content`` of each (bucket, key) row; returns the manifest (lazy).
 
-    Rows need bucket, key, content and content_type.  Each object is written to
-    a temporary name and moved into place, so readers never see a partial
-    object and a retried task simply overwrites.  A filesystem keeps no content
-    type, so the manifest records it.
+    Rows need bucket, key, content and content_type.  A row whose content is
+    null is not written (``written`` false, no error); an empty content is an
+    empty object.  Each object is written to a temporary name and moved into
+    place, so readers never see a partial object and a retried task simply
+    overwrites.  A filesystem keeps no content type, so the manifest records
+    it.  Columns named in ``keep`` are passed through to the manifest.
     """
-
+    keep = [c for c in (keep or []) if c not in MANIFEST_SCHEMA.fieldNames()]
+    out_schema = T.StructType(MANIFEST_SCHEMA.fields + [df.schema[c] for c in keep])
+    arrow_schema = to_arrow_schema(out_schema)
     ship_package(df.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,29 +130,32 @@ def write_objects(df: DataFrame, root: str) -> DataFrame:
 
         filesystem, base = _filesystem(root)
         for batch in batches:
-            rows = batch.to_pylist()
-            out = {f: [] for f in MANIFEST_SCHEMA.fieldNames()}
-            for r in rows:
-                error = None
-                try:
-                    path = f"{base}/{r['bucket']}/{encode_key(r['key'])}"
-                    parent = path.rsplit("/", 1)[0]
-                    filesystem.create_dir(parent, recursive=True)
-                    tmp = f"{parent}/.glint-tmp-{uuid.uuid4().hex}"
-                    with filesystem.open_output_stream(tmp) as f:
-                        f.write(r["content"] or b"")
-                    filesystem.move(tmp, path)
-                except Exception as e:
-                    error = type(e).__name__
+            out = {f: [] for f in out_schema.fieldNames()}
+            for r in batch.to_pylist():
+                error, written = None, False
+                if r["content"] is not None:
+                    try:
+                        path = f"{base}/{r['bucket']}/{encode_key(r['key'])}"
+                        parent = path.rsplit("/", 1)[0]
+                        filesystem.create_dir(parent, recursive=True)
+                        tmp = f"{parent}/.glint-tmp-{uuid.uuid4().hex}"
+                        with filesystem.open_output_stream(tmp) as f:
+                            f.write(r["content"])
+                        filesystem.move(tmp, path)
+                        written = True
+                    except Exception as e:
+                        error = type(e).__name__
                 out["bucket"].append(r["bucket"])
                 out["key"].append(r["key"])
-                out["size"].append(len(r["content"] or b""))
+                out["size"].append(None if r["content"] is None else len(r["content"]))
                 out["content_type"].append(r["content_type"])
-                out["written"].append(error is None)
+                out["written"].append(written)
                 out["error"].append(error)
-            yield pa.RecordBatch.from_pydict(out)
+                for c in keep:
+                    out[c].append(r[c])
+            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
-    return df.select("bucket", "key", "content", "content_type").mapInArrow(write, MANIFEST_SCHEMA)
+    return df.select("bucket", "key", "content", "content_type", *keep).mapInArrow(write, out_schema)
 
 
 def list_objects(spark: SparkSession, root: str, bucket: str) -> DataFrame:
@@ -208,6 +216,7 @@ def read_objects(refs: DataFrame, root: str) -> DataFrame:
         [T.StructField("bucket", T.StringType()), T.StructField("key", T.StringType()), T.StructField("content", T.BinaryType())]
     )
 
+    arrow_schema = to_arrow_schema(schema)
     ship_package(refs.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +233,7 @@ def read_objects(refs: DataFrame, root: str) -> DataFrame:
                 out["bucket"].append(r["bucket"])
                 out["key"].append(r["key"])
                 out["content"].append(data)
-            yield pa.RecordBatch.from_pydict(out)
+            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
     return refs.select("bucket", "key").mapInArrow(read, schema)
 
@@ -232,6 +241,7 @@ def read_objects(refs: DataFrame, root: str) -> DataFrame:
 def delete_objects(listing: DataFrame, root: str) -> DataFrame:
     """Delete each listed (bucket, key); an already-missing object counts as deleted."""
 
+    arrow_schema = to_arrow_schema(DELETED_SCHEMA)
     ship_package(listing.sparkSession)
 
     def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,7 +263,7 @@ def delete_objects(listing: DataFrame, root: str) -> DataFrame:
                 out["bucket"].append(r["bucket"])
                 out["key"].append(r["key"])
                 out["deleted"].append(ok)
-            yield pa.RecordBatch.from_pydict(out)
+            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
     return listing.select("bucket", "key").mapInArrow(delete, DELETED_SCHEMA)
 

@@ -168,3 +168,19 @@ def test_keyed_table_log_and_compaction(spark):
     table.append(spark.createDataFrame([("c", 2)], "k string, v int"), 2)
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 3), ("b", 5), ("c", 2)]
     assert KeyedTable(spark, path, ["k"], ["v"])._compacted_through() == 1
+
+
+def test_majority_ignores_invalid_labels_and_ties(spark):
+    from glint.operators.annotations import majority_annotation
+
+    t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    later = t + dt.timedelta(hours=1)
+    # Labels made up for the test: a rater's later invalid label is ignored, ties give no label.
+    rows = [
+        (1, 10, "r1", "positive ", t), (2, 10, "r1", "maybe", later), (3, 10, "r2", "POSITIVE", t),
+        (4, 10, "r3", "Negative", t),
+        (5, 11, "r1", "NEUTRAL", t), (6, 11, "r2", "MIXED", t),
+    ]
+    df = spark.createDataFrame(rows, "annotation_id long, text_id long, annotator string, label string, annotated_at timestamp")
+    got = {r.text_id: (r.label, r.votes, r.annotators) for r in majority_annotation(df).collect()}
+    assert got == {10: ("POSITIVE", 2, 3), 11: (None, 1, 2)}
