@@ -32,7 +32,7 @@ from glint.session import ship_package, spread
 LABEL_INDEX = {c: i for i, c in enumerate(CLASSES)}
 
 
-def sentiment_pipeline(num_features: int = 1 << 16, reg_param: float = 0.0, max_iter: int = 60):
+def sentiment_pipeline(num_features: int = 1 << 16, reg_param: float = 0.0, max_iter: int = 40):
     """Unfitted pipeline: text ``tweet`` and label index ``label_index`` -> ``probability``."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -174,7 +174,7 @@ def detect_labels(
 
 
 def fit_linear_label_model(
-    spark: SparkSession, examples: DataFrame, input_size: tuple[int, int] = (8, 8), max_iter: int = 50
+    spark: SparkSession, examples: DataFrame, input_size: tuple[int, int] = (8, 8), max_iter: int = 30
 ) -> LinearLabelModel:
     """Fit a softmax layer with MLlib on (content, label) rows: pixels of the resized image -> label."""
     from pyspark.ml.classification import LogisticRegression

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glint import session
-from glint.operators import events as E
 from glint.operators import objects as O
 
 DEFAULT_CUTOFF = dt.datetime(2026, 3, 20, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -102,13 +101,3 @@ def detect_labels_color_model(spark: SparkSession, root: str) -> DataFrame:
     """Colour test-model labels for every valid PNG upload."""
     uploads = O.in_bucket(_objects(spark, root), O.UPLOAD_BUCKET).select("key", "content")
     return O.color_model_labels(spark, uploads)
-
-
-def uploaded_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct decoded keys of ObjectCreated records for the upload bucket."""
-    return (
-        E.explode_records(session.read_table(spark, root, "upload_events"))
-        .filter(E.is_created() & (F.col("bucket") == O.UPLOAD_BUCKET) & F.col("key").isNotNull())
-        .select("key")
-        .distinct()
-    )

@@ -45,17 +45,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and return a DataFrame over the files.
-
-    Used before a result fans out to several sinks, so costly upstream work
-    (decoding, model calls) runs exactly once and the lineage is cut.
-    """
-    path = new_run_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 _SHIPPED: set[int] = set()
 
 
