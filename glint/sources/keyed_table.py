@@ -74,16 +74,20 @@ class KeyedTable:
         names = self._complete_dirs("log", "batch=")
         return sorted(int(n[6:]) for n in names if n[6:].isdigit())
 
-    def _log(self) -> DataFrame | None:
+    def _log(self, before: int | None = None) -> DataFrame | None:
         done = self._compacted_through()
-        batches = [f"batch={i}" for i in self._log_ids() if i > done]
+        batches = [f"batch={i}" for i in self._log_ids() if i > done and (before is None or i < before)]
         if not batches:
             return None
         return self.spark.read.parquet(*[f"{self.path}/log/{b}" for b in batches])
 
-    def read(self) -> DataFrame | None:
-        """The table: newest row per key over the snapshot and any logged batches."""
-        snap, log = self._snapshot(), self._log()
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The table: newest row per key over the snapshot and the logged batches.
+
+        With ``before``, only logged batches with a smaller id are read (the
+        table as a replayed batch found it).
+        """
+        snap, log = self._snapshot(), self._log(before)
         if log is None:
             return snap
         cols = log.columns if snap is None else snap.columns

@@ -16,7 +16,8 @@ from glint.sources.keyed_table import KeyedTable
 
 # Notifications arrive up to 48 hours after their event time; the watermark
 # trails the newest event time by a bit more, so no late record is dropped.
-LATENESS = "49 hours"
+_LATENESS_HOURS = 49
+LATENESS = f"{_LATENESS_HOURS} hours"
 
 
 def notification_stream(spark: SparkSession, folder: str, file_name: str = "*.parquet") -> DataFrame:
@@ -49,18 +50,32 @@ def hourly_upload_counts(events: DataFrame) -> DataFrame:
 def run_hourly_upload_counts(
     spark: SparkSession, events: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> DataFrame:
-    """Run :func:`hourly_upload_counts` into a keyed results table and return the table.
+    """Run :func:`hourly_upload_counts` into keyed results tables and return the running counts.
 
     Update mode emits a window's running counts whenever they change; each
-    micro-batch is appended to a keyed table read by (bucket, window_start),
-    newest batch winning, so a replayed batch is harmless and a batch costs
-    only its own size.  A window is final once the
-    watermark has passed its end; its row then never changes again.
+    micro-batch is appended to the table at ``table``, read newest batch first
+    per (bucket, window_start), so a replayed batch is harmless and a batch
+    costs only its own size.  A window is closed once its end lies more than
+    the lateness bound behind the newest event time seen: its counts can no
+    longer change, and they are appended once to ``<table>-final``.
     """
-    results = KeyedTable(spark, table, ["bucket", "window_start"], ["_batch", "uploads", "bytes"])
+    order = ["_batch", "uploads", "bytes"]
+    results = KeyedTable(spark, table, ["bucket", "window_start"], order)
+    final = KeyedTable(spark, f"{table}-final", ["bucket", "window_start"], order)
+    lateness_us = _LATENESS_HOURS * 3_600_000_000
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         results.append(batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
+        current = results.read()
+        newest = current.agg(F.max(F.unix_micros("window_start"))).first()[0]
+        if newest is None:
+            return
+        end_us = F.unix_micros("window_start") + F.lit(3_600_000_000)
+        closed = current.filter(end_us <= F.lit(newest - lateness_us))
+        emitted = final.read(before=batch_id)
+        if emitted is not None:
+            closed = closed.join(emitted.select("bucket", "window_start"), ["bucket", "window_start"], "left_anti")
+        final.append(closed, batch_id)
 
     writer = (
         hourly_upload_counts(events)
@@ -71,7 +86,13 @@ def run_hourly_upload_counts(
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         query.awaitTermination()
-    final = results.read()
-    if final is None:
+    running = results.read()
+    if running is None:
         return spark.createDataFrame([], "bucket string, window_start timestamp, uploads bigint, bytes bigint")
-    return final.select("bucket", utc_hour_start(F.col("window_start")).alias("window_start"), "uploads", "bytes")
+    return running.select("bucket", utc_hour_start(F.col("window_start")).alias("window_start"), "uploads", "bytes")
+
+
+def closed_windows(spark: SparkSession, table: str) -> DataFrame | None:
+    """Windows whose final counts the hourly job has emitted (each exactly once)."""
+    final = KeyedTable(spark, f"{table}-final", ["bucket", "window_start"], ["_batch", "uploads", "bytes"])
+    return final.read()

@@ -125,3 +125,21 @@ def test_cap_properties(spark, arrays, k):
         kept = sorted(((float(np.float32(c)), n) for n, c in arr if np.float32(c) >= 70.0), key=lambda x: (-x[0], x[1]))[:k]
         want = [(j + 1, n, c) for j, (c, n) in enumerate(kept)]
         assert sorted(got.get(i, [])) == want
+
+
+def test_hourly_stream_emits_closed_windows_once(spark, sf_dir):
+    from glint.streaming.uploads import closed_windows
+
+    base, first, second = _split_into_files(spark, sf_dir, "upload_events", "received_at")
+    inbox, out = f"{base}/inbox", f"{base}/out"
+    _move_parts(first, inbox, "a")
+    run_hourly_upload_counts(spark, notification_stream(spark, inbox), f"{out}/t", f"{out}/c")
+    early = {(r.bucket, r.window_start): (r.uploads, r.bytes) for r in closed_windows(spark, f"{out}/t").collect()}
+    _move_parts(second, inbox, "b")
+    running = run_hourly_upload_counts(spark, notification_stream(spark, inbox), f"{out}/t", f"{out}/c")
+    final = closed_windows(spark, f"{out}/t")
+    rows = {(r.bucket, r.window_start): (r.uploads, r.bytes) for r in final.collect()}
+    assert final.count() == len(rows)
+    totals = {(r.bucket, r.window_start): (r.uploads, r.bytes) for r in running.collect()}
+    assert rows and all(totals[k] == v for k, v in rows.items())
+    assert all(rows[k] == v for k, v in early.items())
