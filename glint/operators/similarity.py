@@ -73,16 +73,14 @@ def near_duplicate_pairs(
     """Pairs (text_id_a < text_id_b) whose word-set Jaccard similarity is at least ``threshold``."""
     ship_package(posts.sparkSession)
     sets = word_sets(posts, text_col)
-    groups = (
-        sets.groupBy("words")
-        .agg(F.array_sort(F.collect_list("text_id")).alias("ids"))
-        .withColumn("set_id", F.xxhash64("words"))
-        .checkpoint()
-    )
+    # Each distinct word set is named by its smallest post id, which is exact;
+    # membership stays in row form so a set repeated very often is never one row.
+    named = sets.groupBy("words").agg(F.min("text_id").alias("set_id")).checkpoint()
+    members = sets.join(named, "words").select("set_id", "text_id")
     band_keys = _band_keys_udf(_coefficients(bands * rows, seed), bands, rows)
     hashed = F.transform(F.col("words"), lambda w: F.pmod(F.xxhash64(w), F.lit(_PRIME)))
     banded = (
-        groups.select("set_id", F.size("words").alias("n"), band_keys(hashed).alias("_keys"))
+        named.select("set_id", F.size("words").alias("n"), band_keys(hashed).alias("_keys"))
         .select("set_id", "n", F.posexplode("_keys").alias("band", "bucket"))
         .checkpoint()
     )
@@ -95,25 +93,21 @@ def near_duplicate_pairs(
         .select("sa", "sb")
         .distinct()
     )
-    ga = groups.select(F.col("set_id").alias("sa"), F.col("words").alias("wa"), F.col("ids").alias("ia"))
-    gb = groups.select(F.col("set_id").alias("sb"), F.col("words").alias("wb"), F.col("ids").alias("ib"))
+    wa = named.select(F.col("set_id").alias("sa"), F.col("words").alias("wa"))
+    wb = named.select(F.col("set_id").alias("sb"), F.col("words").alias("wb"))
     sim = F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb"))
-    similar = candidates.join(ga, "sa").join(gb, "sb").select("ia", "ib", sim.alias("similarity")).filter(
+    similar = candidates.join(wa, "sa").join(wb, "sb").select("sa", "sb", sim.alias("similarity")).filter(
         F.col("similarity") >= F.lit(threshold)
     )
-    across = similar.select(F.explode("ia").alias("x"), "ib", "similarity").select(
-        "x", F.explode("ib").alias("y"), "similarity"
+    ma = members.select(F.col("set_id").alias("sa"), F.col("text_id").alias("x"))
+    mb = members.select(F.col("set_id").alias("sb"), F.col("text_id").alias("y"))
+    across = similar.join(ma, "sa").join(mb, "sb").select("x", "y", "similarity")
+    # Posts sharing one word set are similar at 1.0; a self-join on the set pairs them.
+    within = (
+        ma.join(mb.withColumnRenamed("sb", "sa"), "sa")
+        .filter(F.col("x") < F.col("y"))
+        .select("x", "y", F.lit(1.0).alias("similarity"))
     )
-    within = groups.filter(F.size("ids") >= 2).select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.col("ids"),
-                    lambda x, i: F.transform(F.slice(F.col("ids"), i + 2, F.size("ids")), lambda y: F.struct(x.alias("x"), y.alias("y"))),
-                )
-            )
-        ).alias("p")
-    ).select(F.col("p.x").alias("x"), F.col("p.y").alias("y"), F.lit(1.0).alias("similarity"))
     pairs = across.unionByName(within)
     return pairs.select(
         F.least("x", "y").alias("text_id_a"), F.greatest("x", "y").alias("text_id_b"), "similarity"
