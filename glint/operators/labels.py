@@ -168,13 +168,18 @@ def build_label_records(outcomes: DataFrame) -> DataFrame:
     return outcomes.filter(F.col("error").isNull()).select("image", "analyzed_at", "labels")
 
 
-def flatten_label_records(records: DataFrame) -> DataFrame:
-    """One row per image and label, in record order; images without labels give no rows."""
-    return records.select("image", F.posexplode("labels").alias("pos", "l")).select(
+def flatten_label_records(records: DataFrame, *carry: str) -> DataFrame:
+    """One row per image and label, in record order; images without labels give no rows.
+
+    Columns named in ``carry`` (such as ``analyzed_at``) are repeated on each
+    row, so a flat export needs no join back to its records.
+    """
+    return records.select("image", *carry, F.posexplode("labels").alias("pos", "l")).select(
         "image",
         (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("l.name").alias("label"),
         F.col("l.confidence").alias("confidence"),
+        *carry,
     )
 
 

@@ -138,7 +138,7 @@ def label_images(
     exports.write_json(records, f"{out}/records")
     exports.write_csv(L.flatten_label_records(records).select("image", "label", "confidence"), f"{out}/labels_csv")
     L.split_label_failures(done).write.mode("overwrite").parquet(f"{out}/failures")
-    rows = L.flatten_label_records(records).join(records.select("image", "analyzed_at"), "image")
+    rows = L.flatten_label_records(records, "analyzed_at")
     return LabelRun(
         rows.select("image", "rank", "label", "confidence", "analyzed_at"),
         f"{out}/records",
