@@ -184,3 +184,33 @@ def test_majority_ignores_invalid_labels_and_ties(spark):
     df = spark.createDataFrame(rows, "annotation_id long, text_id long, annotator string, label string, annotated_at timestamp")
     got = {r.text_id: (r.label, r.votes, r.annotators) for r in majority_annotation(df).collect()}
     assert got == {10: ("POSITIVE", 2, 3), 11: (None, 1, 2)}
+
+
+def test_ancestor_closure_deep_chain_and_cycle(spark):
+    from collections import deque
+
+    from glint.operators.label_analytics import label_ancestor_closure
+
+    t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    # A chain 70 links deep, a three-label cycle, a self link and a null parent.
+    links = [(f"c{i:02d}", f"c{i + 1:02d}") for i in range(70)]
+    links += [("x", "y"), ("y", "z"), ("z", "x"), ("s", "s"), ("x", "c68")]
+    rows = [(i, "b", f"k{i}", t, "v", [(child, 90.0, [parent], [])], None) for i, (child, parent) in enumerate(links)]
+    rows.append((len(rows), "b", "kn", t, "v", [("n", 90.0, [None], [])], None))
+    got = {(r.label, r.ancestor): r.depth for r in label_ancestor_closure(spark.createDataFrame(rows, LABELS)).collect()}
+
+    parents = {}
+    for child, parent in links:
+        parents.setdefault(child, set()).add(parent)
+    want = {}
+    for start in parents:
+        seen, todo = {start: 0}, deque([start])
+        while todo:
+            node = todo.popleft()
+            for p in parents.get(node, ()):
+                if p not in seen:
+                    seen[p] = seen[node] + 1
+                    todo.append(p)
+        want.update({(start, a): d for a, d in seen.items() if a != start})
+    assert got == want
+    assert got[("c00", "c70")] == 70
