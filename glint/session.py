@@ -35,6 +35,23 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+# State store class for streams whose state grows with the data (Spark's RocksDB provider).
+_STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already names a state store.
+
+    The default store holds all state in executor memory; RocksDB keeps it on
+    local disk and checkpoints it to the stream's checkpoint folder, so state
+    that grows with the data does not exhaust memory.  A restarted stream keeps
+    the store recorded in its checkpoint.
+    """
+    if spark.conf.get(_STATE_STORE_KEY, None) is None:
+        spark.conf.set(_STATE_STORE_KEY, _ROCKSDB_PROVIDER)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder name under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

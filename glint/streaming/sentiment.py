@@ -1,7 +1,8 @@
 """Score posts with the lexicon scorer as they arrive.
 
 Copies of a post (same text_id) are dropped with streaming deduplication, so
-each post is scored and emitted once.  Each micro-batch is appended to the sink
+each post is scored and emitted once.  That state holds every post id seen, so
+it is kept in RocksDB unless the session names another state store.  Each micro-batch is appended to the sink
 table under its own batch folder, overwritten on replay, so a restart from the
 checkpoint produces no duplicate output.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from glint.operators import sentiment as S
+from glint.session import use_disk_state_store
 
 OUTPUT_COLUMNS = ["text_id", "sentiment", "positive", "negative", "neutral", "mixed"]
 
@@ -25,6 +27,7 @@ def run_sentiment_stream(
     available_now: bool = True,
 ) -> DataFrame | None:
     """Start the scoring stream into ``sink``; with ``available_now`` wait and return the sink."""
+    use_disk_state_store(spark)
     scored = S.lexicon_scores(texts.dropDuplicates(["text_id"]), positive, negative).select(*OUTPUT_COLUMNS)
 
     def append(batch: DataFrame, batch_id: int) -> None:
