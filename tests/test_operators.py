@@ -214,3 +214,50 @@ def test_ancestor_closure_deep_chain_and_cycle(spark):
         want.update({(start, a): d for a, d in seen.items() if a != start})
     assert got == want
     assert got[("c00", "c70")] == 70
+
+
+def test_annotator_agreement_many_raters_on_one_post(spark):
+    from itertools import combinations
+
+    from glint.operators.annotations import annotator_agreement
+
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    classes = ["POSITIVE", "NEGATIVE", "NEUTRAL", "MIXED"]
+    rows, aid = [], 0
+    # Made-up votes: post 1 has 30 raters; later rows replace earlier ones; labels carry spaces and case.
+    for r in range(30):
+        for post in [1] + ([2, 3] if r % 3 == 0 else []):
+            aid += 1
+            rows.append((aid, post, f"r{r:02d}", " positive ", t0))
+            aid += 1
+            rows.append((aid, post, f"r{r:02d}", f" {classes[(r * post) % 4].lower()} ", t0 + dt.timedelta(hours=1)))
+    # An equal timestamp falls back to the larger id; an unknown label still counts as a vote.
+    rows.append((aid + 1, 1, "r00", "bogus", t0 + dt.timedelta(hours=1)))
+    schema = "annotation_id long, text_id long, annotator string, label string, annotated_at timestamp"
+    got = {(r.annotator_a, r.annotator_b): (r.shared, r.agreement, r.kappa)
+           for r in annotator_agreement(spark.createDataFrame(rows, schema)).collect()}
+
+    latest = {}
+    for a_id, post, rater, label, at in rows:
+        k = (post, rater)
+        if k not in latest or (at, a_id) > latest[k][0]:
+            latest[k] = ((at, a_id), label.strip().upper())
+    by_rater = {}
+    for (post, rater), (_, label) in latest.items():
+        by_rater.setdefault(rater, {})[post] = label
+    want = {}
+    for a, b in combinations(sorted(by_rater), 2):
+        shared = sorted(set(by_rater[a]) & set(by_rater[b]))
+        if not shared:
+            continue
+        n = len(shared)
+        po = sum(by_rater[a][p] == by_rater[b][p] for p in shared) / n
+        pe = sum((sum(by_rater[a][p] == c for p in shared) / n) * (sum(by_rater[b][p] == c for p in shared) / n)
+                 for c in classes)
+        want[(a, b)] = (n, po, None if pe == 1.0 else (po - pe) / (1 - pe))
+    assert set(got) == set(want) and len(got) == 30 * 29 // 2
+    for k, (n, po, kappa) in want.items():
+        assert got[k][0] == n and abs(got[k][1] - po) < 1e-12
+        assert (got[k][2] is None) == (kappa is None)
+        if kappa is not None:
+            assert abs(got[k][2] - kappa) < 1e-9
