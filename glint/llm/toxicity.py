@@ -27,10 +27,12 @@ from glint.session import ship_package
 
 # Labelled texts that the lexicon is learned from, at most.
 TRAINING_TEXTS = 20_000
-# Terms begin at a word's start and have 3 to 9 letters; the commonest 20,000 are kept at most.
-SHORTEST, LONGEST, MOST_TERMS = 3, 9, 20_000
-# A term is at least this many times as frequent in toxic texts, an exception at most half that.
-LEAST_RATIO = 3.0
+# Terms begin at a word's start and have 4 to 9 letters; the commonest 20,000 are kept at most.
+SHORTEST, LONGEST, MOST_TERMS = 4, 9, 20_000
+# A term is at least this many times as frequent in toxic texts, an exception at most twice.
+LEAST_RATIO, MOST_RATIO = 5.0, 2.0
+# A term occurs in this share of the toxic texts, and in two at least.
+LEAST_SHARE = 0.01
 # Length counts by this power: long texts need more hits, but not in proportion.
 LENGTH_POWER = 0.7
 
@@ -138,7 +140,7 @@ def learn_lexicon(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> Lexi
     if all_words is None or not all_words.texts0 or not all_words.texts1:
         counts.unpersist()
         return Lexicon({}, 4.0, 2.0)
-    least = max(5, all_words.texts1 // 50)
+    least = max(2, int(all_words.texts1 * LEAST_SHARE))
     toxic, clean = ((F.col(f"n{k}") + 0.5) / (all_words[f"n{k}"] + 1) for k in (1, 0))
     found = (
         counts.where(f"term != '' and texts0 + texts1 >= {least}")
@@ -150,7 +152,7 @@ def learn_lexicon(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> Lexi
     counts.unpersist()
     weights = {r.term: math.log(r.ratio) for r in found if r.ratio >= LEAST_RATIO and r.texts1 >= least}
     for r in found:
-        if r.ratio <= LEAST_RATIO / 2 and any(r.term[:k] in weights for k in range(SHORTEST, len(r.term))):
+        if r.ratio <= MOST_RATIO and any(r.term[:k] in weights for k in range(SHORTEST, len(r.term))):
             weights[r.term] = 0.0
 
     lexicon = Lexicon(weights)

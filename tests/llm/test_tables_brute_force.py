@@ -184,14 +184,15 @@ def test_fingerprints(spark, root, docs):
     assert closer > 0.95 * len(order)
 
 
-def test_toxicity(spark, root):
+def test_toxicity(spark):
+    root = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
     rows = {r.doc_id: r for r in queries.score_toxicity(spark, root).collect()}
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{root}/labels.parquet").collect()}
     assert all(r.held_out == (zlib.crc32(str(i).encode()) % 5 == 0) and 0 <= r.score <= 1 for i, r in rows.items())
     tests = [(rows[i].score, y) for i, y in labels.items() if i in rows and rows[i].held_out and y is not None]
     toxic, clean = ([s for s, y in tests if y == k] for k in (1, 0))
     wins = sum((a > b) + (a == b) / 2 for a in toxic for b in clean)
-    assert wins >= 0.85 * len(toxic) * len(clean)
+    assert wins >= 0.93 * len(toxic) * len(clean)
 
 
 def test_pieces_equal_the_library(spark, root, docs):
