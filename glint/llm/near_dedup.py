@@ -11,7 +11,7 @@ joined into components.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,12 @@ SKETCH_BITS = 512
 # Bits that differ between two odd sketches: about 46 at similarity 0.8, 101 at 0.5.
 MOST_BITS_APART = 90
 # Rows of one band value compared in one task; a larger bucket is cut into tiles.
-TILE_ROWS = 4096
+TILE_ROWS = 2048
 # In a bucket above this size, each text first meets only its nearest ones.
 SMALL_BUCKET, NEAREST = 8, 4
+# So many 8-byte ids are sent to all executors at most.
+SENT_IDS = 4_000_000
+_BITMAP_COLUMNS = 1 << 14
 
 _rng = np.random.default_rng(20140407)
 _FACTORS = _rng.integers(1, 2**32, SAMPLES, dtype=np.uint32) | np.uint32(1)
@@ -113,117 +116,137 @@ def _set_reader(words: int):
     return read
 
 
-def _bucket_pairs(all_pairs: bool):
-    """Compare the texts of each bucket by their sketches; see ``_candidates``."""
-
-    def pairs_of(ids, group, sketches, bands, side, key):
-        n = len(ids)
-        found_a, found_b = [], []
-        step = max(1, (1 << 22) // n)
-        for at in range(0, n, step):
-            rows = slice(at, min(n, at + step))
-            apart = np.zeros((rows.stop - at, n), np.int16)
-            for k in range(sketches.shape[1]):
-                apart += np.bitwise_count(sketches[rows, k, None] ^ sketches[None, :, k])
-            apart[side[rows, None] == side[None, :]] = SKETCH_BITS
-            apart[group[rows, None] == group[None, :]] = SKETCH_BITS
-            if all_pairs or n <= SMALL_BUCKET:
+def _runs(batches: Iterator[pa.RecordBatch], compare: Callable[..., tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Call ``compare`` with the columns of each bucket tile, whose rows follow each other; give the pairs it finds."""
+
+    def pairs(columns: list[pa.Array], cuts: np.ndarray) -> pa.RecordBatch:
+        found = [compare(*(c.slice(i, j - i) for c in columns)) for i, j in zip(cuts[:-1], cuts[1:]) if j - i > 1]
+        a, b = (np.concatenate([f[k] for f in found]) if found else np.empty(0, np.int64) for k in (0, 1))
+        return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
+
+    held: list[pa.Array] | None = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        columns = batch.columns if held is None else [pa.concat_arrays(x) for x in zip(held, batch.columns)]
+        tile = np.stack([c.to_numpy() for c in columns[:3]])
+        cuts = np.concatenate([[0], np.flatnonzero((tile[:, 1:] != tile[:, :-1]).any(axis=0)) + 1])
+        yield pairs(columns, cuts)
+        held = [c.slice(cuts[-1]) for c in columns]
+    if held is not None:
+        yield pairs(held, np.array([0, len(held[0])]))
+
+
+def _rows_of(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1).view(np.uint64)
+
+
+def _close_pairs(side: np.ndarray, group: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """Bits apart for blocks of rows against all rows, with the first row's number; pairs that don't count are far apart."""
+    step = max(1, (1 << 22) // len(side))
+    for at in range(0, len(side), step):
+        rows = slice(at, at + step)
+        apart = np.zeros((len(side[rows]), len(side)), np.int16)
+        for k in range(sketches.shape[1]):
+            apart += np.bitwise_count(sketches[rows, k, None] ^ sketches[None, :, k])
+        apart[(side[rows, None] == side) | (group[rows, None] == group)] = SKETCH_BITS
+        yield apart, at
+
+
+def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs with similar sketches: all of a small bucket, each text with its nearest ones in a larger one."""
+
+    def compare(key, low, high, ids, side, group, sketch, bands):
+        ids, side, group, bands = ids.to_numpy(), side.to_numpy(), group.to_numpy(), _rows_of(bands)
+        found = []
+        for apart, at in _close_pairs(side, group, _rows_of(sketch)):
+            if len(ids) <= SMALL_BUCKET:
                 a, b = np.nonzero(apart <= MOST_BITS_APART)
-                keep = a + at < b
-                a, b = a[keep], b[keep]
+                first = (bands[a + at] == bands[b]).argmax(axis=1)  # a pair counts in the first band that it shares
+                keep = (a + at < b) & (bands[b, first] == np.uint64(key[0].as_py() % 2**64))
             else:
                 b = np.argpartition(apart, NEAREST, axis=1)[:, :NEAREST].ravel()
-                a = np.repeat(np.arange(rows.stop - at), NEAREST)
+                a = np.repeat(np.arange(len(apart)), NEAREST)
                 keep = apart[a, b] <= MOST_BITS_APART
-                a, b = a[keep], b[keep]
+            found.append((ids[a[keep] + at], ids[b[keep]]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    return _runs(batches, compare)
+
+
+def shared_counts(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of the sets ``a[i]`` and ``b[i]``, by bitmaps over all members."""
+    members, column = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    shared = np.zeros(len(a), np.int64)
+    for start in range(0, len(members), _BITMAP_COLUMNS):
+        here = (column >= start) & (column < start + _BITMAP_COLUMNS)
+        bits = np.zeros((len(sets), _BITMAP_COLUMNS), bool)
+        bits[row[here], column[here] - start] = True
+        packed = np.packbits(bits, axis=1).view(np.uint64)
+        for i in range(0, len(a), 1 << 14):
+            part = slice(i, i + (1 << 14))
+            shared[part] += np.bitwise_count(packed[a[part]] & packed[b[part]]).sum(axis=1, dtype=np.int64)
+    return shared
+
+
+def _linker(percent: int):
+    """Confirmed links between components, one for each two components of a bucket."""
+
+    def compare(key, low, high, ids, side, group, sketch, shingles):
+        ids, side, group = ids.to_numpy(), side.to_numpy(), group.to_numpy()
+        sets = [x.values.to_numpy() for x in shingles]
+        sizes = np.array(list(map(len, sets)))
+        found = []
+        for apart, at in _close_pairs(side, group, _rows_of(sketch)):
+            a, b = np.nonzero(apart <= MOST_BITS_APART)
             a = a + at
-            first = (bands[a] == bands[b]).argmax(axis=1)  # a pair counts in the first band that it shares
-            keep = bands[a, first] == key if all_pairs or n <= SMALL_BUCKET else np.full(len(a), True)
-            found_a.append(ids[a[keep]])
-            found_b.append(ids[b[keep]])
-        return np.concatenate(found_a), np.concatenate(found_b)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] | None = None
-
-        def out(parts):
-            a = np.concatenate([p[0] for p in parts]) if parts else np.empty(0, np.int64)
-            b = np.concatenate([p[1] for p in parts]) if parts else np.empty(0, np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
-
-        def runs(columns, last):
-            """The buckets of these rows, but for an unfinished last one, which is held."""
-            nonlocal held
-            key = columns[0]
-            new = (key[1:] != key[:-1]) | (columns[1][1:] != columns[1][:-1]) | (columns[2][1:] != columns[2][:-1])
-            cuts = np.concatenate([[0], np.flatnonzero(new) + 1, [len(key)]])
-            found = []
-            for i, j in zip(cuts[:-1], cuts[1:] if last else cuts[1:-1]):
-                if j - i > 1:
-                    _, _, _, ids, side, group, sketches, bands = (c[i:j] for c in columns)
-                    found.append(pairs_of(ids, group, sketches, bands, side, key[i]))
-            held = None if last else [c[cuts[-2] :] for c in columns]
-            return out(found)
+            keep = (a < b) & (100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b]))
+            a, b = a[keep], b[keep]
+            if len(a):
+                shared = shared_counts(sets, a, b)
+                linked = 100 * shared >= percent * (sizes[a] + sizes[b] - shared)
+                a, b = a[linked], b[linked]
+                _, once = np.unique(np.sort(np.stack([group[a], group[b]]), axis=0), axis=1, return_index=True)
+                found.append((ids[a[once]], ids[b[once]]))
+        return tuple(map(np.concatenate, zip(*found))) if found else (np.empty(0, np.int64),) * 2
 
-        for batch in batches:
-            if not len(batch):
-                continue
-            columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(6)]
-            columns += [c.flatten().to_numpy().reshape(len(batch), -1).view(np.uint64) for c in (batch.column(6), batch.column(7))]
-            columns[0] = columns[0].view(np.uint64)
-            if held is not None:
-                columns = [np.concatenate(x) for x in zip(held, columns)]
-            yield runs(columns, False)
-        if held is not None:
-            yield runs(held, True)
-
-    return compare
-
-
-def _candidates(buckets: DataFrame, sketches: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Pairs (a, b) of texts that share a bucket, look similar by their sketches and aren't linked yet.
-
-    Buckets above ``TILE_ROWS`` rows are compared tile by tile, each pair of
-    tiles as a unit of its own.  Without ``labels`` each text of a larger
-    bucket gives only its nearest ones; with them, every pair across two
-    components is given.
-    """
-    rows = buckets.join(sketches, "id")
-    if labels is None:
-        rows = rows.withColumn("component", F.col("id"))
-    else:
-        rows = rows.join(labels.withColumnRenamed("node", "id"), "id", "left")
-        rows = rows.withColumn("component", F.coalesce("component", "id"))
+    return lambda batches: _runs(batches, compare)
+
+
+def _tiles(rows: DataFrame, *payload: str) -> DataFrame:
+    """Rows of each bucket together; a bucket above ``TILE_ROWS`` rows is cut, each two parts being a tile of their own."""
     tiles = F.ceil(F.col("rows") / TILE_ROWS).cast("int")
-    rows = (
-        rows.withColumn("side", F.pmod(F.xxhash64("id"), tiles).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .select(
-            "key",
-            F.least("side", "other").alias("low"),
-            F.greatest("side", "other").alias("high"),
-            "id",
-            # Texts of one side aren't compared; within a tile each text is a side of its own.
-            F.when(F.col("side") == F.col("other"), -1 - F.col("id")).otherwise(F.col("side")).alias("side"),
-            "component",
-            "sketch",
-            "bands",
-        )
-    )
-    return (
-        rows.repartition("key", "low", "high")
-        .sortWithinPartitions("key", "low", "high", "id")
-        .mapInArrow(_bucket_pairs(labels is not None), "a long, b long")
-        .distinct()
+    rows = rows.withColumn("side", F.pmod(F.xxhash64("id"), tiles).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1))).select(
+        "key",
+        F.least("side", "other").cast("long").alias("low"),
+        F.greatest("side", "other").cast("long").alias("high"),
+        "id",
+        # Texts of one side aren't compared; within a part each text is a side of its own.
+        F.when(F.col("side") == F.col("other"), -1 - F.col("id")).otherwise(F.col("side")).alias("side"),
+        *payload,
     )
+    return rows.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "id")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets have ``100 * intersection >= percent * union``."""
-    ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    sets = written(
-        texts.join(ids, "id", "left_semi").mapInArrow(_set_reader(words), "id long, shingles array<long>"), "shingle-sets"
-    )
+def _shingle_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """The full shingle sets of these texts.
+
+    Few ids are sent to the texts; more than ``SENT_IDS`` are joined by a shuffle.
+    """
+    ids = written(ids.distinct(), "ids")
+    if ids.count() <= SENT_IDS:
+        ids = F.broadcast(ids)
+    return written(texts.join(ids, "id", "left_semi").mapInArrow(_set_reader(words), "id long, shingles array<long>"), "shingles")
+
+
+def _likely_links(buckets: DataFrame, sketches: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) among the likeliest pairs, confirmed on full shingle sets."""
+    rows = buckets.join(sketches, "id").withColumn("component", F.col("id"))
+    likely = _tiles(rows, "component", "sketch", "bands").mapInArrow(_likely, "a long, b long")
+    pairs = written(likely.distinct(), "pairs")
+    sets = _shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), words)
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"
     )
@@ -231,6 +254,23 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def _missing_links(
+    buckets: DataFrame, sketches: DataFrame, labels: DataFrame, texts: DataFrame, words: int, percent: int
+) -> DataFrame:
+    """Links between the components that meet in a larger bucket, where the likeliest pairs aren't all pairs.
+
+    Here all pairs across components are tried, but inside the tasks: their
+    number can grow with the square of a bucket, that of the links found can't.
+    """
+    rows = buckets.where(F.col("rows") > SMALL_BUCKET).join(labels.withColumnRenamed("node", "id"), "id", "left")
+    rows = rows.withColumn("component", F.coalesce("component", "id"))
+    mixed = rows.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    rows = written(rows.join(mixed.select("key"), "key", "left_semi"), "mixed")
+    sets = _shingle_sets(texts, rows.select("id"), words)
+    rows = rows.join(sketches.select("id", "sketch"), "id").join(sets, "id")
+    return _tiles(rows, "component", "sketch", "shingles").mapInArrow(_linker(percent), "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents whose word shingles are alike.
 
@@ -260,13 +300,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shared = keys.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
     buckets = written(keys.join(shared, "key"), "buckets")
 
-    near = written(_confirmed(written(_candidates(buckets, sketches, None), "pairs"), texts, words, percent), "near")
+    near = written(_likely_links(buckets, sketches, texts, words, percent), "near")
     labels = written(components(near), "components")
-    large = buckets.where(F.col("rows") > SMALL_BUCKET)
-    more = written(_candidates(large, sketches, labels), "pairs")
+    more = written(_missing_links(buckets, sketches, labels, texts, words, percent), "more")
     if not more.isEmpty():
-        near = near.unionByName(_confirmed(more, texts, words, percent))
-        labels = written(components(near), "components")
+        labels = written(components(near.unionByName(more)), "components")
 
     found = sets.join(labels, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     out = rows.select("id", *same).join(found, same, "left")
