@@ -9,13 +9,14 @@ Nicholas, 2017).  The fingerprint holds the smallest phrase hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from glint.llm.shingles import mix
 from glint.llm.spans import sha256
 from glint.session import ship_package
 
@@ -24,32 +25,20 @@ SIGNATURE_SIZE = 128
 RANGE_ROWS, MOST_RANGES = 2_000, 1_000_000
 
 
-def phrases(data: bytes, start: int = 0, known: set[bytes] | None = None) -> tuple[list[bytes], list[int]]:
-    """The phrases of ``data`` from ``start`` on, and where each ends.
+def extend(known: dict[int, int], phrase: int, data: bytes) -> int:
+    """Parse ``data`` on, adding to the ``known`` phrases, and return the hash of the unfinished one (0: none).
 
-    All beginnings of a phrase are phrases too.  So the search for the next one
-    can begin at the length of the last and go either way.
+    Every phrase is an earlier one, or nothing, and one byte more.  ``known``
+    maps the hash of the earlier one with that byte to the phrase's 48-bit hash.
     """
-    known = set() if known is None else known
-    found, ends, n, length = [], [], len(data), 1
-    while start < n:
-        end = start + length
-        piece = data[start:end]
-        if piece in known:
-            while piece in known and end < n:
-                end += 1
-                piece = data[start:end]
-            if piece in known:
-                break
-        else:
-            while len(piece) > 1 and (shorter := piece[:-1]) not in known:
-                piece = shorter
-            end = start + len(piece)
-        known.add(piece)
-        found.append(piece)
-        ends.append(end)
-        length, start = end - start, end
-    return found, ends
+    find = known.get
+    for byte in data:
+        key = phrase << 8 | byte
+        phrase = find(key)
+        if phrase is None:
+            known[key] = ((key + 1) * 0x9E3779B97F4A7C15 ^ key >> 17) >> 12 & 0xFFFFFFFFFFFF
+            phrase = 0
+    return phrase
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
@@ -68,32 +57,37 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return sum(h in x and h in y for h in least) / len(least)
 
 
-def _hashes(found: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh32_intdigest, found), np.uint32, len(found))
-
-
 def _hex(s: np.ndarray) -> str:
     return s.astype(">u4").tobytes().hex()
 
 
+def _signature_of(known: dict[int, int]) -> np.ndarray:
+    hashes = np.fromiter(known.values(), np.uint64, len(known))
+    return signature((mix(hashes) >> np.uint64(32)).astype(np.uint32))
+
+
+def _bytes(text: str) -> bytes:
+    return text.encode("utf-8", "surrogatepass")
+
+
 class Parsed:
     """A text with its phrases, kept until the next document is known."""
 
     def __init__(self, doc_id: int | None, text: str | None):
         self.doc_id, self.text = doc_id, text or ""
-        self.found, self.ends = phrases(self.text.encode("utf-8", "surrogatepass"))
-        self.hashes = _hashes(self.found)
-        self.signature = signature(self.hashes)
+        self.half = len(self.text) - len(self.text) // 2
+        self.known: dict[int, int] = {}
+        self.phrase = extend(self.known, 0, _bytes(self.text[: self.half]))
+        self.kept = len(self.known)
+        extend(self.known, self.phrase, _bytes(self.text[self.half :]))
+        self.signature = _signature_of(self.known)
 
     def edited(self, other: str) -> tuple[str, np.ndarray]:
-        """The text with its last half replaced by the beginning of ``other``; phrases of the first half are reused."""
-        half = len(self.text) // 2
-        first = self.text[: len(self.text) - half]
-        text = first + other[:half]
-        kept = int(np.searchsorted(self.ends, len(first.encode("utf-8", "surrogatepass")), "right"))
-        start = self.ends[kept - 1] if kept else 0
-        new, _ = phrases(text.encode("utf-8", "surrogatepass"), start, set(self.found[:kept]))
-        return text, signature(np.concatenate([self.hashes[:kept], _hashes(new)]))
+        """The text with its last half replaced by the beginning of ``other``; the first half isn't parsed again."""
+        new = other[: len(self.text) - self.half]
+        known = dict(islice(self.known.items(), self.kept))
+        extend(known, self.phrase, _bytes(new))
+        return self.text[: self.half] + new, _signature_of(known)
 
 
 def _row(doc: Parsed, following: Parsed) -> tuple:
