@@ -8,6 +8,7 @@ the model is made for.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import os
 import re
@@ -27,8 +28,10 @@ from glint.session import ship_package
 SPACE = "▁"
 # No piece has a space after another character, so merges never leave such a unit.
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-# Distinct words whose pieces a task keeps at hand.
-CACHED_WORDS = 1_000_000
+# Distinct words whose pieces a worker keeps at hand, from one task to the next.
+CACHED_WORDS = 500_000
+LONG_UNIT = 64
+NEVER = float("inf")
 
 
 @dataclass
@@ -40,10 +43,16 @@ class Pieces:
     special: set[int]
     bytes_from: int
     ids: dict[str, int] = field(init=False)
+    costs: dict[str, float] = field(init=False)
+    encoded: list[bytes] = field(init=False)
 
     def __post_init__(self):
-        usual = set(range(len(self.names))) - self.special - set(range(self.bytes_from, self.bytes_from + 256))
-        self.ids = {self.names[i]: i for i in sorted(usual)}
+        single = range(self.bytes_from, self.bytes_from + 256)
+        usual = [i for i in range(len(self.names)) if i not in self.special and i not in single]
+        self.ids = {self.names[i]: i for i in usual}
+        self.costs = {self.names[i]: -self.scores[i] for i in usual}
+        self.encoded = [b"" if i in self.special else name.encode() for i, name in enumerate(self.names)]
+        self.encoded[single.start : single.stop] = [bytes((b,)) for b in range(256)]
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -55,15 +64,36 @@ class Pieces:
         return cls([model.id_to_piece(i) for i in ids], [model.get_score(i) for i in ids], special, first_byte)
 
     def split(self, unit: str) -> list[int]:
-        """The pieces of a word: the best pair merges first, of equal ones the leftmost."""
-        parts: list[str | None] = list(unit)
-        n = len(parts)
+        """The piece ids of a word: the best pair merges first, of equal ones the leftmost."""
+        merge = self._merged_short if len(unit) <= LONG_UNIT else self._merged_long
+        ids, found = self.ids, []
+        for part in merge(list(unit)):
+            known = ids.get(part)
+            found += [known] if known is not None else [self.bytes_from + b for b in part.encode("utf-8", "replace")]
+        return found
+
+    def _merged_short(self, parts: list[str]) -> list[str]:
+        """Merge by searching all pairs each time, which is quickest for the few of a usual word."""
+        cost = self.costs.get
+        pairs = [cost(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while pairs and (least := min(pairs)) != NEVER:
+            i = pairs.index(least)
+            parts[i] += parts.pop(i + 1)
+            del pairs[i]
+            if i < len(pairs):
+                pairs[i] = cost(parts[i] + parts[i + 1], NEVER)
+            if i:
+                pairs[i - 1] = cost(parts[i - 1] + parts[i], NEVER)
+        return parts
+
+    def _merged_long(self, parts: list[str | None]) -> list[str]:
+        """Merge by a queue of pairs, whose time grows little faster than the text, as in scripts without spaces."""
+        cost, n = self.costs.get, len(parts)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        ids, scores = self.ids, self.scores
-        heap = [(-scores[k], i, a + b) for i, (a, b) in enumerate(zip(parts, parts[1:])) if (k := ids.get(a + b)) is not None]
-        heapq.heapify(heap)
-        while heap:
-            _, i, merged = heapq.heappop(heap)
+        queue = [(c, i, a + b) for i, (a, b) in enumerate(zip(parts, parts[1:])) if (c := cost(a + b, NEVER)) != NEVER]
+        heapq.heapify(queue)
+        while queue:
+            _, i, merged = heapq.heappop(queue)
             j = after[i]
             if parts[i] is None or j >= n or len(parts[i]) + len(parts[j]) != len(merged):
                 continue  # one side has merged with another piece meanwhile
@@ -71,26 +101,23 @@ class Pieces:
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if (x := ids.get(merged + parts[k])) is not None:
-                    heapq.heappush(heap, (-scores[x], i, merged + parts[k]))
-            if (h := before[i]) >= 0 and (x := ids.get(parts[h] + merged)) is not None:
-                heapq.heappush(heap, (-scores[x], h, parts[h] + merged))
-        found = []
-        for part in parts:
-            if part is not None:
-                known = ids.get(part)
-                found += [known] if known is not None else [self.bytes_from + b for b in part.encode("utf-8", "replace")]
-        return found
+            for left, right in ((before[i], i), (i, k)):
+                if left >= 0 and right < n and (c := cost(parts[left] + parts[right], NEVER)) != NEVER:
+                    heapq.heappush(queue, (c, left, parts[left] + parts[right]))
+        return [p for p in parts if p is not None]
 
     def decode(self, ids: list[int]) -> str:
         """The text of these pieces; special ones have none."""
-        first = self.bytes_from
-        text = b"".join(
-            bytes((i - first,)) if first <= i < first + 256 else b"" if i in self.special else self.names[i].encode() for i in ids
-        )
+        text = b"".join(map(self.encoded.__getitem__, ids))
         return text.decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
 
 
+@functools.cache
+def _loaded(path: str) -> tuple[Pieces, dict[str, array]]:
+    """A model's piece table, and the words split by it so far."""
+    return Pieces.load(path), {}
+
+
 def _shipped(docs: DataFrame, model_path: str) -> str:
     """Hand the model file to all executors; the name that they find it by."""
     ship_package(docs.sparkSession)
@@ -108,7 +135,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def pieces_of(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces, known = Pieces.load(SparkFiles.get(model)), {}
+        pieces, known = _loaded(SparkFiles.get(model))
         for batch in texts:
             rows = []
             for value in batch:
@@ -133,7 +160,7 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def text_of(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = Pieces.load(SparkFiles.get(model))
+        pieces, _ = _loaded(SparkFiles.get(model))
         for batch in rows:
             yield pa.array([None if ids is None else pieces.decode(ids) for ids in batch.to_pylist()], pa.string())
 
