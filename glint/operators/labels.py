@@ -33,14 +33,8 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column | str]) ->
     )
 
 
-def latest_response_per_image(responses: DataFrame, error_free: bool = False) -> DataFrame:
-    """Latest answer per (bucket, key) by requested_at, ties to the larger response_id.
-
-    With ``error_free`` failed answers are dropped first, so the latest
-    successful answer wins.
-    """
-    if error_free:
-        responses = responses.filter(F.col("error").isNull())
+def latest_response_per_image(responses: DataFrame) -> DataFrame:
+    """Latest answer per (bucket, key) by requested_at, ties to the larger response_id."""
     return latest_per_key(responses, ["bucket", "key"], ["requested_at", "response_id"])
 
 
@@ -126,8 +120,12 @@ def image_outcomes(
     capped entries, unrounded, with all model fields), labels (record form),
     error.  ``kept`` and ``labels`` are null when the latest answer failed.
     """
-    latest = latest_response_per_image(responses)
     kept = F.when(F.col("error").isNull(), top_labels(F.coalesce(F.col("labels"), F.array()), min_confidence, max_labels))
+    # Labels are cut before the latest answer is taken, so only kept ones are shuffled.
+    latest = latest_response_per_image(
+        responses.select("bucket", "key", "response_id", "requested_at", kept.alias("labels"), "error")
+    )
+    kept = F.col("labels")
     return latest.select(
         "bucket",
         F.col("key").alias("image"),
@@ -145,13 +143,17 @@ def kept_labels_per_image(
     min_confidence: float = DEFAULT_MIN_CONFIDENCE,
     max_labels: int = DEFAULT_MAX_LABELS,
 ) -> DataFrame:
-    """Latest error-free answer per (bucket, key), exploded to one row per kept entry.
+    """Latest answer per (bucket, key), exploded to one row per kept entry.
+
+    An image whose latest answer failed has no entries, even if an earlier one
+    succeeded.
 
     Columns: bucket, image, rank, label, confidence (unrounded double),
     categories, parents.
     """
-    latest = latest_response_per_image(responses, error_free=True)
     kept = top_labels(F.coalesce(F.col("labels"), F.array()), min_confidence, max_labels)
+    latest = latest_response_per_image(responses.withColumn("labels", kept)).filter(F.col("error").isNull())
+    kept = F.col("labels")
     return latest.select("bucket", F.col("key").alias("image"), F.posexplode(kept).alias("pos", "e")).select(
         "bucket",
         "image",

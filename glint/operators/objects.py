@@ -198,9 +198,7 @@ def resize_output_verification(spark: SparkSession, objects: DataFrame, width: i
         "key", IB.probe(spark, F.col("content")).alias("p")
     )
     sources = (
-        in_bucket(objects, UPLOAD_BUCKET)
-        .select("key", "content")
-        .join(in_bucket(objects, THUMB_BUCKET).select("key"), "key", "left_semi")
+        spread(in_bucket(objects, UPLOAD_BUCKET).select("key", "content"))
         .select("key", IB.probe(spark, F.col("content"))["format"].alias("source_format"))
     )
     out = thumbs.join(sources, "key", "left").select(

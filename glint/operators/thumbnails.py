@@ -42,8 +42,8 @@ def resize_keys(spark: SparkSession, keys: DataFrame, objects: DataFrame, width:
     """
     keys = keys.select("key").distinct().checkpoint()
     small = keys.count() <= MAX_BROADCAST_KEYS
-    uploads = in_bucket(objects, UPLOAD_BUCKET).select("key", "content", "content_type")
-    found = spread(uploads.join(F.broadcast(keys) if small else keys, "key"))
+    uploads = spread(in_bucket(objects, UPLOAD_BUCKET).select("key", "content", "content_type"))
+    found = uploads.join(F.broadcast(keys) if small else keys, "key")
     r = IB.resize(spark, F.col("content"), width, height)
     shaped = found.select("key", "content_type", r.alias("r"))
     ok = F.col("r.error").isNull()
@@ -77,12 +77,15 @@ def run_resize(
     One pass: each resized thumbnail is written to the store by the task that
     made it, and the per-key results (without bytes) are written to
     ``run_dir/results`` (overwritten on a retry); failures are derived from
-    them.  Returns the results.
+    them.  A thumbnail that could not be stored has the status ``not_stored``.
+    Returns the results.
     """
     resized = resize_keys(spark, keys, objects, width, height).select(
         F.lit(THUMB_BUCKET).alias("bucket"), F.col("thumb").alias("content"), *RESULT_COLUMNS
     )
-    write_objects(resized, store_root, keep=["status", "format", "width", "height"]).select(
+    stored = write_objects(resized, store_root, keep=["status", "format", "width", "height"])
+    lost = (F.col("status") == "resized") & ~F.col("written")
+    stored.withColumn("status", F.when(lost, F.lit("not_stored")).otherwise(F.col("status"))).select(
         *RESULT_COLUMNS, "written", "error"
     ).write.mode("overwrite").parquet(f"{run_dir}/results")
     results = spark.read.parquet(f"{run_dir}/results")

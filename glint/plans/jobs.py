@@ -10,8 +10,8 @@ from glint.functions.timefmt import utc_iso_text
 from glint.operators import labels as L
 from glint.operators import sentiment as S
 from glint.operators import thumbnails as TH
+from glint.operators.events import NOTIFICATION_SCHEMA
 from glint.sources.keyed_table import KeyedTable
-from glint.streaming.uploads import notification_stream
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -61,7 +61,7 @@ def resize_uploads_stream(spark: SparkSession, root: str, store_root: str | None
 
     out = session.new_run_dir(spark, "resize-stream")
     store_root = store_root or f"{out}/store"
-    stream = notification_stream(spark, root, "upload_events.parquet")
+    stream = session.stream_table(spark, root, "upload_events", NOTIFICATION_SCHEMA)
     return run_resize_stream(spark, stream, _t(spark, root, "stored_objects"), store_root, out)
 
 
@@ -72,12 +72,7 @@ def sentiment_stream(spark: SparkSession, root: str, out: str | None = None) ->
 
     out = out or session.new_run_dir(spark, "sentiment-stream")
     pos, neg = S.load_lexicon(_t(spark, root, "opinion_words"))
-    stream = (
-        spark.readStream.schema(TEXT_SCHEMA)
-        .option("pathGlobFilter", "texts.parquet")
-        .option("maxFilesPerTrigger", 16)
-        .parquet(root)
-    )
+    stream = session.stream_table(spark, root, "texts", TEXT_SCHEMA)
     return run_sentiment_stream(spark, stream, pos, neg, f"{out}/sink", f"{out}/checkpoint")
 
 

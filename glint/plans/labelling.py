@@ -74,7 +74,8 @@ def flatten_label_records(spark: SparkSession, root: str) -> DataFrame:
 
 def split_label_failures(spark: SparkSession, root: str) -> DataFrame:
     """Images whose latest answer failed, with the error."""
-    return L.split_label_failures(L.image_outcomes(_responses(spark, root)))
+    answers = _responses(spark, root).select("bucket", "key", "response_id", "requested_at", "error")
+    return L.split_label_failures(L.latest_response_per_image(answers).withColumnRenamed("key", "image"))
 
 
 def export_label_records_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

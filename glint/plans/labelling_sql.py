@@ -11,8 +11,7 @@ WITH latest AS (
   SELECT * FROM label_responses
   QUALIFY row_number() OVER (PARTITION BY bucket, key ORDER BY requested_at DESC, response_id DESC) = 1
 ), latest_ok AS (
-  SELECT * FROM label_responses WHERE error IS NULL
-  QUALIFY row_number() OVER (PARTITION BY bucket, key ORDER BY requested_at DESC, response_id DESC) = 1
+  SELECT * FROM latest WHERE error IS NULL
 ), entries AS (
   SELECT bucket, key, u.e.name AS label, u.e.confidence AS conf, u.e.categories AS categories
   FROM latest_ok, UNNEST(labels) AS u(e)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,16 +42,23 @@ _STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_disk_state_store(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session already names a state store.
+@contextmanager
+def disk_state_store(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, unless the session names a state store.
 
     The default store holds all state in executor memory; RocksDB keeps it on
     local disk and checkpoints it to the stream's checkpoint folder, so state
     that grows with the data does not exhaust memory.  A restarted stream keeps
     the store recorded in its checkpoint.
     """
-    if spark.conf.get(_STATE_STORE_KEY, None) is None:
-        spark.conf.set(_STATE_STORE_KEY, _ROCKSDB_PROVIDER)
+    if spark.conf.get(_STATE_STORE_KEY, None) is not None:
+        yield
+        return
+    spark.conf.set(_STATE_STORE_KEY, _ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_KEY)
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
@@ -62,6 +71,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def path_status(spark: SparkSession, path: str) -> str | None:
+    """``"file"``, ``"folder"``, or None where nothing is."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(place):
+        return None
+    return "folder" if fs.getFileStatus(place).isDirectory() else "file"
+
+
+def stream_table(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    """Stream the files of the Parquet table ``<root>/<name>.parquet``, be it a folder or a single file."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1000)
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    if path_status(spark, path) == "folder":
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
 _SHIPPED: set[int] = set()
 
 
@@ -90,7 +118,10 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before costly per-row work (decoding, resizing).
+    """Spread the rows of a scan over the cluster before costly per-row work (decoding, resizing).
+
+    ``df`` is a table as read, at most filtered or with fewer columns: to count
+    the partitions of a joined or grouped one, Spark would have to run it.
 
     Only an input with fewer partitions than the cluster has task slots (a
     small table read as one split) is repartitioned; a large input already has

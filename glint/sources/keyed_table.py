@@ -81,6 +81,14 @@ class KeyedTable:
             return None
         return self.spark.read.parquet(*[f"{self.path}/log/{b}" for b in batches])
 
+    def logged(self) -> DataFrame | None:
+        """All rows appended since the last snapshot, repeated keys included."""
+        return self._log()
+
+    def next_batch(self) -> int:
+        """A batch id above those used."""
+        return max(self._log_ids(), default=-1) + 1
+
     def read(self, before: int | None = None) -> DataFrame | None:
         """The table: newest row per key over the snapshot and the logged batches.
 

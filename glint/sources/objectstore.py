@@ -56,6 +56,8 @@ DELETED_SCHEMA = T.StructType(
 _MAX_PIECE = 200
 # Marks a piece continued by the next one; percent-encoding never yields '%+'.
 _CONTINUED = "%+"
+# Ends the piece that names the file, so that a key and a longer key below it never share a name.
+_FILE = "%="
 
 
 def _split_piece(enc: str) -> list[str]:
@@ -74,7 +76,8 @@ def encode_key(key: str) -> str:
     """Relative file path of a key (reversible, never escapes its folder).
 
     Encoded parts are ASCII; a part longer than the file-name limit is cut
-    into pieces in nested folders, each but the last ending in ``%+``.
+    into pieces in nested folders, each but the last ending in ``%+``.  The
+    last piece of all ends in ``%=``: ``a`` and ``a/b`` can both be stored.
     """
     parts = []
     for part in key.split("/"):
@@ -84,13 +87,13 @@ def encode_key(key: str) -> str:
             parts.append(part.replace(".", "%2E"))
         else:
             parts.extend(_split_piece(quote(part, safe=" !$&'()+,;=@~-_")))
-    return "/".join(parts)
+    return "/".join(parts) + _FILE
 
 
 def decode_key(path: str) -> str:
     """Key of a relative file path made by :func:`encode_key`."""
     parts, pending = [], ""
-    for piece in path.split("/"):
+    for piece in path.removesuffix(_FILE).split("/"):
         if piece.endswith(_CONTINUED):
             pending += piece[: -len(_CONTINUED)]
             continue
@@ -228,7 +231,7 @@ def read_objects(refs: DataFrame, root: str) -> DataFrame:
                 try:
                     with filesystem.open_input_stream(f"{base}/{r['bucket']}/{encode_key(r['key'])}") as f:
                         data = f.read()
-                except (FileNotFoundError, OSError):
+                except FileNotFoundError:
                     data = None
                 out["bucket"].append(r["bucket"])
                 out["key"].append(r["key"])

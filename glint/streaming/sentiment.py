@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from glint.operators import sentiment as S
-from glint.session import use_disk_state_store
+from glint.session import disk_state_store, path_status
 
 OUTPUT_COLUMNS = ["text_id", "sentiment", "positive", "negative", "neutral", "mixed"]
 
@@ -27,20 +27,19 @@ def run_sentiment_stream(
     available_now: bool = True,
 ) -> DataFrame | None:
     """Start the scoring stream into ``sink``; with ``available_now`` wait and return the sink."""
-    use_disk_state_store(spark)
     scored = S.lexicon_scores(texts.dropDuplicates(["text_id"]), positive, negative).select(*OUTPUT_COLUMNS)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
     writer = scored.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(append)
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+    with disk_state_store(spark):
+        query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if not available_now:
         return None
     query.awaitTermination()
-    try:
-        return spark.read.parquet(sink).select(*OUTPUT_COLUMNS)
-    except Exception:
+    if path_status(spark, sink) is None:
         return spark.createDataFrame(
             [], "text_id bigint, sentiment string, positive double, negative double, neutral double, mixed double"
         )
+    return spark.read.parquet(sink).select(*OUTPUT_COLUMNS)

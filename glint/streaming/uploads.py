@@ -14,10 +14,8 @@ from glint.functions.timefmt import utc_hour_start
 from glint.operators import events as E
 from glint.sources.keyed_table import KeyedTable
 
-# Notifications arrive up to 48 hours after their event time; the watermark
-# trails the newest event time by a bit more, so no late record is dropped.
+# Notifications arrive up to 48 hours after their event time.
 _LATENESS_HOURS = 49
-LATENESS = f"{_LATENESS_HOURS} hours"
 
 
 def notification_stream(spark: SparkSession, folder: str, file_name: str = "*.parquet") -> DataFrame:
@@ -30,69 +28,60 @@ def notification_stream(spark: SparkSession, folder: str, file_name: str = "*.pa
     )
 
 
-def hourly_upload_counts(events: DataFrame) -> DataFrame:
-    """Per bucket and UTC hour of event time: created-record count and bytes.
-
-    Repeated deliveries are dropped per (event_id, position) within the
-    watermark, so the deduplication state stays bounded.
-    """
-    records = (
-        E.explode_records(events)
-        .filter(E.is_created() & F.col("event_time").isNotNull())
-        .withWatermark("event_time", LATENESS)
-        .dropDuplicatesWithinWatermark(["event_id", "position"])
-    )
-    return records.groupBy("bucket", F.window("event_time", "1 hour").alias("w")).agg(
+def hourly_upload_counts(records: DataFrame) -> DataFrame:
+    """Per bucket and UTC hour of event time: created-record count and bytes, repeated deliveries counted once."""
+    once = records.dropDuplicates(["event_id", "position"])
+    return once.groupBy("bucket", utc_hour_start(F.col("event_time")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("uploads"), F.sum("size").alias("bytes")
-    ).select("bucket", F.col("w.start").alias("window_start"), "uploads", "bytes")
+    )
 
 
 def run_hourly_upload_counts(
     spark: SparkSession, events: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> DataFrame:
-    """Run :func:`hourly_upload_counts` into keyed results tables and return the running counts.
-
-    Update mode emits a window's running counts whenever they change; each
-    micro-batch is appended to the table at ``table``, read newest batch first
-    per (bucket, window_start), so a replayed batch is harmless and a batch
-    costs only its own size.  A window is closed once its end lies more than
-    the lateness bound behind the newest event time seen: its counts can no
-    longer change, and they are appended once to ``<table>-final``.
+    """Collect upload records from the stream and return the counts of :func:`hourly_upload_counts`.
+
+    Each micro-batch only appends its records, without their payloads, to the
+    log at ``table``; a replayed batch overwrites its own.  Records are counted
+    when the log is read, so neither their order nor their lateness matters and
+    none is dropped.  With ``available_now``, once the backlog is read, every
+    window whose end lies more than the lateness bound behind the newest event
+    time is appended once to ``<table>-final``.
     """
-    order = ["_batch", "uploads", "bytes"]
-    results = KeyedTable(spark, table, ["bucket", "window_start"], order)
-    final = KeyedTable(spark, f"{table}-final", ["bucket", "window_start"], order)
-    lateness_us = _LATENESS_HOURS * 3_600_000_000
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        results.append(batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
-        current = results.read()
-        newest = current.agg(F.max(F.unix_micros("window_start"))).first()[0]
-        if newest is None:
-            return
-        end_us = F.unix_micros("window_start") + F.lit(3_600_000_000)
-        closed = current.filter(end_us <= F.lit(newest - lateness_us))
-        emitted = final.read(before=batch_id)
-        if emitted is not None:
-            closed = closed.join(emitted.select("bucket", "window_start"), ["bucket", "window_start"], "left_anti")
-        final.append(closed, batch_id)
-
-    writer = (
-        hourly_upload_counts(events)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
-    )
+    log = KeyedTable(spark, table, ["event_id", "position"], ["event_time"])
+
+    def collect(batch: DataFrame, batch_id: int) -> None:
+        records = E.explode_records(batch).filter(E.is_created() & F.col("event_time").isNotNull())
+        log.append(records.select("event_id", "position", "bucket", "event_time", "size"), batch_id)
+
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(collect)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         query.awaitTermination()
-    running = results.read()
-    if running is None:
+    records = log.logged()
+    if records is None:
         return spark.createDataFrame([], "bucket string, window_start timestamp, uploads bigint, bytes bigint")
-    return running.select("bucket", utc_hour_start(F.col("window_start")).alias("window_start"), "uploads", "bytes")
+    counts = hourly_upload_counts(records)
+    if available_now:
+        _close_windows(spark, table, counts)
+    return counts
+
+
+def _close_windows(spark: SparkSession, table: str, counts: DataFrame) -> None:
+    """Append the windows that can no longer change and aren't there yet."""
+    final = KeyedTable(spark, f"{table}-final", ["bucket", "window_start"], ["uploads", "bytes"])
+    start = F.unix_micros("window_start")
+    newest = counts.agg(F.max(start)).first()[0]
+    if newest is None:
+        return
+    closed = counts.filter(start + F.lit(3_600_000_000) <= F.lit(newest - _LATENESS_HOURS * 3_600_000_000))
+    emitted = final.read()
+    if emitted is not None:
+        closed = closed.join(emitted.select("bucket", "window_start"), ["bucket", "window_start"], "left_anti")
+    final.append(closed, final.next_batch())
 
 
 def closed_windows(spark: SparkSession, table: str) -> DataFrame | None:
     """Windows whose final counts the hourly job has emitted (each exactly once)."""
-    final = KeyedTable(spark, f"{table}-final", ["bucket", "window_start"], ["_batch", "uploads", "bytes"])
+    final = KeyedTable(spark, f"{table}-final", ["bucket", "window_start"], ["uploads", "bytes"])
     return final.read()
