@@ -26,10 +26,14 @@ from pyspark.sql import functions as F
 from glint.session import ship_package
 
 SPACE = "▁"
-# No piece has a space after another character, so merges never leave such a unit.
-_UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-# Distinct words whose pieces a worker keeps at hand, from one task to the next.
-CACHED_WORDS = 500_000
+_LETTER, _OTHER = r"[^\W\d_²³¹¼-¾]", rf"[\W\d_²³¹¼-¾](?<!{SPACE})"
+# Merges never leave a unit that no piece reaches beyond: a word with the spaces before it,
+# or, where no piece mixes letters with other characters, a run of either.
+_WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_RUNS = re.compile(f"{SPACE}*{_LETTER}+|{SPACE}*(?:{_OTHER})+|{SPACE}+")
+_MIXED = re.compile(f"{_LETTER}{_OTHER}|{_OTHER}{_LETTER}")
+# Words whose pieces a worker keeps at hand, from one task to the next; the frequent ones come first.
+CACHED_WORDS = 300_000
 LONG_UNIT = 64
 NEVER = float("inf")
 
@@ -45,6 +49,7 @@ class Pieces:
     ids: dict[str, int] = field(init=False)
     costs: dict[str, float] = field(init=False)
     encoded: list[bytes] = field(init=False)
+    units: re.Pattern = field(init=False)
 
     def __post_init__(self):
         single = range(self.bytes_from, self.bytes_from + 256)
@@ -53,6 +58,7 @@ class Pieces:
         self.costs = {self.names[i]: -self.scores[i] for i in usual}
         self.encoded = [b"" if i in self.special else name.encode() for i, name in enumerate(self.names)]
         self.encoded[single.start : single.stop] = [bytes((b,)) for b in range(256)]
+        self.units = _WORDS if any(map(_MIXED.search, self.ids)) else _RUNS
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -112,10 +118,27 @@ class Pieces:
         return text.decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
 
 
+class Words(dict):
+    """The piece ids of words as 32-bit integers, worked out on first use."""
+
+    def __init__(self, pieces: Pieces):
+        super().__init__()
+        self.pieces = pieces
+
+    def __missing__(self, unit: str) -> bytes:
+        found = array("i", self.pieces.split(unit)).tobytes()
+        if len(self) < CACHED_WORDS:
+            self[unit] = found
+        return found
+
+    def encode(self, text: str | None) -> bytes:
+        units = self.pieces.units.findall(SPACE + text.replace(" ", SPACE)) if text else ()
+        return b"".join(map(self.__getitem__, units))
+
+
 @functools.cache
-def _loaded(path: str) -> tuple[Pieces, dict[str, array]]:
-    """A model's piece table, and the words split by it so far."""
-    return Pieces.load(path), {}
+def _loaded(path: str) -> Words:
+    return Words(Pieces.load(path))
 
 
 def _shipped(docs: DataFrame, model_path: str) -> str:
@@ -135,21 +158,11 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def pieces_of(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces, known = _loaded(SparkFiles.get(model))
+        words = _loaded(SparkFiles.get(model))
         for batch in texts:
-            rows = []
-            for value in batch:
-                text, ids = value.as_py(), array("i")
-                for unit in _UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else ():
-                    found = known.get(unit)
-                    if found is None:
-                        if len(known) >= CACHED_WORDS:
-                            known.clear()
-                        found = known[unit] = array("i", pieces.split(unit))
-                    ids += found
-                rows.append(ids)
-            ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+            rows = [words.encode(text.as_py()) for text in batch]
+            ends = np.cumsum([0, *map(len, rows)]) // 4
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
     return docs.withColumn("pieces", pieces_of(F.col("text").cast("string")))
 
@@ -160,8 +173,9 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def text_of(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces, _ = _loaded(SparkFiles.get(model))
+        pieces = _loaded(SparkFiles.get(model)).pieces
         for batch in rows:
-            yield pa.array([None if ids is None else pieces.decode(ids) for ids in batch.to_pylist()], pa.string())
+            texts = [pieces.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in batch]
+            yield pa.array(texts, pa.string())
 
     return encoded.withColumn("decoded", text_of("pieces"))
