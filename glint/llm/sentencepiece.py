@@ -33,7 +33,7 @@ _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _RUNS = re.compile(f"{SPACE}*{_LETTER}+|{SPACE}*(?:{_OTHER})+|{SPACE}+")
 _MIXED = re.compile(f"{_LETTER}{_OTHER}|{_OTHER}{_LETTER}")
 # Words whose pieces a worker keeps at hand, from one task to the next; the frequent ones come first.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 LONG_UNIT = 64
 NEVER = float("inf")
 
