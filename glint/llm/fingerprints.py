@@ -92,10 +92,8 @@ class Parsed:
 
 def _row(doc: Parsed, following: Parsed) -> tuple:
     text, edited = doc.edited(following.text)
-    return (
-        doc.doc_id, len(doc.text), sha256(text), _hex(doc.signature), _hex(edited),
-        likeness(doc.signature, edited), likeness(doc.signature, following.signature),
-    )
+    near = likeness(doc.signature, edited), likeness(doc.signature, following.signature)
+    return doc.doc_id, len(doc.text), sha256(text), _hex(doc.signature), _hex(edited), *near
 
 
 def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,13 +27,12 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-_DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
-           "seven": "7", "eight": "8", "nine": "9"}
+_DIGITS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789")) | {"oh": "0"}
 _WORD = "|".join(_DIGITS)
 # Cyrillic and Greek letters that look like Latin ones; full-width forms follow from their code points.
 HOMOGLYPHS = dict(zip("аеорсухіјѕԁһАВЕКМНОРСТХІЈЅοΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdhABEKMHOPCTXIJSoABEZHIKMNOPTYX"))
 HOMOGLYPHS |= {chr(0xFEE0 + c): chr(c) for c in range(0x21, 0x7F)}
-_INVISIBLE = "­​‌‍⁠﻿"
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 _LOOKALIKE = re.compile(f"[{''.join(map(re.escape, HOMOGLYPHS))}{_INVISIBLE}]")
 _SPELLED = re.compile(rf"(?i)\b(?:plus[\s-]+)?(?:{_WORD})(?:[\s-]+(?:{_WORD})){{6,}}\b")
 _NAME = r"[A-Za-z0-9_%+-]+"

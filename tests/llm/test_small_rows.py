@@ -115,7 +115,7 @@ def test_version_lines_inside_pages(spark):
     assert got == {
         1: (size, "response", None), 2: (size, "revisit", 1), 3: (0, "response", None), 4: (10, "response", None),
         5: (120, "response", None), 6: (120, "revisit", 5), 7: (4, "response", None), 8: (4, "response", None),
-    }
+    }
 
 
 def test_disguised_identifiers_map_back_to_the_source():
