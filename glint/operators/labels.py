@@ -109,27 +109,27 @@ def top_labels_per_response(
     )
 
 
-def image_outcomes(
-    responses: DataFrame,
+def cut_labels(
+    answers: DataFrame,
     min_confidence: float = DEFAULT_MIN_CONFIDENCE,
     max_labels: int = DEFAULT_MAX_LABELS,
 ) -> DataFrame:
-    """Per (bucket, key) its latest answer, shaped for the record and failure outputs.
+    """``answers`` with each label array cut to its kept entries; null where the answer is an error."""
+    kept = top_labels(F.coalesce(F.col("labels"), F.array()), min_confidence, max_labels)
+    return answers.withColumn("labels", F.when(F.col("error").isNull(), kept))
+
 
-    Columns: bucket, image, response_id, requested_at, analyzed_at, kept (the
-    capped entries, unrounded, with all model fields), labels (record form),
-    error.  ``kept`` and ``labels`` are null when the latest answer failed.
+def shape_outcomes(answers: DataFrame) -> DataFrame:
+    """One answer per (bucket, key), its labels already cut, shaped for the record and failure outputs.
+
+    Columns: bucket, image, requested_at, analyzed_at, kept (the capped
+    entries, unrounded, with all model fields), labels (record form), error.
+    ``kept`` and ``labels`` are null for an error.
     """
-    kept = F.when(F.col("error").isNull(), top_labels(F.coalesce(F.col("labels"), F.array()), min_confidence, max_labels))
-    # Labels are cut before the latest answer is taken, so only kept ones are shuffled.
-    latest = latest_response_per_image(
-        responses.select("bucket", "key", "response_id", "requested_at", kept.alias("labels"), "error")
-    )
     kept = F.col("labels")
-    return latest.select(
+    return answers.select(
         "bucket",
         F.col("key").alias("image"),
-        "response_id",
         "requested_at",
         utc_iso_text(F.col("requested_at")).alias("analyzed_at"),
         kept.alias("kept"),
@@ -138,6 +138,17 @@ def image_outcomes(
     )
 
 
+def image_outcomes(
+    responses: DataFrame,
+    min_confidence: float = DEFAULT_MIN_CONFIDENCE,
+    max_labels: int = DEFAULT_MAX_LABELS,
+) -> DataFrame:
+    """Per (bucket, key) its latest answer, shaped by :func:`shape_outcomes`."""
+    answers = responses.select("bucket", "key", "response_id", "requested_at", "labels", "error")
+    # Labels are cut before the latest answer is taken, so only kept ones are shuffled.
+    return shape_outcomes(latest_response_per_image(cut_labels(answers, min_confidence, max_labels)))
+
+
 def kept_labels_per_image(
     responses: DataFrame,
     min_confidence: float = DEFAULT_MIN_CONFIDENCE,

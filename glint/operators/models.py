@@ -1,32 +1,28 @@
-"""Model-backed operators: a trainable sentiment classifier and pluggable image-label models.
+"""Model-backed operators: a trainable sentiment classifier, and image and text models supplied as ONNX files.
 
 Sentiment: an MLlib pipeline (regex tokens -> hashed term counts -> IDF ->
-multinomial logistic regression) trained on the human majority labels.  Any
-fitted ``PipelineModel`` with the same output columns can be loaded and used.
-
-Images: :func:`detect_labels` runs a user-supplied multi-label classifier in an
-iterator pandas UDF.  The model is loaded once per task; pixels are decoded and
-resized to the model's input size in the executor JVM and handed over as Arrow
-batches.  A model is any object with ``labels`` (names), ``input_size`` (width,
-height) and ``predict(batch) -> confidences`` where ``batch`` is an
-``(N, height, width, 3)`` float array in 0..1 and the result ``(N, labels)`` in
-0..100.  :class:`OnnxLabelModel` wraps an ONNX file; :class:`LinearLabelModel`
-is a softmax layer, for example one fitted with :func:`fit_linear_label_model`.
+multinomial logistic regression) trained on the human majority labels.
+
+:class:`OnnxModel` holds the bytes of one trained model with its outputs and
+vocabulary.  It is sent to the executors once and loaded once per task.
+:func:`image_answers` gives it the colours of an image's cells, worked out in
+the executor JVM; :func:`text_scores` gives it the counts of its words in a post.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from glint.functions import jvm
-from glint.functions.text import WORD_RUN, is_blank
-from glint.operators.sentiment import CLASSES
+from glint.functions import image_bytes as IB
+from glint.functions.text import WORD_RUN, is_blank, letter_tokens
+from glint.operators.sentiment import CLASSES, top_class
 from glint.session import ship_package, spread
 
 LABEL_INDEX = {c: i for i, c in enumerate(CLASSES)}
@@ -86,118 +82,95 @@ def predict_sentiment(model, posts: DataFrame) -> DataFrame:
     return out.select("text_id", predicted.alias("predicted"), *[f"p_{c.lower()}" for c in CLASSES])
 
 
-class LinearLabelModel:
-    """Softmax layer over flattened RGB pixels: confidence = 100 * softmax(x W^T + b)."""
-
-    def __init__(self, labels: list[str], weights: np.ndarray, bias: np.ndarray, input_size: tuple[int, int]):
-        self.labels = list(labels)
-        self.weights = np.asarray(weights, dtype=np.float64)
-        self.bias = np.asarray(bias, dtype=np.float64)
-        self.input_size = tuple(input_size)
-
-    def predict(self, batch: np.ndarray) -> np.ndarray:
-        x = batch.reshape(batch.shape[0], -1)
-        z = x @ self.weights.T + self.bias
-        z = z - z.max(axis=1, keepdims=True)
-        e = np.exp(z)
-        return 100.0 * e / e.sum(axis=1, keepdims=True)
+@dataclass(frozen=True)
+class OnnxModel:
+    """A trained model: one float input, one score per output, any batch size."""
 
+    content: bytes
+    outputs: list[str]
+    vocabulary: list[str]
 
-class OnnxLabelModel:
-    """An ONNX multi-label classifier taking NHWC float input and giving one sigmoid per label."""
+    def load(self):
+        """A function from a batch of inputs to an array of scores, one row per input."""
+        import onnxruntime
 
-    def __init__(self, path: str, labels: list[str], input_size: tuple[int, int]):
-        self.path = path
-        self.labels = list(labels)
-        self.input_size = tuple(input_size)
-        self._session = None
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = options.inter_op_num_threads = 1  # tasks already use every core
+        session = onnxruntime.InferenceSession(self.content, options)
+        name = session.get_inputs()[0].name
+        return lambda batch: session.run(None, {name: batch.astype(np.float32)})[0].astype(np.float64)
 
-    def predict(self, batch: np.ndarray) -> np.ndarray:
-        if self._session is None:
-            import onnxruntime
 
-            self._session = onnxruntime.InferenceSession(self.path)
-        name = self._session.get_inputs()[0].name
-        out = self._session.run(None, {name: batch.astype(np.float32)})[0]
-        return 100.0 * np.asarray(out, dtype=np.float64)
+def load_model(files: DataFrame, name: str) -> OnnxModel:
+    """The model called ``name`` in a table of (model, content, outputs, vocabulary)."""
+    row = files.where(F.col("model") == name).first()
+    if row is None:
+        raise ValueError(f"no model named {name}")
+    return OnnxModel(bytes(row.content), list(row.outputs), list(row.vocabulary or []))
 
-    def __getstate__(self):
-        state = dict(self.__dict__)
-        state["_session"] = None
-        return state
 
+# An image model sees the mean colour of so many cells across and down.
+CELLS = 16
 
-def pixel_column(spark: SparkSession, content: str, size: tuple[int, int]):
-    """Decoded RGB bytes resized to ``size`` (null for undecodable bytes)."""
-    return jvm.call(spark, "pixels", F.col(content), F.lit(int(size[0])), F.lit(int(size[1])))
 
+def image_answers(spark: SparkSession, images: DataFrame, model: OnnxModel, *, gif: bool = False) -> DataFrame:
+    """The model's answer to every image, in place of ``content``: all ``labels`` with confidence 0 to 100, or an ``error``.
 
-def detect_labels(
-    spark: SparkSession,
-    objects: DataFrame,
-    model,
-    min_confidence: float = 0.0,
-    max_labels: int = 10,
-) -> DataFrame:
-    """Label each decodable image (key, content) with ``model``: one row per (key, label, confidence).
-
-    Per image the labels at or above ``min_confidence`` are kept, best first
-    (ties by name), at most ``max_labels``.
+    ``InvalidImageFormat`` means bytes that don't start as a JPEG or PNG (or
+    GIF, if allowed), ``ImageDecodeError`` a file that is broken or incomplete.
+    ``images`` is a table as read; nothing is shuffled but a small table's rows.
     """
     ship_package(spark)
-    bmodel = spark.sparkContext.broadcast(model)
-    w, h = model.input_size
-    out_type = T.ArrayType(
-        T.StructType([T.StructField("name", T.StringType()), T.StructField("confidence", T.DoubleType())])
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("array<struct<name:string,confidence:double>>")
+    def labels(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        names, score = shared.value.outputs, shared.value.load()
+        for cells in batches:
+            known = cells.notna()
+            found = pd.Series([None] * len(cells), dtype=object)
+            if known.any():
+                pixels = np.frombuffer(b"".join(cells[known]), dtype="<f4").reshape(-1, CELLS, CELLS, 3)
+                rows = 100.0 * score(pixels)
+                found[known.to_numpy()] = pd.Series(
+                    [[{"name": n, "confidence": float(c)} for n, c in zip(names, row)] for row in rows]
+                ).to_numpy()
+            yield found
+
+    accepted = ["JPEG", "PNG", "GIF"] if gif else ["JPEG", "PNG"]
+    right = F.coalesce(IB.sniff_format(F.col("content")).isin(accepted), F.lit(False))
+    rest = [c for c in images.columns if c != "content"]
+    seen = spread(images).select(
+        *rest, right.alias("_right"), F.when(right, IB.cells(spark, F.col("content"), CELLS, CELLS)).alias("_cells")
     )
+    error = F.when(~F.col("_right"), "InvalidImageFormat").when(F.col("_cells").isNull(), "ImageDecodeError")
+    return seen.select(*rest, labels("_cells").alias("labels"), error.alias("error"))
 
-    @F.pandas_udf(out_type)
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        m = bmodel.value
-        for pixels in batches:
-            arr = np.stack(
-                [np.frombuffer(p, dtype=np.uint8).reshape(h, w, 3) for p in pixels]
-            ).astype(np.float64) / 255.0 if len(pixels) else np.zeros((0, h, w, 3))
-            conf = m.predict(arr) if len(pixels) else np.zeros((0, len(m.labels)))
-            yield pd.Series(
-                [[{"name": n, "confidence": float(c)} for n, c in zip(m.labels, row)] for row in conf]
-            )
-
-    decoded = spread(objects).select("key", pixel_column(spark, "content", (w, h)).alias("_px")).filter(F.col("_px").isNotNull())
-    labelled = decoded.select("key", score(F.col("_px")).alias("_labels"))
-    from glint.operators.labels import top_labels
-
-    kept = top_labels(F.col("_labels"), min_confidence, max_labels)
-    return labelled.select("key", F.posexplode(kept).alias("_pos", "_e")).select(
-        "key", F.col("_e.name").alias("label"), F.col("_e.confidence").alias("confidence")
-    )
 
+def text_scores(spark: SparkSession, posts: DataFrame, model: OnnxModel, text_col: str = "tweet") -> DataFrame:
+    """``posts`` with the model's class as ``sentiment`` and its four unrounded scores.
 
-def fit_linear_label_model(
-    spark: SparkSession, examples: DataFrame, input_size: tuple[int, int] = (8, 8), max_iter: int = 30
-) -> LinearLabelModel:
-    """Fit a softmax layer with MLlib on (content, label) rows: pixels of the resized image -> label."""
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import StringIndexer
-    from pyspark.ml.functions import array_to_vector
-
-    w, h = input_size
-    px = pixel_column(spark, "content", input_size)
-    # Materialise the decoded pixels: the vector below reads them once per element, and an
-    # inlined decoder would otherwise run that many times per image.
-    feats = examples.select(px.alias("_px"), "label").filter(F.col("_px").isNotNull()).checkpoint()
-    n = w * h * 3
-    vec = F.transform(
-        F.sequence(F.lit(1), F.lit(n)),
-        lambda i: F.conv(F.hex(F.substring(F.col("_px"), i, 1)), 16, 10).cast("double") / 255.0,
-    )
-    # The solver passes over the rows many times: materialise the vectors once.
-    data = feats.select(array_to_vector(vec).alias("features"), "label").checkpoint()
-    indexer = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="alphabetAsc").fit(data)
-    lr = LogisticRegression(
-        featuresCol="features", labelCol="label_index", family="multinomial", maxIter=max_iter, regParam=0.01
-    )
-    fitted = lr.fit(indexer.transform(data))
-    return LinearLabelModel(
-        indexer.labels, fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray(), input_size
-    )
+    The model counts how often each word of its vocabulary occurs in the whole
+    text; words are runs of letters in the lower-cased text.  Only known words
+    leave the JVM.  Equal scores go in the order of ``CLASSES``.
+    """
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("array<double>")
+    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        m, score = shared.value, shared.value.load()
+        place = {w: i for i, w in enumerate(m.vocabulary)}
+        order = [m.outputs.index(c) for c in CLASSES]
+        for batch in batches:
+            counts = np.zeros((len(batch), len(place)))
+            for row, words in enumerate(batch):
+                for word, n in Counter(words).items():
+                    counts[row, place[word]] = n
+            yield pd.Series(list(score(counts)[:, order]) if len(batch) else [], dtype=object)
+
+    known = F.filter(letter_tokens(F.coalesce(F.col(text_col), F.lit(""))), lambda w: w.isin(model.vocabulary))
+    names = [c.lower() for c in CLASSES]
+    scored = posts.withColumn("_scores", scores(known))
+    scored = scored.select(*posts.columns, *[F.col("_scores")[i].alias(n) for i, n in enumerate(names)])
+    return scored.select(*posts.columns, top_class(*map(F.col, names)).alias("sentiment"), *names)

@@ -177,6 +177,30 @@ def opinion_word_hits(texts: DataFrame, words: DataFrame) -> DataFrame:
     )
 
 
+def sentiment_driver_words(texts: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per word, in how many positive and negative posts it occurs, and the log ratio of its two shares.
+
+    Shares are smoothed by half a post, so a word of one class only has a
+    finite score; above 0 it leans positive.  Classes are the model's latest.
+    """
+    classed = latest_ok_response(responses).filter(F.col("sentiment").isin("POSITIVE", "NEGATIVE"))
+    words = texts.filter(F.col("tweet").isNotNull()).select(
+        "text_id", F.array_distinct(letter_tokens(F.col("tweet"))).alias("words")
+    )
+    posts = (
+        words.join(classed.select("text_id", (F.col("sentiment") == "POSITIVE").alias("good")), "text_id")
+        .dropDuplicates(["text_id"])
+        .select("words", "good")
+        .checkpoint()
+    )
+    total = posts.agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).first()
+    counts = posts.select(F.explode("words").alias("word"), "good").groupBy("word").agg(
+        F.count_if("good").alias("positive_posts"), F.count_if(~F.col("good")).alias("negative_posts")
+    )
+    share = {c: F.log((F.col(c) + 0.5) / (n + 1)) for c, n in (("positive_posts", total.good), ("negative_posts", total.bad))}
+    return counts.withColumn("score", share["positive_posts"] - share["negative_posts"])
+
+
 def duplicate_text_groups(spark: SparkSession, texts: DataFrame) -> DataFrame:
     """Posts sharing a normalised text (NFC, lower case, trimmed, single spaces)."""
     normed = texts.filter(~is_blank(F.col("tweet"))).select(

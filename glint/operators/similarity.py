@@ -53,12 +53,11 @@ def _band_keys_udf(coefficients: list[tuple[int, int]], bands: int, rows: int):
 
 
 def word_sets(posts: DataFrame, text_col: str = "tweet") -> DataFrame:
-    """Distinct posts with their sorted word set (empty sets dropped)."""
+    """Distinct non-blank posts with their sorted word set, which is empty for a post of emoji only."""
     return (
         posts.filter(~is_blank(F.col(text_col)))
         .select("text_id", F.array_sort(F.array_distinct(word_tokens(F.col(text_col)))).alias("words"))
         .dropDuplicates(["text_id"])
-        .filter(F.size("words") > 0)
     )
 
 
@@ -80,7 +79,8 @@ def near_duplicate_pairs(
     band_keys = _band_keys_udf(_coefficients(bands * rows, seed), bands, rows)
     hashed = F.transform(F.col("words"), lambda w: F.pmod(F.xxhash64(w), F.lit(_PRIME)))
     banded = (
-        named.select("set_id", F.size("words").alias("n"), band_keys(hashed).alias("_keys"))
+        named.filter(F.size("words") > 0)
+        .select("set_id", F.size("words").alias("n"), band_keys(hashed).alias("_keys"))
         .select("set_id", "n", F.posexplode("_keys").alias("band", "bucket"))
         .checkpoint()
     )

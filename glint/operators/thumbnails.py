@@ -13,7 +13,7 @@ from glint.functions import image_bytes as IB
 from glint.operators import events as E
 from glint.operators.objects import THUMB_BUCKET, UPLOAD_BUCKET, in_bucket
 from glint.session import spread
-from glint.sources.objectstore import write_objects
+from glint.sources.objectstore import list_objects, read_objects, write_objects
 
 RESULT_COLUMNS = ["key", "status", "format", "width", "height", "content_type"]
 
@@ -28,6 +28,23 @@ def uploaded_keys(events: DataFrame, bucket: str = UPLOAD_BUCKET) -> DataFrame:
     )
 
 
+def thumbnails_of(spark: SparkSession, found: DataFrame, width: int = 300, height: int = 300) -> DataFrame:
+    """Resize rows of (key, content, content_type); a null content has the status ``missing``."""
+    shaped = found.select(
+        "key", "content_type", F.col("content").isNull().alias("gone"), IB.resize(spark, F.col("content"), width, height).alias("r")
+    )
+    ok = F.col("r.error").isNull()
+    return shaped.select(
+        "key",
+        F.when(F.col("gone"), "missing").when(ok, "resized").otherwise("undecodable").alias("status"),
+        F.when(ok, F.col("r.format")).alias("format"),
+        F.when(ok, F.col("r.width")).alias("width"),
+        F.when(ok, F.col("r.height")).alias("height"),
+        "content_type",
+        F.when(ok, F.col("r.content")).alias("thumb"),
+    )
+
+
 # Most keys joined to the object table by broadcast; above this the join shuffles.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -44,18 +61,7 @@ def resize_keys(spark: SparkSession, keys: DataFrame, objects: DataFrame, width:
     small = keys.count() <= MAX_BROADCAST_KEYS
     uploads = spread(in_bucket(objects, UPLOAD_BUCKET).select("key", "content", "content_type"))
     found = uploads.join(F.broadcast(keys) if small else keys, "key")
-    r = IB.resize(spark, F.col("content"), width, height)
-    shaped = found.select("key", "content_type", r.alias("r"))
-    ok = F.col("r.error").isNull()
-    resized = shaped.select(
-        "key",
-        F.when(ok, F.lit("resized")).otherwise(F.lit("undecodable")).alias("status"),
-        F.when(ok, F.col("r.format")).alias("format"),
-        F.when(ok, F.col("r.width")).alias("width"),
-        F.when(ok, F.col("r.height")).alias("height"),
-        "content_type",
-        F.when(ok, F.col("r.content")).alias("thumb"),
-    )
+    resized = thumbnails_of(spark, found, width, height)
     missing = keys.join(uploads.select("key"), "key", "left_anti").select(
         "key",
         F.lit("missing").alias("status"),
@@ -71,8 +77,12 @@ def resize_keys(spark: SparkSession, keys: DataFrame, objects: DataFrame, width:
 def run_resize(
     spark: SparkSession, keys: DataFrame, objects: DataFrame, store_root: str, run_dir: str, width: int = 300, height: int = 300
 ) -> DataFrame:
-    """Resize the given keys, store the thumbnails under the same key and content type, and
-    record failures.
+    """Resize the given keys of an object table and store the thumbnails; see :func:`store_thumbnails`."""
+    return store_thumbnails(resize_keys(spark, keys, objects, width, height), store_root, run_dir)
+
+
+def store_thumbnails(resized: DataFrame, store_root: str, run_dir: str) -> DataFrame:
+    """Store thumbnails under their source's key and content type, and record failures.
 
     One pass: each resized thumbnail is written to the store by the task that
     made it, and the per-key results (without bytes) are written to
@@ -80,16 +90,35 @@ def run_resize(
     them.  A thumbnail that could not be stored has the status ``not_stored``.
     Returns the results.
     """
-    resized = resize_keys(spark, keys, objects, width, height).select(
-        F.lit(THUMB_BUCKET).alias("bucket"), F.col("thumb").alias("content"), *RESULT_COLUMNS
-    )
-    stored = write_objects(resized, store_root, keep=["status", "format", "width", "height"])
+    named = resized.select(F.lit(THUMB_BUCKET).alias("bucket"), F.col("thumb").alias("content"), *RESULT_COLUMNS)
+    stored = write_objects(named, store_root, keep=["status", "format", "width", "height"])
     lost = (F.col("status") == "resized") & ~F.col("written")
     stored.withColumn("status", F.when(lost, F.lit("not_stored")).otherwise(F.col("status"))).select(
         *RESULT_COLUMNS, "written", "error"
     ).write.mode("overwrite").parquet(f"{run_dir}/results")
-    results = spark.read.parquet(f"{run_dir}/results")
-    results.filter(F.col("status") != "resized").select("key", "status").write.mode("overwrite").parquet(
+    results = resized.sparkSession.read.parquet(f"{run_dir}/results")
+    results.filter(F.col("status") != "resized").select("key", "status", "error").write.mode("overwrite").parquet(
         f"{run_dir}/failed"
     )
     return results.select(*RESULT_COLUMNS)
+
+
+def resize_object_store(
+    spark: SparkSession, events: DataFrame, manifest: DataFrame, store_root: str, run_dir: str, width: int = 300, height: int = 300
+) -> DataFrame:
+    """Fetch each uploaded object that a notification names, store its thumbnail, and read the thumbnail bucket back.
+
+    ``manifest`` gives the content types that the store's files can't keep.
+    Returns key, content_type, format, width and height of what the bucket
+    then holds; ``run_dir/failed`` has the other keys and why they failed.
+    """
+    types = in_bucket(manifest, UPLOAD_BUCKET).select("key", "content_type")
+    named = uploaded_keys(events).join(types, "key", "left").select(F.lit(UPLOAD_BUCKET).alias("bucket"), "key", "content_type")
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    found = read_objects(named.repartition(tasks, "key"), store_root)
+    results = store_thumbnails(thumbnails_of(spark, found, width, height), store_root, run_dir)
+    listed = list_objects(spark, store_root, THUMB_BUCKET).select("bucket", "key").repartition(tasks, "key")
+    seen = read_objects(listed, store_root).select("key", IB.probe(spark, F.col("content")).alias("p"))
+    return seen.join(results.select("key", "content_type"), "key", "left").select(
+        "key", "content_type", "p.format", "p.width", "p.height"
+    )

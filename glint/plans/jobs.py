@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glint import session
+from glint.functions.keys import is_image_key
+from glint.functions.text import is_blank
 from glint.functions.timefmt import utc_iso_text
 from glint.operators import labels as L
 from glint.operators import sentiment as S
 from glint.operators import thumbnails as TH
 from glint.operators.events import NOTIFICATION_SCHEMA
+from glint.operators.objects import UPLOAD_BUCKET, in_bucket
 from glint.sources.keyed_table import KeyedTable
 
 
@@ -77,7 +82,6 @@ def sentiment_stream(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def _training_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    from glint.functions.text import is_blank
     from glint.operators.annotations import majority_annotation
 
     posts = _t(spark, root, "texts").filter(~is_blank(F.col("tweet"))).select("text_id", "tweet").dropDuplicates(["text_id"])
@@ -109,30 +113,31 @@ def train_sentiment_classifier(spark: SparkSession, root: str, out: str | None =
     return result
 
 
-def detect_sentiment_pretrained(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """Score every distinct non-blank post with a fitted sentiment pipeline loaded from ``model_path``.
+def detect_sentiment_pretrained(spark: SparkSession, root: str, model: str = "post-sentiment") -> DataFrame:
+    """Score every distinct non-blank post with a trained model of the table ``model_files``.
 
-    Without a path, a classifier is first fitted on the human labels and saved.
     Columns: text_id, sentiment and the four class scores.
     """
-    from pyspark.ml import PipelineModel
+    from glint.operators import models as M
+
+    posts = _t(spark, root, "texts").filter(~is_blank(F.col("tweet"))).select("text_id", "tweet")
+    scored = M.text_scores(spark, posts, M.load_model(_t(spark, root, "model_files"), model))
+    return scored.drop("tweet").dropDuplicates(["text_id"])
 
+
+def analyze_texts_by_model(
+    spark: SparkSession, root: str, model: str = "post-sentiment", out: str | None = None
+) -> DataFrame:
+    """Score every post with a trained model; writes JSON records and the posts that can't be scored."""
     from glint.operators import models as M
+    from glint.plans.texts import write_sentiment
 
-    if model_path is None:
-        out = session.new_run_dir(spark, "sentiment-model")
-        train_sentiment_classifier(spark, root, out)
-        model_path = f"{out}/model"
-    posts, _ = _training_rows(spark, root)
-    scored = M.predict_sentiment(PipelineModel.load(model_path), posts)
-    return scored.select(
-        "text_id",
-        F.col("predicted").alias("sentiment"),
-        F.col("p_positive").alias("positive"),
-        F.col("p_negative").alias("negative"),
-        F.col("p_neutral").alias("neutral"),
-        F.col("p_mixed").alias("mixed"),
-    )
+    out = out or session.new_run_dir(spark, "text-sentiment-model")
+    posts = _t(spark, root, "texts").select("text_id", "tweet")
+    blank = is_blank(F.col("tweet"))
+    scored = M.text_scores(spark, posts.filter(~blank), M.load_model(_t(spark, root, "model_files"), model))
+    failed = posts.filter(blank).withColumn("reason", F.lit("blank_text"))
+    return write_sentiment(scored, failed, out)
 
 
 def near_duplicate_texts_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -143,18 +148,35 @@ def near_duplicate_texts_approx(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicate_pairs(_t(spark, root, "texts"))
 
 
-def detect_labels_pretrained(spark: SparkSession, root: str, model=None) -> DataFrame:
-    """Label every decodable upload with a supplied image classifier (confidence 0 to 100).
+def detect_labels_pretrained(spark: SparkSession, root: str, model: str = "scene-labels") -> DataFrame:
+    """Every label's confidence (0 to 100) for every decodable upload, by a trained model of ``model_files``."""
+    from glint.operators import models as M
+
+    uploads = in_bucket(_t(spark, root, "stored_objects"), UPLOAD_BUCKET).select("key", "content")
+    answers = M.image_answers(spark, uploads, M.load_model(_t(spark, root, "model_files"), model), gif=True)
+    return answers.select("key", F.inline("labels")).withColumnRenamed("name", "label")
+
 
-    Without a model, a softmax layer over 8 x 8 pixels is fitted with MLlib on
-    the label model's stored answers (each image's top kept label) and used.
+def label_images_by_model(
+    spark: SparkSession, root: str, model: str = "scene-labels", out: str | None = None
+) -> DataFrame:
+    """Run a trained model on the upload bucket's JPEG and PNG keys; one row per kept label and per failed image.
+
+    Writes JSON records, CSV rows and failures like
+    :func:`glint.plans.labelling.label_bucket_images`, with all images stamped
+    with the start of the run.  Without image keys nothing is written.
     """
     from glint.operators import models as M
-    from glint.operators.objects import UPLOAD_BUCKET
-
-    uploads = _t(spark, root, "stored_objects").filter(F.col("bucket") == UPLOAD_BUCKET).select("bucket", "key", "content")
-    if model is None:
-        top = L.kept_labels_per_image(_t(spark, root, "label_responses")).filter(F.col("rank") == 1)
-        examples = uploads.join(top.select("bucket", F.col("image").alias("key"), "label"), ["bucket", "key"])
-        model = M.fit_linear_label_model(spark, examples)
-    return M.detect_labels(spark, uploads.select("key", "content"), model)
+    from glint.plans.labelling import write_labels
+
+    out = out or session.new_run_dir(spark, "label-model")
+    images = in_bucket(_t(spark, root, "stored_objects"), UPLOAD_BUCKET).filter(is_image_key(F.col("key")))
+    if images.select("key").isEmpty():
+        return spark.createDataFrame([], "image string, label string, confidence double, error string")
+    answers = M.image_answers(
+        spark, images.select("bucket", "key", "content"), M.load_model(_t(spark, root, "model_files"), model)
+    ).withColumn("requested_at", F.lit(dt.datetime.now(dt.timezone.utc)))
+    done = write_labels(L.shape_outcomes(L.cut_labels(answers)), out).outcomes
+    return done.select("image", F.inline_outer("kept"), "error").filter("name IS NOT NULL OR error IS NOT NULL").select(
+        "image", F.col("name").alias("label"), "confidence", "error"
+    )

@@ -97,6 +97,7 @@ class LabelRun:
     """Outputs of one labelling run (DataFrames over written files)."""
 
     rows: DataFrame
+    outcomes: DataFrame | None
     records_path: str | None
     csv_path: str | None
     failures_path: str | None
@@ -112,16 +113,14 @@ def label_images(
 ) -> LabelRun:
     """Label every image of ``images`` (bucket, key) from the model's answers and write the results.
 
-    The per-image outcomes are computed once and written to ``out/outcomes``;
-    JSON records, CSV rows and failures are all derived from that table.  An
-    image without an answer is a failure (``no_response``).  With no image
+    An image without an answer is a failure (``no_response``).  With no image
     keys at all nothing is written.
     """
     if images.isEmpty():
         empty = spark.createDataFrame(
             [], "image string, rank int, label string, confidence double, analyzed_at string"
         )
-        return LabelRun(empty, None, None, None)
+        return LabelRun(empty, None, None, None, None)
     targets = images.select("bucket", "key").distinct()
     wanted = responses.join(targets, ["bucket", "key"], "left_semi")
     outcomes = L.image_outcomes(wanted, min_confidence, max_labels)
@@ -129,12 +128,22 @@ def label_images(
         "bucket",
         F.col("key").alias("image"),
         "analyzed_at",
+        "kept",
         "labels",
-        F.when(F.col("response_id").isNull(), F.lit("no_response")).otherwise(F.col("error")).alias("error"),
+        F.when(F.col("requested_at").isNull(), F.lit("no_response")).otherwise(F.col("error")).alias("error"),
         "requested_at",
     )
+    return write_labels(per_image, out)
+
+
+def write_labels(per_image: DataFrame, out: str) -> LabelRun:
+    """Write one labelling run: JSON records, CSV rows and failures.
+
+    The outcomes, one per image, are computed once and written to
+    ``out/outcomes``; everything else is derived from that table.
+    """
     per_image.write.mode("overwrite").parquet(f"{out}/outcomes")
-    done = spark.read.parquet(f"{out}/outcomes")
+    done = per_image.sparkSession.read.parquet(f"{out}/outcomes")
     records = L.build_label_records(done)
     exports.write_json(records, f"{out}/records")
     exports.write_csv(L.flatten_label_records(records).select("image", "label", "confidence"), f"{out}/labels_csv")
@@ -142,6 +151,7 @@ def label_images(
     rows = L.flatten_label_records(records, "analyzed_at")
     return LabelRun(
         rows.select("image", "rank", "label", "confidence", "analyzed_at"),
+        done,
         f"{out}/records",
         f"{out}/labels_csv",
         f"{out}/failures",
@@ -211,3 +221,8 @@ def label_search_all_of(spark: SparkSession, root: str, labels: list[str] | None
     query = ["Human", "Outdoors"] if labels is None else labels
     records = build_label_records(spark, root)
     return LA.label_search_all_of(records.withColumn("bucket", F.lit(None)), _kept(spark, root), query)
+
+
+def upload_processing_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per upload day, how far resizing and labelling have come."""
+    return LA.upload_processing_daily(session.read_table(spark, root, "stored_objects"), _responses(spark, root))

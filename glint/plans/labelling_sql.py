@@ -158,3 +158,21 @@ WITH RECURSIVE edges AS (
 )
 SELECT label, ancestor, min(depth)::INTEGER AS depth FROM walk WHERE label <> ancestor GROUP BY label, ancestor
 """
+
+UPLOAD_PROCESSING_DAILY = """
+WITH images AS (
+  SELECT bucket, key, modified_at AS uploaded, EXISTS (
+           SELECT 1 FROM stored_objects t
+           WHERE t.bucket = 'photo-thumbs-east' AND t.key = o.key AND t.modified_at >= o.modified_at) AS resized
+  FROM stored_objects o WHERE bucket = 'photo-inbox-east' AND regexp_matches(lower(key), '\\.(jpg|jpeg|png)\\z')
+), answers AS (
+  SELECT i.key, r.error, row_number() OVER (PARTITION BY i.key ORDER BY requested_at DESC, response_id DESC) AS n,
+         min(requested_at) FILTER (WHERE error IS NULL) OVER (PARTITION BY i.key) AS labelled_at
+  FROM images i JOIN label_responses r ON r.bucket = i.bucket AND r.key = i.key AND r.requested_at >= i.uploaded
+), states AS (SELECT i.*, a.n IS NOT NULL AS answered, a.error, a.labelled_at FROM images i LEFT JOIN answers a ON a.key = i.key AND a.n = 1)
+SELECT uploaded::DATE AS day, count(*)::BIGINT AS images, count(*) FILTER (WHERE resized)::BIGINT AS resized,
+       count(*) FILTER (WHERE answered AND error IS NULL)::BIGINT AS labelled, count(error)::BIGINT AS failed,
+       count(*) FILTER (WHERE NOT answered)::BIGINT AS waiting,
+       avg(epoch(labelled_at - uploaded) / 3600) FILTER (WHERE answered AND error IS NULL) AS avg_label_hours
+FROM states GROUP BY 1
+"""

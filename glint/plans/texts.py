@@ -125,15 +125,24 @@ def rolling_sentiment_7day(spark: SparkSession, root: str) -> DataFrame:
     return S.rolling_sentiment_7day(_t(spark, root, "texts"), _t(spark, root, "sentiment_responses"))
 
 
+def sentiment_driver_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words that set positive posts apart from negative ones."""
+    session.shared_dir(spark)
+    return S.sentiment_driver_words(_t(spark, root, "texts"), _t(spark, root, "sentiment_responses"))
+
+
 def analyze_text_sentiment(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Class and scores per post from the model's answers; writes JSON records and failures."""
     out = out or session.new_run_dir(spark, "text-sentiment")
     ok, failed = S.analyze_text_sentiment(_t(spark, root, "texts"), _t(spark, root, "sentiment_responses"))
-    ok.write.mode("overwrite").parquet(f"{out}/results")
-    done = spark.read.parquet(f"{out}/results")
-    exports.write_json(
-        done.select("tweet", "sentiment", F.struct("positive", "negative", "neutral", "mixed").alias("scores")),
-        f"{out}/records",
-    )
+    return write_sentiment(ok, failed, out)
+
+
+def write_sentiment(scored: DataFrame, failed: DataFrame, out: str) -> DataFrame:
+    """Write scored posts, their JSON records with scores to 4 places, and failed posts; returns the scored ones."""
+    scored.write.mode("overwrite").parquet(f"{out}/results")
+    done = scored.sparkSession.read.parquet(f"{out}/results")
+    scores = [F.bround(c, 4).alias(c) for c in ("positive", "negative", "neutral", "mixed")]
+    exports.write_json(done.select("tweet", "sentiment", F.struct(*scores).alias("scores")), f"{out}/records")
     failed.write.mode("overwrite").parquet(f"{out}/failures")
     return done

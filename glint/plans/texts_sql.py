@@ -196,3 +196,15 @@ SELECT norm, count(DISTINCT text_id)::BIGINT AS posts, list(DISTINCT text_id ORD
        min(posted_at) AS first_posted_at
 FROM n GROUP BY norm HAVING count(DISTINCT text_id) >= 2
 """
+
+SENTIMENT_DRIVER_WORDS = "WITH " + _LATEST_OK + """
+, p AS (
+  SELECT DISTINCT text_id, tweet, sentiment = 'POSITIVE' AS good
+  FROM texts JOIN latest_ok l USING (text_id) WHERE tweet IS NOT NULL AND sentiment IN ('POSITIVE', 'NEGATIVE')
+), n AS (SELECT count(*) FILTER (WHERE good) AS good, count(*) FILTER (WHERE NOT good) AS bad FROM p),
+w AS (SELECT DISTINCT text_id, good, unnest(regexp_extract_all(lower(tweet), '\\p{L}+')) AS word FROM p),
+c AS (SELECT word, count(*) FILTER (WHERE good) AS pos, count(*) FILTER (WHERE NOT good) AS neg FROM w GROUP BY 1)
+SELECT word, pos::BIGINT AS positive_posts, neg::BIGINT AS negative_posts,
+       ln((pos + 0.5) / (n.good + 1)) - ln((neg + 0.5) / (n.bad + 1)) AS score
+FROM c, n
+"""

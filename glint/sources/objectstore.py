@@ -214,10 +214,8 @@ def list_objects(spark: SparkSession, root: str, bucket: str) -> DataFrame:
 
 
 def read_objects(refs: DataFrame, root: str) -> DataFrame:
-    """Bytes of each (bucket, key); ``content`` is null for a missing object."""
-    schema = T.StructType(
-        [T.StructField("bucket", T.StringType()), T.StructField("key", T.StringType()), T.StructField("content", T.BinaryType())]
-    )
+    """``refs`` with the bytes of each (bucket, key) as ``content``, null for a missing object."""
+    schema = T.StructType(refs.schema.fields + [T.StructField("content", T.BinaryType())])
 
     arrow_schema = to_arrow_schema(schema)
     ship_package(refs.sparkSession)
@@ -225,20 +223,15 @@ def read_objects(refs: DataFrame, root: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = _filesystem(root)
         for batch in batches:
-            out = {"bucket": [], "key": [], "content": []}
             for r in batch.to_pylist():
-                data = None
                 try:
                     with filesystem.open_input_stream(f"{base}/{r['bucket']}/{encode_key(r['key'])}") as f:
-                        data = f.read()
+                        r["content"] = f.read()
                 except FileNotFoundError:
-                    data = None
-                out["bucket"].append(r["bucket"])
-                out["key"].append(r["key"])
-                out["content"].append(data)
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+                    r["content"] = None
+                yield pa.RecordBatch.from_pylist([r], schema=arrow_schema)  # one object at a time in memory
 
-    return refs.select("bucket", "key").mapInArrow(read, schema)
+    return refs.mapInArrow(read, schema)
 
 
 def delete_objects(listing: DataFrame, root: str) -> DataFrame:

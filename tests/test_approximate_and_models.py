@@ -51,11 +51,10 @@ def test_near_duplicates_against_brute_force(spark, sf_dir):
         if r.tweet is None or not r.tweet.strip():
             continue
         words = frozenset(re.findall(r"[^\W_]+", r.tweet.lower()))
-        if words:
-            sets[r.text_id] = words
+        sets[r.text_id] = words
     exact = {}
     for a, b in combinations(sorted(sets), 2):
-        s = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        s = len(sets[a] & sets[b]) / len(sets[a] | sets[b]) if sets[a] or sets[b] else 1.0
         if s >= 0.7:
             exact[(a, b)] = s
     got = {(r.text_id_a, r.text_id_b): r.similarity for r in jobs.near_duplicate_texts_approx(spark, sf_dir).collect()}
