@@ -1,9 +1,10 @@
 """Personal data in texts, plain or disguised.
 
 Plain e-mail addresses, IPv4 addresses, card numbers and phone numbers are found
-by their form.  Disguised ones are found in a normalised copy of the text, in
-which homoglyphs, spelled digits and written-out "at" and "dot" are replaced;
-every replacement keeps its place, so spans are mapped back to the source.
+by their form.  Disguised ones are found in a normalised copy of the text.  It is
+made in steps, each on the result of the one before: homoglyphs and bracketed
+signs, spelled digits, dots between digits, and written-out addresses.  Every
+step keeps the places of its replacements, so spans are mapped back to the source.
 """
 
 from __future__ import annotations
@@ -34,13 +35,30 @@ HOMOGLYPHS = dict(zip("аеорсухіјѕԁһАВЕКМНОРСТХІЈЅοΑ
 HOMOGLYPHS |= {chr(0xFEE0 + c): chr(c) for c in range(0x21, 0x7F)}
 _INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 _LOOKALIKE = re.compile(f"[{''.join(map(re.escape, HOMOGLYPHS))}{_INVISIBLE}]")
-_SPELLED = re.compile(rf"(?i)\b(?:plus[\s-]+)?(?:{_WORD})(?:[\s-]+(?:{_WORD})){{6,}}\b")
-_NAME = r"[A-Za-z0-9_%+-]+"
-_DOT = r"(?:\s*[\[({]\s*dot\s*[\])}]\s*|\s+dot\s+)"
-_AT = r"(?:\s*[\[({]\s*(?:at|@)\s*[\])}]\s*|\s+at\s+)"
-_ADDRESS = re.compile(rf"(?i){_NAME}(?:(?:\.|{_DOT}){_NAME}){{0,3}}(?:{_AT}|@)[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)+")
-_MARKS = re.compile(rf"(?i)(?P<dot>{_DOT})|(?P<at>{_AT})")
-
+# Patterns for whole texts begin with a set of letters, which is sought much faster than white space or (?i).
+_BRACKETED = re.compile(r"[\[({]\s*(?:([aA][tT]|@)|[dD][oO][tT]|\.)\s*[\])}]\s*")
+_SPELLED = re.compile(rf"\b(?:{_WORD})\b")
+# What may stand between two digits of one identifier.
+_GAP = r"(?:\s{1,3}dot\s{1,3}|[\s().-]{1,3})"
+_DIGIT_AHEAD = re.compile(rf"{_GAP}(?:[0-9]|(?:{_WORD})\b)")
+_DIGIT_BEHIND = re.compile(rf"[0-9]{_GAP}\Z")
+_PLUS = re.compile(r"\bplus[\s-]+(?=[0-9])")
+_DIGIT_DOT = re.compile(r"(?<=[0-9])\s+dot\s+(?=[0-9])")
+_DOT = r"(?:\.|\s+dot\s+)"
+_AT_DOMAIN = re.compile(rf"(?P<at>[a@](?:(?<=@)\s*|(?<=\sa)t\s+))(?P<domain>[a-z0-9-]+(?:{_DOT}[a-z0-9-]+)*{_DOT}[a-z][a-z0-9-]+)")
+_LOCAL = re.compile(rf"(?<![a-z0-9_%+-])[a-z0-9_%+-]+(?:{_DOT}[a-z0-9_%+-]+)*\Z")
+_WRITTEN_DOT = re.compile(r"\s+dot\s+")
+# The longest local part has 64 characters; written dots make it longer.
+_LONGEST_LOCAL = 400
+_ARTICLES = frozenset("a an the this that these those my your his her its our their no any some each every".split())
+# Words that come before "at" and a site's name in plain sentences, besides those in -ed and -ing.
+_BEFORE_SITES = _ARTICLES | frozenset(
+    "i me you he him she it we us they them is are was were be been am and or but not also only just even still now here there "
+    "online available live free open out up down back over more less all both one most best least look looks see seen meet meets met "
+    "buy bought sell sold find found read write wrote written visit get got go goes went gone come came stay work works shop start "
+    "join order apply register subscribe download watch learn check sign log page pages site sites website blog store article "
+    "articles details information documentation docs news".split()
+)
 
 def _luhn(digits: str) -> bool:
     total = 0
@@ -77,47 +95,114 @@ def plain(text: str) -> list[Span]:
     return ordered(found, KINDS)
 
 
-def _replacements(text: str) -> list[tuple[int, int, str]]:
-    """What stands for something else in ``text``, in order and without overlap."""
-    found = []
-    if not text.isascii():
-        found += [(*m.span(), HOMOGLYPHS.get(m[0], "")) for m in _LOOKALIKE.finditer(text)]
+class _Replaced:
+    """``text`` with parts (start, end, new) replaced, which are in order and don't overlap."""
+
+    def __init__(self, text: str, parts: list[tuple[int, int, str]]):
+        pieces, size, last = [], 0, 0
+        self.starts, self.sources = [0], [0]  # starts[i] in the new text lies at sources[i] in the old; odd ones begin a new part
+        for start, end, new in parts:
+            pieces += [text[last:start], new]
+            size += start - last
+            self.starts += [size, size + len(new)]
+            self.sources += [start, end]
+            size, last = size + len(new), end
+        self.text = "".join([*pieces, text[last:]])
+
+    def source(self, start: int, end: int) -> tuple[int, int, bool]:
+        """Where a range of the new text lies in the old one, and whether it has a replaced part."""
+        i, j = bisect_right(self.starts, start) - 1, bisect_right(self.starts, end - 1) - 1
+        a = self.sources[i] + (0 if i % 2 else start - self.starts[i])
+        b = self.sources[j + 1] if j % 2 else self.sources[j] + end - self.starts[j]
+        return a, b, i != j or i % 2 == 1
+
+
+def _lower(text: str) -> str:
+    """In lower case, with as many characters as before."""
+    low = text.lower()
+    return low if len(low) == len(text) else "".join(c.lower() if c.isascii() else c for c in text)
+
+
+def _space_before(text: str, place: int) -> int:
+    """Where the white space before ``place`` begins."""
+    while place and text[place - 1].isspace():
+        place -= 1
+    return place
+
+
+def _lookalikes(text: str) -> list[tuple[int, int, str]]:
+    return [] if text.isascii() else [(*m.span(), HOMOGLYPHS.get(m[0], "")) for m in _LOOKALIKE.finditer(text)]
+
+
+def _bracketed(text: str) -> list[tuple[int, int, str]]:
+    return [(_space_before(text, m.start()), m.end(), "@" if m[1] else ".") for m in _BRACKETED.finditer(text)]
+
+
+def _spelled_digits(text: str) -> list[tuple[int, int, str]]:
+    """Spelled digits next to a digit or another spelled one; those in a row are joined."""
+    text, found, linked, last = _lower(text), [], -1, 0
     for m in _SPELLED.finditer(text):
-        words = re.findall(r"[a-z]+", m[0].lower())
-        found.append((*m.span(), "".join("+" if w == "plus" else _DIGITS[w] for w in words)))
-    if re.search(r"(?i)[\[({]\s*(?:at|@|dot)\s*[\])}]|\sdot\s", text):
-        for m in _ADDRESS.finditer(text):
-            found += [(m.start() + x.start(), m.start() + x.end(), "." if x["dot"] else "@") for x in _MARKS.finditer(m[0])]
-    found.sort()
-    return [r for i, r in enumerate(found) if not i or r[0] >= found[i - 1][1]]
+        start, end = m.span()
+        ahead = _DIGIT_AHEAD.match(text, end)
+        if start == linked:
+            if not text[last:start].strip(" \t\r\n-"):
+                found.append((last, start, ""))
+        elif not ahead and not _DIGIT_BEHIND.search(text, max(0, start - 10), start):
+            continue
+        found.append((start, end, _DIGITS[m[0]]))
+        linked, last = -1, end
+        if ahead and (after := _SPELLED.search(text, end, ahead.end())):
+            linked = after.start()
+    return found
+
+
+def _signs_of_numbers(text: str) -> list[tuple[int, int, str]]:
+    text = _lower(text)
+    if "dot" not in text and "plus" not in text:
+        return []
+    return sorted([(*m.span(), "+") for m in _PLUS.finditer(text)] + [(*m.span(), ".") for m in _DIGIT_DOT.finditer(text)])
+
+
+def _written_addresses(text: str) -> list[tuple[int, int, str]]:
+    """The "at" and "dot" of written-out addresses; each is judged by its own words."""
+    text, found, last = _lower(text), [], 0
+    for m in _AT_DOMAIN.finditer(text):
+        start, domain = _space_before(text, m.start()), m.start("domain")
+        local = _LOCAL.search(text, max(last, start - _LONGEST_LOCAL), start)
+        plain_at = domain - start == 1
+        if not local or (plain_at and not _WRITTEN_DOT.search(m["domain"])):
+            continue
+        if not plain_at and local[0].isalpha():  # a single word, so this can be a sentence about a place or a site
+            word, before = local[0], text[max(0, local.start() - 20) : local.start()].split()
+            if _WRITTEN_DOT.search(m["domain"]):
+                if m["domain"].split()[0] in _ARTICLES:
+                    continue
+            elif word in _BEFORE_SITES or word.endswith(("ed", "ing")) or (before and before[-1] in _ARTICLES):
+                continue
+        found += [(*x.span(), ".") for x in _WRITTEN_DOT.finditer(text, *local.span())]
+        found.append((start, domain, "@"))
+        found += [(*x.span(), ".") for x in _WRITTEN_DOT.finditer(text, *m.span("domain"))]
+        last = m.end()
+    return found
 
 
 def disguised(text: str, known: list[Span]) -> list[Span]:
     """Identifiers that show only once disguises are replaced, as spans of ``text``; none overlaps ``known``."""
-    replaced = _replacements(text)
-    if not replaced:
+    steps = []
+    for replacements in (_lookalikes, _bracketed, _spelled_digits, _signs_of_numbers, _written_addresses):
+        now = steps[-1].text if steps else text
+        if parts := replacements(now):
+            steps.append(_Replaced(now, parts))
+    if not steps:
         return []
-    parts, starts, sources, size, last = [], [0], [0], 0, 0
-    for start, end, new in replaced:  # starts[i] in the normalised text lies at sources[i] in the source
-        parts += [text[last:start], new]
-        size += start - last
-        starts += [size, size + len(new)]
-        sources += [start, end]
-        size, last = size + len(new), end
-    parts.append(text[last:])
-    inner = {i for i in range(1, len(starts), 2)}
-
-    def source(place: int, end: bool) -> int:
-        i = bisect_right(starts, place - end) - 1
-        if i in inner:
-            return sources[i + 1] if end else sources[i]
-        return sources[i] + place - starts[i]
-
     free, found = free_of(known), []
-    for start, end, kind in plain("".join(parts)):
-        a, b = source(start, False), source(end, True)
-        if free(a, b) and any(a < r[1] and r[0] < b for r in replaced):
-            found.append((a, b, kind))
+    for start, end, kind in plain(steps[-1].text):
+        changed = False
+        for step in reversed(steps):
+            start, end, here = step.source(start, end)
+            changed |= here
+        if changed and free(start, end):
+            found.append((start, end, kind))
     return found
 
 

@@ -132,6 +132,25 @@ def test_disguised_identifiers_map_back_to_the_source():
         assert pii.disguised(clean, []) == []
 
 
+@pytest.mark.parametrize(
+    "before, hidden, after",
+    [  # All identifiers here are made up for the test.
+        ("call ", "+1 555 oh one two three four five", " now"),
+        ("host ", "one nine two dot one six eight dot one dot one", " is up"),
+        ("host ", "192 dot 168 dot 0 dot 12", " is up"),
+        ("host ", "192[.]168[.]0[.]12", ", one of two"),
+        ("card ", "Four one one one 1111 1111 one one one one", " ok"),
+        ("write to ", "bob at exаmple dot com", ""),
+        ("write to ", "jane at example.com", ", not to the recipe at example.com"),
+        ("write to ", "bob@example[.]com", " or look at example.com"),
+        ("İ ", "JANE DOT DOE AT EXAMPLE DOT COM", " İ"),
+    ],
+)
+def test_each_disguise_is_judged_by_its_own_words(before, hidden, after):
+    text = before + hidden + after
+    assert [text[a:b] for a, b, _ in pii.disguised(text, pii.plain(text))] == [hidden]
+
+
 def test_random_strings_pass_and_words_do_not():
     # Random letters made for the test, not a real key.
     made = "".join(np.random.default_rng(5).choice(list(secrets.ALPHABETS["base62"]), 40))
