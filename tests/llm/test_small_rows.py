@@ -160,6 +160,18 @@ def test_random_strings_pass_and_words_do_not():
     assert secrets.randomness("a1" * 20)[2] < secrets.LEAST_P
 
 
+def test_random_strings_need_no_digit_and_can_be_parts(spark):
+    # Random letters made for the test, not real keys.
+    draw = np.random.default_rng(7).choice
+    letters, safe = ("".join(draw(list(secrets.ALPHABETS[k]), 44)) for k in ("letters", "base62"))
+    prose = "The internationalization-of-things/takes_time, and getElementsByClassNameFromThePage is a long name. " * 20
+    texts = [f"{prose}key {letters} end", f"{prose}see /some-long/path_to/{safe}/the-last+page end", prose]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in secrets.find_secrets(rows).collect()}
+    at = texts[0].index(letters), texts[1].index(safe)
+    assert found == {0: f"random:{at[0]}:{at[0] + 44}", 1: f"random:{at[1]}:{at[1] + 44}", 2: ""}
+
+
 def test_lexicon_folds_disguises_and_knows_exceptions(lexicon):
     hits, curve = lexicon.functions()
     assert hits("so N4$ty") == hits("so nasty") > hits("so nаsty plants grow here and there") > 0
