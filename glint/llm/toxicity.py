@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from glint.llm.pii import HOMOGLYPHS
 from glint.session import ship_package
 
-# Labelled texts that the lexicon is learned from, at most.
+# Different labelled texts that the lexicon is learned from, at most.
 TRAINING_TEXTS = 20_000
 # Terms begin at a word's start and have 4 to 9 letters; the commonest 20,000 are kept at most.
 SHORTEST, LONGEST, MOST_TERMS = 4, 9, 20_000
@@ -119,16 +119,17 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def learn_lexicon(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> Lexicon:
-    """Learn from texts with toxic 0 or 1, at most ``most_texts`` of them by hash.
+    """Learn from texts with toxic 0 or 1, about ``most_texts`` of them at most, by hash.
 
+    Copies of a text with the same label count once, however many there are.
     Four fifths give the terms and their weights, the rest the curve.  Without
     toxic or without clean texts the lexicon is empty.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("lot"))
-    total = rows.count()
+    total = rows.select("lot", "toxic").distinct().count()
     part = F.pmod(F.shiftrightunsigned("lot", 20), F.lit(1_000_000)) < int(1_000_000 * min(1.0, most_texts / max(1, total)))
-    rows = rows.where(part)
+    rows = rows.where(part).groupBy("lot", "toxic").agg(F.first("text").alias("text"))
     tested = F.pmod("lot", F.lit(5)) == 0
 
     counts = rows.where(~tested).select("text", "toxic").mapInArrow(_count_terms, "term string, toxic int, n long, texts long")

@@ -179,6 +179,14 @@ def test_lexicon_folds_disguises_and_knows_exceptions(lexicon):
     assert 0 <= curve(0) < curve(3) <= 1
 
 
+def test_copies_of_a_labelled_text_count_once(spark):
+    # Labelled remarks made up for the test.
+    rows = [(f"{'nasty' if i % 3 == 0 else 'plain'} remark about number{i}", int(i % 3 == 0)) for i in range(120)]
+    once, often = (toxicity.learn_lexicon(spark.createDataFrame(rows + rows[1:3] * n, "text string, toxic int")) for n in (0, 400))
+    assert once.weights["nasty"] > 0 and often.weights == once.weights
+    assert (often.slope, often.middle) == pytest.approx((once.slope, once.middle))
+
+
 def test_scripts_without_spaces_encode_like_the_library():
     import sentencepiece as library
 
