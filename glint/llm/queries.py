@@ -69,7 +69,8 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages as web archives and read them back, a row for each record."""
     path = new_run_dir(spark, "archives")
     warc.write_archives(read_table(spark, root, "pages"), path)
-    return warc.read_archives(spark, path)
+    records = warc.read_archives(spark, path)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def find_personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from glint.llm.tables import written
 
 MAGIC = "WARC/1.1\r\n"
+# What the version lines of WARC 1.0 and 1.1 have in common.
+_START = "WARC/1."
 END = "\r\n\r\n"
 # Payloads below this many bytes are stored each time.
 LEAST_SHARED = 100
@@ -67,7 +69,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
     """The files cut at each version line, with the order of the pieces."""
-    text = spark.read.option("lineSep", MAGIC).text(path)
+    text = spark.read.option("lineSep", _START).text(path)
     place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
     return text.select(F.col("_metadata.file_path").alias("file"), place.alias("place"), F.col("value").alias("piece"))
 
@@ -75,8 +77,8 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
 def _placed(pieces: DataFrame) -> DataFrame:
     """Add where each piece's version line begins; what stands before the first has a negative place."""
     before = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    size = F.col("length") + len(MAGIC)
-    return pieces.withColumn("start", F.coalesce(F.sum(size).over(before), F.lit(0)) - len(MAGIC))
+    size = F.col("length") + len(_START)
+    return pieces.withColumn("start", F.coalesce(F.sum(size).over(before), F.lit(0)) - len(_START))
 
 
 def reachable(records: DataFrame) -> DataFrame:
@@ -93,64 +95,70 @@ def reachable(records: DataFrame) -> DataFrame:
             return reached.join(records, ["file", "start"], "left_semi")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each record of the archives under ``path``.
+def _named(name: str) -> Column:
+    return F.regexp_extract("head", rf"(?i)\r\n{name}:[ \t]*([^\r]*)", 1)
 
-    page_id, payload_bytes, payload_digest (SHA-256 in hex), record_type
-    (response or revisit) and refers_to (a revisit's response).  Digests and
-    sizes are those of the payload as read; a revisit has those of its
-    response.  Version lines inside pages don't start a record.
-    """
 
-    def named(name: str) -> Column:
-        return F.regexp_extract(F.col("head"), rf"(?:^|\r\n){name}: ([^\r]*)", 1)
-
-    def page(name: str) -> Column:
-        return F.regexp_extract(named(name), f"{_ID}(-?[0-9]+)", 1).try_cast("long")
-
-    def parsed(rows: DataFrame) -> DataFrame:
-        """Split pieces into head and payload."""
-        rows = rows.withColumn("head", F.substring_index("piece", END, 1))
-        body = F.expr(f"substring(piece, char_length(head) + {len(END) + 1})")
-        rows = rows.withColumn("body", body)
-        return rows.withColumn("payload", F.expr(f"substring(body, {len(_HTTP) + 1}, char_length(body) - {len(_HTTP) + len(END)})"))
-
-    slim = parsed(_pieces(spark, path)).select(
-        "file",
-        "place",
-        F.octet_length("piece").cast("long").alias("length"),
-        (F.octet_length("head") + len(END) + named("Content-Length").try_cast("long") + len(END)).alias("declared"),
-        page("WARC-Record-ID").alias("page_id"),
-        named("WARC-Type").alias("record_type"),
-        page("WARC-Refers-To").alias("refers_to"),
-        F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha2("payload", 256).alias("payload_digest"),
+def _page(name: str) -> Column:
+    return F.regexp_extract(_named(name), f"{_ID}(-?[0-9]+)", 1).try_cast("long")
+
+
+def _whole_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The text of each record, from its version number on."""
+    texts = _pieces(spark, path)
+    head = F.substring_index("piece", END, 1)
+    slim = texts.select("file", "place", F.octet_length("piece").cast("long").alias("length"), head.alias("head"))
+    declared = F.octet_length("head") + len(END) + _named("Content-Length").try_cast("long") + len(END)
+    declared = F.when(F.col("head").rlike(r"\A[01]\r\n"), declared)
+    pieces = written(_placed(slim.select("file", "place", "length", declared.alias("declared"))), "pieces")
+
+    # Where every piece is as long as it says, each is a record.  Only in other files the chain has to be followed.
+    odd = pieces.where("start < 0 and length > 0 or start >= 0 and not (declared <=> length)").select("file").distinct()
+    odd = written(odd, "odd-files")
+    if odd.isEmpty():
+        return texts.where("piece != ''").select("piece")
+    records = pieces.join(odd, "file", "left_semi").where("start >= 0 and declared is not null")
+    records = records.select("file", "start", (F.col("start") + len(_START) + F.col("declared")).alias("next"))
+    records = written(records, "records")
+    records = records.join(reachable(records), ["file", "start"], "left_semi").select("file", "start", F.struct("start", "next").alias("begun"))
+    again = texts.withColumn("length", F.octet_length("piece").cast("long")).join(F.broadcast(odd), "file", "left_semi")
+    so_far = Window.partitionBy("file").orderBy("start")
+    parts = _placed(again).join(records, ["file", "start"], "left").withColumn("begun", F.last("begun", True).over(so_far))
+    parts = parts.where("start < begun.next").groupBy("file", "begun")
+    joined = parts.agg(F.array_sort(F.collect_list(F.struct("start", "piece"))).alias("parts"))
+    plain = texts.join(F.broadcast(odd), "file", "left_anti").where("piece != ''").select("piece")
+    return plain.unionByName(joined.select(F.array_join("parts.piece", _START).alias("piece")))
+
+
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each record of the WARC 1.0 or 1.1 archives under ``path``.
+
+    page_id and refers_to (a revisit's response) are null for records that
+    ``write_archives`` didn't name; record_type, url, http_headers (null without
+    HTTP), payload (binary), payload_bytes and payload_digest (SHA-256 in hex)
+    are those of the record as read.  A revisit has the payload of a response
+    with its WARC-Payload-Digest, or null if there is none.  Version lines
+    inside pages don't start a record.
+    """
+    rows = _whole_pieces(spark, path).withColumn("head", F.substring_index("piece", END, 1))
+    size = _named("Content-Length").try_cast("int")
+    rows = rows.select("head", size.alias("size"), F.col("piece").cast("binary").alias("raw"))
+    rows = rows.withColumn("block", F.expr(f"substring(raw, octet_length(head) + {len(END) + 1}, size)"))
+    http = F.when(F.lower(_named("Content-Type")).startswith("application/http"), F.substring_index(F.col("block").cast("string"), END, 1))
+    rows = rows.withColumn("http_headers", http)
+    payload = F.expr(f"if(http_headers is null, block, substring(block, octet_length(http_headers) + {len(END) + 1}))")
+    rows = rows.select(
+        _page("WARC-Record-ID").alias("page_id"),
+        _named("WARC-Type").alias("record_type"),
+        _page("WARC-Refers-To").alias("refers_to"),
+        _named("WARC-Target-URI").alias("url"),
+        "http_headers",
+        _named("WARC-Payload-Digest").alias("digest"),
+        payload.alias("payload"),
     )
-    pieces = written(_placed(slim), "pieces")
-    records = pieces.where("start >= 0 and declared is not null")
-    records = records.withColumn("next", F.col("start") + len(MAGIC) + F.col("declared"))
-    records = written(records.join(reachable(records), ["file", "start"], "left_semi"), "records")
-
-    # A page with a version line inside comes in several pieces; only these are read again and joined.
-    torn = records.where("declared != length").select("file", F.col("start").alias("record"), "next")
-    if not torn.isEmpty():
-        again = _pieces(spark, path).withColumn("length", F.octet_length("piece").cast("long"))
-        files = torn.select("file").distinct()
-        parts = _placed(again.join(files, "file", "left_semi")).join(torn, "file")
-        parts = parts.where("start >= record and start < next").groupBy("file", "record")
-        whole = parts.agg(F.array_sort(F.collect_list(F.struct("start", "piece"))).alias("parts"))
-        whole = parsed(whole.withColumn("piece", F.array_join("parts.piece", MAGIC))).select(
-            "file",
-            F.col("record").alias("start"),
-            F.octet_length("payload").cast("long").alias("whole_bytes"),
-            F.sha2("payload", 256).alias("whole_digest"),
-        )
-        records = records.join(whole, ["file", "start"], "left")
-        records = records.withColumn("payload_bytes", F.coalesce("whole_bytes", "payload_bytes"))
-        records = records.withColumn("payload_digest", F.coalesce("whole_digest", "payload_digest"))
-
-    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    responses = records.where("record_type = 'response'").select(columns)
-    stored = responses.dropDuplicates(["page_id"]).select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-    revisits = records.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to")
-    return responses.unionByName(revisits.join(stored, "refers_to", "left").select(columns))
+    found = ["payload", "payload_bytes", "payload_digest"]
+    stored = rows.where("record_type != 'revisit'")
+    stored = stored.withColumn("payload_bytes", F.octet_length("payload").cast("long")).withColumn("payload_digest", F.sha2("payload", 256))
+    revisits = rows.where("record_type = 'revisit'").drop("payload")
+    origins = stored.where("record_type = 'response' and digest != ''").select("digest", *found).dropDuplicates(["digest"])
+    return stored.unionByName(revisits.join(origins, "digest", "left")).drop("digest")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import re
 import tempfile
 
@@ -118,6 +119,26 @@ def test_version_lines_inside_pages(spark):
     }
 
 
+def test_archives_of_other_writers_and_repeated_ids(spark):
+    def record(kind: str, block: bytes, version: str, content: str = "application/http; msgtype=response") -> bytes:
+        head = f"WARC/{version}\r\nWARC-Type: {kind}\r\nWARC-Target-URI: http://a/\r\nwarc-payload-digest: sha1:X\r\nContent-Type: {content}\r\n"
+        return f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    http, page = b"HTTP/1.0 200 Fine\r\nServer: x", b"\xff\xe9 WARC/1.0\r\n page\r\n\r\n"
+    path = tempfile.mkdtemp(prefix="glint-warc-")
+    with gzip.open(f"{path}/a.warc.gz", "wb") as f:
+        f.write(record("warcinfo", b"software: x", "1.0", "application/warc-fields") + record("response", http + b"\r\n\r\n" + page, "1.0"))
+        f.write(record("revisit", http + b"\r\n\r\n", "1.1"))
+    got = {r.record_type: (r.url, r.http_headers, bytes(r.payload)) for r in warc.read_archives(spark, path).collect()}
+    want = ("http://a/", http.decode(), page)
+    assert got == {"warcinfo": ("http://a/", None, b"software: x"), "response": want, "revisit": want}
+
+    pages = [(1, "u", "a" * 200), (1, "u", "b" * 300), (2, "v", "a" * 200), (3, "w", "b" * 300)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{path}/own")
+    rows = warc.read_archives(spark, f"{path}/own").collect()
+    assert sorted((r.page_id, r.url, r.payload.decode()) for r in rows) == pages
+
+
 def test_disguised_identifiers_map_back_to_the_source():
     # All identifiers here are made up for the test.
     for text, want in {
