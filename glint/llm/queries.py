@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glint.llm import exact_dedup, fingerprints, mixture, near_dedup, pii, secrets, sentencepiece, sharding, toxicity, warc
+from glint.llm import exact_dedup, fingerprints, infill, mixture, near_dedup, pii, secrets
+from glint.llm import sentencepiece, sharding, toxicity, vector_search, warc
 from glint.session import new_run_dir, read_table
 
 
@@ -81,3 +82,19 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's phrase fingerprint, next to those of an edited form and of the next document."""
     return fingerprints.fingerprint_documents(read_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten vectors with the largest inner products for every hundredth vector."""
+    vectors = read_table(spark, root, "embeddings")
+    return vector_search.top_inner_products(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def infilling_texts(spark: SparkSession, root: str) -> DataFrame:
+    """How each document is cut and rearranged for fill-in-the-middle training, and whether it can be put back."""
+    made = infill.fill_in_middle(read_table(spark, root, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
