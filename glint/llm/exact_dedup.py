@@ -114,6 +114,7 @@ def take_snapshot(rows: DataFrame) -> Snapshot:
         made = build_filter(np.unique(pdf["key"].to_numpy().view(np.uint64)))
         return pd.DataFrame([(pdf["bucket"].iloc[0], *made)], columns=["bucket", "seed", "segment", "span", "cells"])
 
+    ship_package(rows.sparkSession)
     groups = written(_groups(rows), "snapshot")
     buckets = max(1, -(-groups.count() // BUCKET_DIGESTS))
     keys = _bucketed(groups, buckets).select("bucket", "key")
@@ -130,18 +131,23 @@ def absorb(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
             known |= may_contain(new["key"].to_numpy().view(np.uint64), f.seed, f.segment, f.span, f.cells)
         return pd.DataFrame({"text_sha256": new["text_sha256"], "known": known})
 
+    ship_package(rows.sparkSession)
     new = written(_groups(rows), "batch")
-    keys = _bucketed(new, snapshot.buckets).select("bucket", "key", "text_sha256")
+    # The snapshot's size sets the buckets; a larger batch is cut further, and each part gets the bucket's filter.
+    parts = max(1, -(-new.count() // (snapshot.buckets * BUCKET_DIGESTS)))
+    keys = _bucketed(new, snapshot.buckets).withColumn("part", F.pmod(F.xxhash64("key", F.lit(1)), F.lit(parts)))
+    filters = snapshot.filters.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    keys = keys.select("bucket", "part", "key", "text_sha256").groupBy("bucket", "part")
     screened = written(
-        keys.groupBy("bucket").cogroup(snapshot.filters.groupBy("bucket")).applyInPandas(screen, "text_sha256 string, known boolean"),
-        "screened",
+        keys.cogroup(filters.groupBy("bucket", "part")).applyInPandas(screen, "text_sha256 string, known boolean"), "screened"
     )
     maybe = new.join(screened.where("known"), "text_sha256", "left_semi")
     unseen = new.join(screened.where("not known"), "text_sha256", "left_semi")
-    both = (
-        snapshot.groups.unionByName(maybe)
-        .groupBy("text_sha256")
-        .agg(F.min("best").alias("best"), F.sum("group_size").alias("group_size"))
+    maybe = maybe.select("text_sha256", F.col("best").alias("new_best"), F.col("group_size").alias("more"))
+    both = snapshot.groups.join(maybe, "text_sha256", "full").select(
+        "text_sha256",
+        F.least("best", "new_best").alias("best"),
+        (F.coalesce("group_size", F.lit(0)) + F.coalesce("more", F.lit(0))).alias("group_size"),
     )
     return both.unionByName(unseen)
 

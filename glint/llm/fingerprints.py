@@ -8,11 +8,13 @@ Nicholas, 2017).  The fingerprint holds the smallest phrase hashes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,10 @@ from glint.llm.spans import sha256
 from glint.session import ship_package
 
 SIGNATURE_SIZE = 128
-# Neighbours are found in ranges of about this many ids, up to MOST_RANGES ranges.
-RANGE_ROWS, MOST_RANGES = 2_000, 1_000_000
+# Neighbours are found in ranges of about this many documents, up to MOST_RANGES ranges.
+RANGE_ROWS, MOST_RANGES = 2_000, 10_000
+# Documents in one task.
+TASK_ROWS = 20_000
 
 
 def extend(known: dict[int, int], phrase: int, data: bytes) -> int:
@@ -129,11 +133,13 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    n, low, high = rows.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
-    ranges = max(1, min(MOST_RANGES, n // RANGE_ROWS))
-    low, high = low or 0, high or 0
-    width = max(1, -(-(high - low + 1) // ranges))
-    rows = rows.withColumn("range", F.coalesce(F.expr(f"(doc_id - {low}L) div {width}L"), F.lit(-1).cast("long")))
+    n = rows.count()
+    ranges = max(2, min(MOST_RANGES, n // RANGE_ROWS))
+    quantiles = [i / ranges for i in range(1, ranges)]
+    cuts = rows.agg(F.percentile_approx(F.col("doc_id").cast("double"), quantiles, 10 * ranges)).first()[0] or [0.0]
+    cut = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="place", outputCol="part", handleInvalid="keep")
+    rows = cut.transform(rows.withColumn("place", F.col("doc_id").cast("double")))
+    rows = rows.select("doc_id", "text", F.when(F.col("doc_id").isNull(), -1).otherwise(F.col("part")).cast("long").alias("range"))
 
     # At most MOST_RANGES + 1 rows of three numbers: the first document of each range, and the range before it.
     order = Window.orderBy("range")
@@ -147,8 +153,10 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
         "near_edited double, near_next double"
     )
+    tasks = n // TASK_ROWS
+    many = tasks > int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        spread.repartition("range")
+        (spread.repartition(tasks, "range") if many else spread.repartition("range"))
         .sortWithinPartitions("range", "copy", F.col("doc_id").desc_nulls_last(), F.xxhash64("text"))
         .mapInArrow(_fingerprint, schema)
     )

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from glint.llm.tables import hash_bucket, running_total, written
 
 WORD = r"[^\x20\x09-\x0D]+"
+# Blocks in the smallest target, so that rounding moves no source by more than a hundredth.
+LEAST_BLOCKS = 64
 
 
 def _ranked_sources(rows: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
@@ -47,13 +49,17 @@ def _with_targets(sources: DataFrame, share: float, most_repeats: float) -> Data
 
 
 def _block_quotas(sources: DataFrame, block_words: int, shards: int) -> DataFrame:
-    """Add ``ends``: how many blocks a source has up to the end of each shard.
+    """Add ``block``, the words of a block, and ``ends``: how many blocks a source has up to the end of each shard.
+
+    Blocks shrink until the smallest target holds ``LEAST_BLOCKS`` of them, or to one word.
 
     A house of m seats divides close to target * m / total.  Every source gets
     the seats it holds in a clearly smaller house at once; the few left go by
     highest quotient.
     """
-    total, n = sources.agg(F.sum("target"), F.count("*")).first()
+    total, n, least = sources.agg(F.sum("target"), F.count("*"), F.min(F.when(F.col("target") > 0, F.col("target")))).first()
+    block_words = max(1, min(block_words, int((least or 0) / LEAST_BLOCKS)))
+    sources = sources.withColumn("block", F.lit(block_words).cast("long"))
     if not total:
         return sources.withColumn("ends", F.array_repeat(F.lit(0).cast("long"), shards))
     blocks = round(total / block_words)
@@ -93,7 +99,8 @@ def mix_sources(
     ``most_repeats`` times its source stops there and the excess is shared by
     weight.  The result has a row for each input row: doc_id, source, size
     (words), source_size, target (its source's), taken (words in the mix,
-    repeats counted) and shards (those whose blocks hold words of it).
+    repeats counted) and shards (those whose blocks hold words of it).  Blocks
+    have ``block_words`` words at most, fewer where a source's target is small.
 
     Null texts and texts without words have size 0 and are never taken.  A null
     source is a source of its own.  Repeated rows count as documents of their
@@ -106,7 +113,7 @@ def mix_sources(
     sources = written(_block_quotas(sources, block_words, shards), "quotas")
 
     placed = rows.alias("r").join(
-        sources.select(F.col("source").alias("name"), "rank", "source_size", "target", "ends"),
+        sources.select(F.col("source").alias("name"), "rank", "source_size", "target", "block", "ends"),
         F.col("source").eqNullSafe(F.col("name")),
     )
     place = F.xxhash64("doc_id", F.lit(seed))
@@ -116,7 +123,7 @@ def mix_sources(
     whole = F.lit(most_repeats) * F.col("source_size")
 
     def words(blocks):
-        return F.least(blocks * F.lit(block_words), whole.cast("long"))
+        return F.least(blocks * F.col("block"), whole.cast("long"))
 
     length = words(F.element_at("ends", -1))
     rest = F.greatest(F.lit(0), F.least(F.col("size"), F.pmod(length, F.col("source_size")) - F.col("start")))
@@ -141,7 +148,10 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix: each as often as it is taken, a part counting as the whole, columns unchanged."""
+    """The documents of the mix: each as often as it is taken, a part counting as the whole, columns unchanged.
+
+    Rows that share a doc_id appear equally often, as often as the one that is taken most.
+    """
     taken = mix_sources(docs, **options).where("taken > 0")
     times = taken.groupBy(F.col("doc_id").alias("id")).agg(F.max(F.ceil(F.col("taken") / F.col("size"))).alias("times"))
     packed = docs.select(F.col("doc_id").alias("key"), F.struct("*").alias("row"))

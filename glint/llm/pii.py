@@ -89,7 +89,7 @@ def plain(text: str) -> list[Span]:
         digits = digits_only(m[0])
         if 14 <= len(digits) <= 19 and _luhn(digits):
             found.append((*m.span(), "card"))
-    found += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p[-3:]) < 256 for p in m[0].split("."))]
     if "+" in text:
         found += [(*m.span(), "phone") for m in _PHONE.finditer(text) if 10 <= len(digits_only(m[0])) <= 15]
     return ordered(found, KINDS)

@@ -57,7 +57,7 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     labels = read_table(spark, root, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = toxicity.score_toxicity(docs, toxicity.learn_lexicon(docs.join(labels, "doc_id")))
+    scored = toxicity.score_toxicity(docs, toxicity.learn_lexicon(docs, labels))
     return scored.select(
         "doc_id",
         held_out.alias("held_out"),

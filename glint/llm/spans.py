@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterable
 
 Span = tuple[int, int, str]
@@ -28,4 +29,16 @@ def sha256(text: str) -> str:
 
 def free_of(spans: list[Span]) -> Callable[[int, int], bool]:
     """A test whether a range overlaps none of ``spans``."""
-    return lambda start, end: all(end <= a or start >= b for a, b, _ in spans)
+    starts, ends = [], []
+    for a, b, _ in sorted(spans):
+        if ends and a <= ends[-1]:
+            ends[-1] = max(b, ends[-1])
+        else:
+            starts.append(a)
+            ends.append(b)
+
+    def free(start: int, end: int) -> bool:
+        i = bisect_right(ends, start)
+        return i == len(ends) or starts[i] >= end
+
+    return free

@@ -2,8 +2,9 @@
 
 Texts are folded first: lower case, homoglyphs and digits inside words turned
 into the letters they stand for, everything else into spaces.  The lexicon holds
-beginnings of words that are more frequent in toxic texts, weighted by how much;
-longer words that aren't toxic are its exceptions.  One Aho-Corasick automaton
+beginnings of words that are more frequent in toxic texts, weighted by how much.
+Longer words that aren't toxic are its exceptions, and so are harmless phrases
+of two or three words that a listed word occurs in.  One Aho-Corasick automaton
 (Aho and Corasick, 1975) finds them all in one pass, and the sum of weights is
 normalised by length.
 """
@@ -23,12 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glint.llm.pii import HOMOGLYPHS
+from glint.llm.tables import written
 from glint.session import ship_package
 
 # Different labelled texts that the lexicon is learned from, at most.
 TRAINING_TEXTS = 20_000
-# Terms begin at a word's start and have 4 to 9 letters; the commonest 20,000 are kept at most.
-SHORTEST, LONGEST, MOST_TERMS = 4, 9, 20_000
+# Terms begin at a word's start and have 4 to 9 letters.
+SHORTEST, LONGEST = 4, 9
 # A term is at least this many times as frequent in toxic texts, an exception at most twice.
 LEAST_RATIO, MOST_RATIO = 5.0, 2.0
 # A term occurs in this share of the toxic texts, and in two at least.
@@ -60,25 +62,36 @@ def fold(text: str | None) -> str:
 
 @dataclass
 class Lexicon:
-    """Weights of word beginnings (0: an exception), and the curve from their sum to a probability."""
+    """Weights of word beginnings (0: an exception), phrases whose words don't count, and the curve from sum to probability."""
 
     weights: dict[str, float]
     slope: float = 4.0
     middle: float = 0.5
+    phrases: frozenset[str] = frozenset()
 
     def functions(self):
         """Two functions: the weight of a text's hits for its length, and the score that this gives."""
         automaton = ahocorasick.Automaton()
         for term, weight in self.weights.items():
             automaton.add_word(" " + term, (len(term), weight))
+        for phrase in self.phrases:
+            automaton.add_word(f" {phrase} ", (len(phrase) + 1, None))
         if self.weights:
             automaton.make_automaton()
 
         def hits(text: str | None) -> float:
             folded, found = fold(text), {}
             if self.weights:
-                for end, (length, weight) in automaton.iter(folded):
-                    found[end - length] = weight  # the longest term at a place comes last
+                harmless = []
+                for end, (length, weight) in automaton.iter(folded + " "):
+                    if weight is None:
+                        harmless.append((end - length, end))
+                    else:
+                        found[end - length] = weight  # the longest term at a place comes last
+                for start, end in harmless:
+                    while (start := folded.find(" ", start, end)) >= 0:
+                        found.pop(start, None)
+                        start += 1
             return sum(found.values()) / max(1, folded.count(" ")) ** LENGTH_POWER
 
         def curve(x: float) -> float:
@@ -106,6 +119,29 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _count_phrases(weights: dict[str, float]):
+    """In how many texts each phrase of two or three words with a weighted one occurs, by label."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = (Counter(), Counter())
+            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                words = fold(text).split()
+                listed = [i for i, w in enumerate(words) if _weight(weights, w)]
+                around = {(a, a + n) for i in listed for n in (2, 3) for a in range(max(0, i - n + 1), i + 1) if a + n <= len(words)}
+                texts[toxic].update({" ".join(words[a:b]) for a, b in around})
+            rows = [(phrase, k, n) for k in (0, 1) for phrase, n in texts[k].items()]
+            columns = zip(list(zip(*rows)) or [[]] * 3, [pa.string(), pa.int32(), pa.int64()])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], names=["phrase", "toxic", "texts"])
+
+    return count
+
+
+def _weight(weights: dict[str, float], word: str) -> float:
+    """The weight of the longest term that a word begins with."""
+    return next((weights[word[:k]] for k in range(min(len(word), LONGEST), SHORTEST - 1, -1) if word[:k] in weights), 0.0)
+
+
 def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Logistic regression of 0/1 labels on one number, slightly pulled to zero: slope and middle."""
     features = np.stack([x, np.ones(len(x))], axis=1)
@@ -118,45 +154,59 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(slope), float(-w[1] / slope)
 
 
-def learn_lexicon(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> Lexicon:
-    """Learn from texts with toxic 0 or 1, about ``most_texts`` of them at most, by hash.
+def _training_texts(docs: DataFrame, labels: DataFrame, most_texts: int) -> DataFrame:
+    """Distinct labelled texts, about ``most_texts`` at most, by hash: text, toxic and lot (the hash).
+
+    Labels meet hashes first, so only the texts of the sample ever move.
+    """
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64(F.col("text").cast("string")).alias("lot"))
+    labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    hashed = docs.select("doc_id", "lot").join(labels, "doc_id").groupBy("lot", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    hashed = written(hashed, "labelled")
+    part = F.pmod(F.shiftrightunsigned("lot", 20), F.lit(1_000_000)) < int(1_000_000 * min(1.0, most_texts / max(1, hashed.count())))
+    chosen = docs.join(F.broadcast(hashed.where(part)), ["doc_id", "lot"])  # a bounded sample of ids and hashes
+    return written(chosen.dropDuplicates(["lot", "toxic"]).select("text", "toxic", "lot"), "training")
+
+
+def learn_lexicon(docs: DataFrame, labels: DataFrame, most_texts: int = TRAINING_TEXTS) -> Lexicon:
+    """Learn from texts (doc_id, text) with labels (doc_id, toxic: 0 or 1), about ``most_texts`` of them at most, by hash.
 
     Copies of a text with the same label count once, however many there are.
-    Four fifths give the terms and their weights, the rest the curve.  Without
-    toxic or without clean texts the lexicon is empty.
+    Four fifths give the terms, their weights and their exceptions, the rest
+    the curve.  Documents without a label or doc_id aren't used.  Without toxic
+    or without clean texts the lexicon is empty.
     """
-    ship_package(labelled.sparkSession)
-    rows = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("lot"))
-    total = rows.select("lot", "toxic").distinct().count()
-    part = F.pmod(F.shiftrightunsigned("lot", 20), F.lit(1_000_000)) < int(1_000_000 * min(1.0, most_texts / max(1, total)))
-    rows = rows.where(part).groupBy("lot", "toxic").agg(F.first("text").alias("text"))
+    ship_package(docs.sparkSession)
+    rows = _training_texts(docs, labels, most_texts)
     tested = F.pmod("lot", F.lit(5)) == 0
+    learned = rows.where(~tested).select("text", "toxic")
+
+    def by_label(counts: DataFrame, key: str, *columns: str) -> DataFrame:
+        sums = ((F.sum(F.when(F.col("toxic") == k, F.col(c))), f"{c}{k}") for k in (0, 1) for c in columns)
+        return counts.groupBy(key).agg(*(F.coalesce(total, F.lit(0)).alias(name) for total, name in sums))
 
-    counts = rows.where(~tested).select("text", "toxic").mapInArrow(_count_terms, "term string, toxic int, n long, texts long")
-    counts = counts.groupBy("term").agg(
-        *(F.coalesce(F.sum(F.when(F.col("toxic") == k, F.col(c))), F.lit(0)).alias(f"{c}{k}") for k in (0, 1) for c in ("n", "texts"))
-    )
-    counts = counts.persist()
+    counts = by_label(learned.mapInArrow(_count_terms, "term string, toxic int, n long, texts long"), "term", "n", "texts")
+    counts = written(counts, "terms")
     all_words = counts.where("term = ''").first()
     if all_words is None or not all_words.texts0 or not all_words.texts1:
-        counts.unpersist()
         return Lexicon({}, 4.0, 2.0)
     least = max(2, int(all_words.texts1 * LEAST_SHARE))
     toxic, clean = ((F.col(f"n{k}") + 0.5) / (all_words[f"n{k}"] + 1) for k in (1, 0))
-    found = (
-        counts.where(f"term != '' and texts0 + texts1 >= {least}")
-        .withColumn("ratio", toxic / clean)
-        .orderBy(F.desc("texts1"), "term")
-        .limit(MOST_TERMS)
-        .collect()
-    )
-    counts.unpersist()
-    weights = {r.term: math.log(r.ratio) for r in found if r.ratio >= LEAST_RATIO and r.texts1 >= least}
-    for r in found:
-        if r.ratio <= MOST_RATIO and any(r.term[:k] in weights for k in range(SHORTEST, len(r.term))):
-            weights[r.term] = 0.0
-
-    lexicon = Lexicon(weights)
+    counts = counts.where("term != ''").withColumn("ratio", toxic / clean)
+    # A toxic text holds few terms and each term is in a share of all toxic texts, so these are a bounded number.
+    listed = counts.where((F.col("ratio") >= LEAST_RATIO) & (F.col("texts1") >= least)).select("term", "ratio")
+    weights = {r.term: math.log(r.ratio) for r in listed.collect()}
+    begins = F.transform(F.sequence(F.lit(SHORTEST), F.length("term") - 1), lambda k: F.substring("term", F.lit(1), k))
+    longer = counts.where((F.col("ratio") <= MOST_RATIO) & (F.length("term") > SHORTEST) & (F.col("texts0") + F.col("texts1") >= least))
+    longer = longer.select("term", F.explode(begins).alias("begin"))
+    longer = longer.join(F.broadcast(listed.select(F.col("term").alias("begin"))), "begin").select("term").distinct()
+    weights |= {r.term: 0.0 for r in longer.collect()}
+
+    phrases = by_label(learned.mapInArrow(_count_phrases(weights), "phrase string, toxic int, texts long"), "phrase", "texts")
+    toxic, clean = ((F.col(f"texts{k}") + 0.5) / (all_words[f"texts{k}"] + 1) for k in (1, 0))
+    phrases = phrases.where((F.col("texts0") >= least) & (toxic <= MOST_RATIO * clean))
+
+    lexicon = Lexicon(weights, phrases=frozenset(r.phrase for r in phrases.select("phrase").collect()))
     tests = rows.where(tested).select(_measure(lexicon, False)("text").alias("x"), "toxic").collect()
     if len({t.toxic for t in tests}) == 2:
         x, y = np.array([t.x for t in tests]), np.array([t.toxic for t in tests], float)

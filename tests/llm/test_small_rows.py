@@ -8,6 +8,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from glint.llm import exact_dedup, fingerprints, mixture, near_dedup, pii, secrets, sentencepiece, sharding, toxicity, warc
@@ -70,6 +71,55 @@ def test_empty_tables(odd, name):
     assert OPERATORS[name](odd.limit(0)).collect() == []
 
 
+def test_small_sources_get_their_words(spark):
+    rows = [(i, " ".join(["word"] * 10), f"s{i:03}") for i in range(100)]
+    got = mixture.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(abs(r.taken - r.target) <= 1 for r in got) and abs(sum(r.taken for r in got) - 1500) <= 1
+
+
+def test_rows_with_one_id_are_mixed_equally_often(spark):
+    rows = [(1, "a b c", "x"), (1, "a b", "x"), (2, "", "x")]
+    got = mixture.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    times = {text: sum(r.text == text for r in got) for _, text, _ in rows}
+    assert times["a b c"] == times["a b"] > 0 == times[""]
+
+
+def test_a_large_batch_meets_a_small_snapshot_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BUCKET_DIGESTS", 50)
+    rows = spark.range(2000).selectExpr("id as doc_id", "concat('text ', id % 1500) as text")
+    snapshot = exact_dedup.take_snapshot(exact_dedup.digests(rows.where("doc_id < 40")))
+    groups = exact_dedup.absorb(snapshot, exact_dedup.digests(rows.where("doc_id >= 40"))).collect()
+    assert snapshot.buckets == 1 and len(groups) == 1500
+    assert sorted((r.best.doc_id, r.group_size) for r in groups) == [(i, 2 if i < 500 else 1) for i in range(1500)]
+
+
+def test_one_outlying_id_leaves_the_ranges_even(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "RANGE_ROWS", 200)
+    ids = [*range(6000), 10**15, None]
+    rows = spark.createDataFrame([(i, f"text number {i} " * 3) for i in ids], "doc_id long, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = fingerprints.fingerprint_documents(rows.repartition(4))
+        sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == len(ids) and max(sizes) < 3000
+
+
+def test_long_texts_full_of_finds():
+    # Addresses and hashes made up for the test.
+    text = "10.0.0.1, " * 150_000
+    assert len(pii.plain(text)) == 150_000 and pii.disguised(text + " 10 dot 0 dot 0 dot 2", pii.plain(text))
+    text = "0123456789abcdef01234567 " * 100_000
+    known = secrets.known_forms(text)
+    assert len(known) == 100_000 and secrets.random_strings(text, known) == []
+
+
+def test_leading_zeros_of_any_length():
+    text = "0" * 5000 + "1.2.3.4 and 1.2.3.0256"
+    assert pii.plain(text) == [(0, 5007, "ip")]
+
+
 def test_groups_of_small_rows(odd):
     exact = {r.doc_id: r for r in exact_dedup.exact_duplicates(odd).collect() if r.doc_id}
     assert (exact[1].keep_id, exact[2].keep_id, exact[1].group_size) == (2, 2, 2)  # the longer original stays
@@ -200,10 +250,25 @@ def test_lexicon_folds_disguises_and_knows_exceptions(lexicon):
     assert 0 <= curve(0) < curve(3) <= 1
 
 
+def learned(spark, rows: list[tuple[str, int]]) -> toxicity.Lexicon:
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    return toxicity.learn_lexicon(table.drop("toxic"), table.drop("text"))
+
+
+def test_harmless_phrases_are_exceptions(spark):
+    # Labelled remarks made up for the test.
+    rows = [(f"you are nasty number{i}", 1) for i in range(200)] + [(f"a plain remark about number{i}", 0) for i in range(600)]
+    rows += [(f"seeds of the nasty weed grow near number{i}", 0) for i in range(20)]
+    lexicon = learned(spark, rows)
+    hits, _ = lexicon.functions()
+    assert "nasty weed" in lexicon.phrases and "are nasty" not in lexicon.phrases
+    assert hits("the nasty weed") == 0 < hits("nasty") and hits("nasty weed, nasty you") > 0
+
+
 def test_copies_of_a_labelled_text_count_once(spark):
     # Labelled remarks made up for the test.
     rows = [(f"{'nasty' if i % 3 == 0 else 'plain'} remark about number{i}", int(i % 3 == 0)) for i in range(120)]
-    once, often = (toxicity.learn_lexicon(spark.createDataFrame(rows + rows[1:3] * n, "text string, toxic int")) for n in (0, 400))
+    once, often = (learned(spark, rows + rows[1:3] * n) for n in (0, 400))
     assert once.weights["nasty"] > 0 and often.weights == once.weights
     assert (often.slope, often.middle) == pytest.approx((once.slope, once.middle))
 
