@@ -20,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that score below 0.5 by a lexicon learned from the labelled ones."""
     labels = read_table(spark, root, "labels").select("doc_id", "toxic")
     texts = read_table(spark, root, "documents").select("doc_id", "text")
-    lexicon = toxicity.learn_lexicon(texts.join(labels, "doc_id"))
+    lexicon = toxicity.learn_lexicon(texts, labels)
     packed = docs.select(F.struct("*").alias("row"), "text")
     return toxicity.score_toxicity(packed, lexicon).where("toxicity < 0.5").select("row.*")
 
