@@ -9,6 +9,7 @@ once, next to where they are stored, and moves only small results.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from glint.functions import image_bytes as IB
 from glint.functions.keys import is_image_key, suffix_format
 from glint.functions.text import trim_space
-from glint.session import spread
+from glint.session import shared_dir, spread
 
 UPLOAD_BUCKET = "photo-inbox-east"
 THUMB_BUCKET = "photo-thumbs-east"
@@ -174,17 +175,58 @@ def probe_images(spark: SparkSession, objects: DataFrame) -> DataFrame:
     return spread(objects).withColumn("probe", IB.probe(spark, F.col("content")))
 
 
+# Keys sent to the object table at a time.
+KEYS_AT_ONCE = 1_000_000
+# Up to so many files are named one by one in a scan's filter.
+FILES_BY_NAME = 1_000
+
+
+def index_keys(objects: DataFrame, bucket: str = UPLOAD_BUCKET) -> DataFrame:
+    """Which file of an object table holds each key of a bucket: key, file.  Reads no object bytes.
+
+    ``objects`` is a table as read from files.
+    """
+    return in_bucket(objects, bucket).select("key", F.col("_metadata.file_path").alias("file"))
+
+
+def named_objects(
+    keys: DataFrame, objects: DataFrame, columns: list[str], index: DataFrame | None = None, bucket: str = UPLOAD_BUCKET
+) -> tuple[DataFrame, DataFrame]:
+    """The bucket's objects with these keys, with ``columns`` of the object table, and the keys that have none.
+
+    Files are found in an index (see :func:`index_keys`), and only those with a
+    wanted key are read.  Keys go to the objects, up to ``KEYS_AT_ONCE`` at a time by
+    file, so no object bytes are joined by a shuffle however many keys there
+    are.  Other columns of ``keys`` are kept.
+    """
+    shared_dir(keys.sparkSession)
+    index = index_keys(objects, bucket) if index is None else index
+    placed = keys.dropDuplicates(["key"]).join(index, "key", "left").checkpoint()
+    blocks = max(1, -(-placed.count() // KEYS_AT_ONCE))
+    files = [r.file for r in placed.where("file is not null").select("file").distinct().limit(FILES_BY_NAME + 1).collect()]
+    path, found = F.col("_metadata.file_path"), []
+    for block in range(blocks):
+        here = F.pmod(F.xxhash64(path), F.lit(blocks)) == block if blocks > 1 else F.lit(True)
+        if len(files) <= FILES_BY_NAME:
+            here = here & path.isin(files)
+        wanted = placed.where(F.pmod(F.xxhash64("file"), F.lit(blocks)) == block).drop("file")
+        rows = spread(in_bucket(objects, bucket).where(here).select("key", *columns))
+        found.append(rows.join(F.broadcast(wanted), "key"))
+    return reduce(DataFrame.unionByName, found), placed.where("file is null").drop("file")
+
+
 def resize_backlog(spark: SparkSession, objects: DataFrame) -> DataFrame:
     """Decodable uploads with no thumbnail ('no_thumbnail') or an older one ('stale').
 
-    The metadata join runs first, so only uploads that would be reported are
-    decoded.
+    The write times are compared first, so only uploads that would be reported
+    are read and decoded.
     """
-    uploads = in_bucket(objects, UPLOAD_BUCKET).select("key", "modified_at", "content")
+    uploads = in_bucket(objects, UPLOAD_BUCKET).select("key", "modified_at")
     thumbs = in_bucket(objects, THUMB_BUCKET).select("key", F.col("modified_at").alias("thumb_at"))
     joined = uploads.join(thumbs, "key", "left")
     reason = F.when(F.col("thumb_at").isNull(), "no_thumbnail").when(F.col("thumb_at") < F.col("modified_at"), "stale")
-    flagged = spread(joined.withColumn("reason", reason).filter(F.col("reason").isNotNull()))
+    late = joined.withColumn("reason", reason).filter(F.col("reason").isNotNull()).drop("thumb_at")
+    flagged, _ = named_objects(late, objects, ["content"])
     return (
         flagged.withColumn("fmt", IB.probe(spark, F.col("content"))["format"])
         .filter(F.col("fmt").isNotNull())
@@ -197,10 +239,8 @@ def resize_output_verification(spark: SparkSession, objects: DataFrame, width: i
     thumbs = spread(in_bucket(objects, THUMB_BUCKET).select("key", "content")).select(
         "key", IB.probe(spark, F.col("content")).alias("p")
     )
-    sources = (
-        spread(in_bucket(objects, UPLOAD_BUCKET).select("key", "content"))
-        .select("key", IB.probe(spark, F.col("content"))["format"].alias("source_format"))
-    )
+    sources, _ = named_objects(in_bucket(objects, THUMB_BUCKET).select("key"), objects, ["content"])
+    sources = sources.select("key", IB.probe(spark, F.col("content"))["format"].alias("source_format"))
     out = thumbs.join(sources, "key", "left").select(
         "key",
         F.col("p.format").alias("format"),

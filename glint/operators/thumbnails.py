@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from glint.functions import image_bytes as IB
 from glint.operators import events as E
-from glint.operators.objects import THUMB_BUCKET, UPLOAD_BUCKET, in_bucket
-from glint.session import spread
-from glint.sources.objectstore import list_objects, read_objects, write_objects
+from glint.operators.objects import THUMB_BUCKET, UPLOAD_BUCKET, named_objects
+from glint.sources.objectstore import list_objects, object_types, read_objects, record_types, write_objects
 
 RESULT_COLUMNS = ["key", "status", "format", "width", "height", "content_type"]
 
@@ -29,56 +28,50 @@ def uploaded_keys(events: DataFrame, bucket: str = UPLOAD_BUCKET) -> DataFrame:
 
 
 def thumbnails_of(spark: SparkSession, found: DataFrame, width: int = 300, height: int = 300) -> DataFrame:
-    """Resize rows of (key, content, content_type); a null content has the status ``missing``."""
+    """Resize rows of (key, content, content_type).
+
+    A null content has the status ``missing``, or ``unreadable`` if a column
+    read_error names another reason.
+    """
+    reason = F.col("read_error") if "read_error" in found.columns else F.lit(None).cast("string")
     shaped = found.select(
-        "key", "content_type", F.col("content").isNull().alias("gone"), IB.resize(spark, F.col("content"), width, height).alias("r")
+        "key", "content_type", F.when(F.col("content").isNull(), F.coalesce(reason, F.lit("missing"))).alias("read_error"),
+        IB.resize(spark, F.col("content"), width, height).alias("r"),
     )
     ok = F.col("r.error").isNull()
+    status = F.when(F.col("read_error") == "missing", "missing").when(F.col("read_error").isNotNull(), "unreadable")
     return shaped.select(
         "key",
-        F.when(F.col("gone"), "missing").when(ok, "resized").otherwise("undecodable").alias("status"),
+        status.when(ok, "resized").otherwise("undecodable").alias("status"),
         F.when(ok, F.col("r.format")).alias("format"),
         F.when(ok, F.col("r.width")).alias("width"),
         F.when(ok, F.col("r.height")).alias("height"),
         "content_type",
         F.when(ok, F.col("r.content")).alias("thumb"),
+        "read_error",
     )
 
 
-# Most keys joined to the object table by broadcast; above this the join shuffles.
-MAX_BROADCAST_KEYS = 2_000_000
-
-
-def resize_keys(spark: SparkSession, keys: DataFrame, objects: DataFrame, width: int = 300, height: int = 300) -> DataFrame:
+def resize_keys(
+    spark: SparkSession, keys: DataFrame, objects: DataFrame, width: int = 300, height: int = 300, index: DataFrame | None = None
+) -> DataFrame:
     """Per key: status missing / resized / undecodable, output format and size, declared type,
     and the thumbnail bytes (``thumb``) for resized rows.
 
-    The key list is written once and counted; when the count proves it small it
-    is broadcast, so the object table is read where it lies and no image bytes
-    are shuffled.  Keys without an object are found with a key-only anti join.
+    Only the files that hold these keys are read, where they lie; see
+    :func:`glint.operators.objects.named_objects`.
     """
-    keys = keys.select("key").distinct().checkpoint()
-    small = keys.count() <= MAX_BROADCAST_KEYS
-    uploads = spread(in_bucket(objects, UPLOAD_BUCKET).select("key", "content", "content_type"))
-    found = uploads.join(F.broadcast(keys) if small else keys, "key")
+    found, missing = named_objects(keys, objects, ["content", "content_type"], index)
     resized = thumbnails_of(spark, found, width, height)
-    missing = keys.join(uploads.select("key"), "key", "left_anti").select(
-        "key",
-        F.lit("missing").alias("status"),
-        F.lit(None).cast("string").alias("format"),
-        F.lit(None).cast("int").alias("width"),
-        F.lit(None).cast("int").alias("height"),
-        F.lit(None).cast("string").alias("content_type"),
-        F.lit(None).cast("binary").alias("thumb"),
-    )
-    return resized.unionByName(missing)
+    return resized.unionByName(missing.withColumn("status", F.lit("missing")), allowMissingColumns=True)
 
 
 def run_resize(
-    spark: SparkSession, keys: DataFrame, objects: DataFrame, store_root: str, run_dir: str, width: int = 300, height: int = 300
+    spark: SparkSession, keys: DataFrame, objects: DataFrame, store_root: str, run_dir: str, width: int = 300, height: int = 300,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """Resize the given keys of an object table and store the thumbnails; see :func:`store_thumbnails`."""
-    return store_thumbnails(resize_keys(spark, keys, objects, width, height), store_root, run_dir)
+    return store_thumbnails(resize_keys(spark, keys, objects, width, height, index), store_root, run_dir)
 
 
 def store_thumbnails(resized: DataFrame, store_root: str, run_dir: str) -> DataFrame:
@@ -88,15 +81,16 @@ def store_thumbnails(resized: DataFrame, store_root: str, run_dir: str) -> DataF
     made it, and the per-key results (without bytes) are written to
     ``run_dir/results`` (overwritten on a retry); failures are derived from
     them.  A thumbnail that could not be stored has the status ``not_stored``.
-    Returns the results.
+    The store keeps the content types of those that were.  Returns the results.
     """
-    named = resized.select(F.lit(THUMB_BUCKET).alias("bucket"), F.col("thumb").alias("content"), *RESULT_COLUMNS)
-    stored = write_objects(named, store_root, keep=["status", "format", "width", "height"])
+    named = resized.select(F.lit(THUMB_BUCKET).alias("bucket"), F.col("thumb").alias("content"), *RESULT_COLUMNS, "read_error")
+    stored = write_objects(named, store_root, keep=["status", "format", "width", "height", "read_error"])
     lost = (F.col("status") == "resized") & ~F.col("written")
     stored.withColumn("status", F.when(lost, F.lit("not_stored")).otherwise(F.col("status"))).select(
-        *RESULT_COLUMNS, "written", "error"
+        "bucket", *RESULT_COLUMNS, "written", F.coalesce("error", "read_error").alias("error")
     ).write.mode("overwrite").parquet(f"{run_dir}/results")
     results = resized.sparkSession.read.parquet(f"{run_dir}/results")
+    record_types(results, store_root)
     results.filter(F.col("status") != "resized").select("key", "status", "error").write.mode("overwrite").parquet(
         f"{run_dir}/failed"
     )
@@ -104,21 +98,22 @@ def store_thumbnails(resized: DataFrame, store_root: str, run_dir: str) -> DataF
 
 
 def resize_object_store(
-    spark: SparkSession, events: DataFrame, manifest: DataFrame, store_root: str, run_dir: str, width: int = 300, height: int = 300
+    spark: SparkSession, events: DataFrame, store_root: str, run_dir: str, width: int = 300, height: int = 300
 ) -> DataFrame:
     """Fetch each uploaded object that a notification names, store its thumbnail, and read the thumbnail bucket back.
 
-    ``manifest`` gives the content types that the store's files can't keep.
-    Returns key, content_type, format, width and height of what the bucket
-    then holds; ``run_dir/failed`` has the other keys and why they failed.
+    Thumbnails keep the content types that the store has recorded for their
+    sources.  Returns key, content_type, format, width and height of what the
+    bucket then holds, thumbnails of earlier runs included; ``run_dir/failed``
+    has the keys without a thumbnail from this run and why.
     """
-    types = in_bucket(manifest, UPLOAD_BUCKET).select("key", "content_type")
-    named = uploaded_keys(events).join(types, "key", "left").select(F.lit(UPLOAD_BUCKET).alias("bucket"), "key", "content_type")
+    named = uploaded_keys(events).withColumn("bucket", F.lit(UPLOAD_BUCKET))
+    named = named.join(object_types(spark, store_root), ["bucket", "key"], "left")
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     found = read_objects(named.repartition(tasks, "key"), store_root)
-    results = store_thumbnails(thumbnails_of(spark, found, width, height), store_root, run_dir)
+    store_thumbnails(thumbnails_of(spark, found, width, height), store_root, run_dir)
     listed = list_objects(spark, store_root, THUMB_BUCKET).select("bucket", "key").repartition(tasks, "key")
-    seen = read_objects(listed, store_root).select("key", IB.probe(spark, F.col("content")).alias("p"))
-    return seen.join(results.select("key", "content_type"), "key", "left").select(
+    seen = read_objects(listed, store_root).select("bucket", "key", IB.probe(spark, F.col("content")).alias("p"))
+    return seen.join(object_types(spark, store_root), ["bucket", "key"], "left").select(
         "key", "content_type", "p.format", "p.width", "p.height"
     )

@@ -1,6 +1,7 @@
 """A bucket/key object store on any filesystem pyarrow can open (local, HDFS, S3, GCS).
 
-Object ``(bucket, key)`` lives at ``<root>/<bucket>/<path(key)>``.  Each ``/``
+Object ``(bucket, key)`` lives at ``<root>/<bucket>/<hash>/<path(key)>``, where 4,096
+hash folders keep any bucket, flat or not, from becoming one huge folder.  Each ``/``
 separated part of the key is percent-encoded, so keys with spaces, ``%``,
 non-ASCII text, a final newline or a trailing ``/`` (folder markers) all map
 to plain file names and back:  an empty part is stored as ``%``, and the parts
@@ -8,13 +9,18 @@ to plain file names and back:  an empty part is stored as ``%``, and the parts
 bucket.
 
 Listing, reading, writing and deleting run on executors in ``mapInArrow``;
-each task opens one filesystem handle.  The driver lists only the bucket's top
-level to spread the work.
+each task opens one filesystem handle.  A filesystem keeps no content types, so
+they are appended to the table ``<root>/_object_types``, where the newest entry of an
+object counts.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import zlib
+from collections import deque
 from collections.abc import Iterator
+from functools import reduce
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -23,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from glint.session import ship_package
+from glint.session import path_status, shared_dir, ship_package
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -48,10 +54,15 @@ DELETED_SCHEMA = T.StructType(
         T.StructField("bucket", T.StringType()),
         T.StructField("key", T.StringType()),
         T.StructField("deleted", T.BooleanType()),
+        T.StructField("replaced", T.BooleanType()),
     ]
 )
 
 
+_HASH_FOLDERS = 4096
+# A task that has listed so many entries leaves the folders it hasn't opened to others.
+ENTRIES_PER_TASK = 100_000
+_TYPES = "_object_types"
 # Longest encoded file-name piece; longer key parts continue in a sub-folder.
 _MAX_PIECE = 200
 # Marks a piece continued by the next one; percent-encoding never yields '%+'.
@@ -102,6 +113,11 @@ def decode_key(path: str) -> str:
     return "/".join(parts)
 
 
+def _object_path(base: str, bucket: str, key: str) -> str:
+    folder = zlib.crc32(key.encode("utf-8", "surrogatepass")) % _HASH_FOLDERS
+    return f"{base}/{bucket}/{folder:03x}/{encode_key(key)}"
+
+
 def _filesystem(root: str):
     from pyarrow import fs as pafs
 
@@ -120,8 +136,8 @@ def write_objects(df: DataFrame, root: str, keep: list[str] | None = None) -> Da
     null is not written (``written`` false, no error); an empty content is an
     empty object.  Each object is written to a temporary name and moved into
     place, so readers never see a partial object and a retried task simply
-    overwrites.  A filesystem keeps no content type, so the manifest records
-    it.  Columns named in ``keep`` are passed through to the manifest.
+    overwrites.  Give the manifest to :func:`record_types` to keep the content
+    types.  Columns named in ``keep`` are passed through to the manifest.
     """
     keep = [c for c in (keep or []) if c not in MANIFEST_SCHEMA.fieldNames()]
     out_schema = T.StructType(MANIFEST_SCHEMA.fields + [df.schema[c] for c in keep])
@@ -138,7 +154,7 @@ def write_objects(df: DataFrame, root: str, keep: list[str] | None = None) -> Da
                 error, written = None, False
                 if r["content"] is not None:
                     try:
-                        path = f"{base}/{r['bucket']}/{encode_key(r['key'])}"
+                        path = _object_path(base, r["bucket"], r["key"])
                         parent = path.rsplit("/", 1)[0]
                         filesystem.create_dir(parent, recursive=True)
                         tmp = f"{parent}/.glint-tmp-{uuid.uuid4().hex}"
@@ -161,62 +177,81 @@ def write_objects(df: DataFrame, root: str, keep: list[str] | None = None) -> Da
     return df.select("bucket", "key", "content", "content_type", *keep).mapInArrow(write, out_schema)
 
 
+def record_types(manifest: DataFrame, root: str) -> None:
+    """Append the content types of the written objects of a manifest to the store's own table."""
+    rows = manifest.where("written").select("bucket", "key", "content_type", F.current_timestamp().alias("recorded_at"))
+    rows.write.mode("append").parquet(f"{root}/{_TYPES}")
+
+
+def object_types(spark: SparkSession, root: str) -> DataFrame:
+    """The content type that each object was last stored with: bucket, key, content_type."""
+    schema = "bucket string, key string, content_type string, recorded_at timestamp"
+    if path_status(spark, f"{root}/{_TYPES}") is None:
+        return spark.createDataFrame([], schema).drop("recorded_at")
+    newest = F.max(F.struct("recorded_at", "content_type"))
+    rows = spark.read.schema(schema).parquet(f"{root}/{_TYPES}").groupBy("bucket", "key").agg(newest.alias("newest"))
+    return rows.select("bucket", "key", "newest.content_type")
+
+
 def list_objects(spark: SparkSession, root: str, bucket: str) -> DataFrame:
     """Every object of ``bucket``: key, size and write time (a missing bucket lists empty).
 
     Unlike a ``binaryFile`` scan this lists empty objects, folder markers and
-    names starting with ``_`` or ``.``.  The driver reads only the top level;
-    each entry is listed recursively by an executor.
+    names starting with ``_`` or ``.``.  Folders are listed in rounds: those
+    found in one round and not yet opened are spread over the cluster in the
+    next, and each round is written to the shared folder.
     """
-    from pyarrow import fs as pafs
-
     ship_package(spark)
-    filesystem, base = _filesystem(root)
-    bucket_dir = f"{base}/{bucket}"
-    info = filesystem.get_file_info(bucket_dir)
-    if info.type == pafs.FileType.NotFound:
-        return spark.createDataFrame([], LISTING_SCHEMA)
-    tops = [i.path for i in filesystem.get_file_info(pafs.FileSelector(bucket_dir, recursive=False))]
-    if not tops:
-        return spark.createDataFrame([], LISTING_SCHEMA)
-    entries = spark.createDataFrame([(p,) for p in tops], "entry string").repartition(min(len(tops), 1024))
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import datetime as dt
-
-        from pyarrow import fs as pafs2
-
-        filesystem2, _ = _filesystem(root)
-        prefix = bucket_dir + "/"
-        for batch in batches:
-            out = {f: [] for f in LISTING_SCHEMA.fieldNames()}
-            for entry in batch.column(0).to_pylist():
-                top = filesystem2.get_file_info(entry)
-                found = [top]
-                if top.type == pafs2.FileType.Directory:
-                    found = filesystem2.get_file_info(pafs2.FileSelector(entry, recursive=True))
-                for i in found:
-                    if i.type != pafs2.FileType.File or i.base_name.startswith(".glint-tmp-"):
-                        continue
-                    out["bucket"].append(bucket)
-                    out["key"].append(decode_key(i.path[len(prefix):]))
-                    out["size"].append(i.size)
-                    mt = i.mtime
-                    if mt is not None and mt.tzinfo is None:
-                        mt = mt.replace(tzinfo=dt.timezone.utc)
-                    out["modified_at"].append(mt)
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("bucket", pa.string()), ("key", pa.string()), ("size", pa.int64()),
-                ("modified_at", pa.timestamp("us", tz="UTC")),
-            ]))
-
-    return entries.mapInArrow(walk, LISTING_SCHEMA)
+    shared_dir(spark)
+    _, base = _filesystem(root)
+    top = f"{base}/{bucket}"
+    schema = T.StructType([*LISTING_SCHEMA.fields, T.StructField("folder", T.StringType())])
+    arrow_schema = to_arrow_schema(schema)
+
+    def lister(most: int):
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            from pyarrow import fs as pafs
+
+            filesystem, _ = _filesystem(root)
+            for batch in batches:
+                waiting, seen = deque(batch.column(0).to_pylist()), 0
+                opened = len(waiting)  # folders given to this task are always opened
+                while waiting and (opened > 0 or seen < most):
+                    opened -= 1
+                    rows = []
+                    for i in filesystem.get_file_info(pafs.FileSelector(waiting.popleft(), allow_not_found=True)):
+                        seen += 1
+                        if i.type == pafs.FileType.Directory:
+                            waiting.append(i.path)
+                        elif i.type == pafs.FileType.File and not i.base_name.startswith(".glint-tmp-"):
+                            key = decode_key(i.path[len(top) + 5 :])
+                            rows.append({"bucket": bucket, "key": key, "size": i.size, "modified_at": _utc(i.mtime)})
+                    yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+                yield pa.RecordBatch.from_pylist([{"folder": f} for f in waiting], schema=arrow_schema)
+
+        return walk
+
+    listed, folders, most = [], spark.createDataFrame([(top,)], "folder string").coalesce(1), 0
+    while True:
+        found = folders.mapInArrow(lister(most), schema).checkpoint()
+        listed.append(found.where("folder is null").drop("folder"))
+        folders = found.where("folder is not null").select("folder")
+        left = folders.count()
+        if not left:
+            return reduce(DataFrame.unionByName, listed)
+        folders, most = folders.repartition(min(left, 4 * spark.sparkContext.defaultParallelism)), ENTRIES_PER_TASK
+
+
+def _utc(time: dt.datetime | None) -> dt.datetime | None:
+    return time.replace(tzinfo=dt.timezone.utc) if time is not None and time.tzinfo is None else time
 
 
 def read_objects(refs: DataFrame, root: str) -> DataFrame:
-    """``refs`` with the bytes of each (bucket, key) as ``content``, null for a missing object."""
-    schema = T.StructType(refs.schema.fields + [T.StructField("content", T.BinaryType())])
+    """``refs`` with the bytes of each (bucket, key) as ``content``, or null and the reason as ``read_error``.
 
+    The reason is ``missing``, or the error's name where an object is there but can't be read.
+    """
+    schema = T.StructType([*refs.schema.fields, T.StructField("content", T.BinaryType()), T.StructField("read_error", T.StringType())])
     arrow_schema = to_arrow_schema(schema)
     ship_package(refs.sparkSession)
 
@@ -224,19 +259,25 @@ def read_objects(refs: DataFrame, root: str) -> DataFrame:
         filesystem, base = _filesystem(root)
         for batch in batches:
             for r in batch.to_pylist():
+                r["content"] = r["read_error"] = None
                 try:
-                    with filesystem.open_input_stream(f"{base}/{r['bucket']}/{encode_key(r['key'])}") as f:
+                    with filesystem.open_input_stream(_object_path(base, r["bucket"], r["key"])) as f:
                         r["content"] = f.read()
                 except FileNotFoundError:
-                    r["content"] = None
+                    r["read_error"] = "missing"
+                except OSError as e:
+                    r["read_error"] = type(e).__name__
                 yield pa.RecordBatch.from_pylist([r], schema=arrow_schema)  # one object at a time in memory
 
     return refs.mapInArrow(read, schema)
 
 
 def delete_objects(listing: DataFrame, root: str) -> DataFrame:
-    """Delete each listed (bucket, key); an already-missing object counts as deleted."""
+    """Delete each listed (bucket, key); an already-missing object counts as deleted.
 
+    Where the listing has ``modified_at``, an object written since then stays and
+    is reported as ``replaced``.
+    """
     arrow_schema = to_arrow_schema(DELETED_SCHEMA)
     ship_package(listing.sparkSession)
 
@@ -245,23 +286,24 @@ def delete_objects(listing: DataFrame, root: str) -> DataFrame:
 
         filesystem, base = _filesystem(root)
         for batch in batches:
-            out = {"bucket": [], "key": [], "deleted": []}
+            rows = []
             for r in batch.to_pylist():
-                path = f"{base}/{r['bucket']}/{encode_key(r['key'])}"
-                ok = True
-                try:
-                    if filesystem.get_file_info(path).type == pafs.FileType.File:
+                path = _object_path(base, r["bucket"], r["key"])
+                now = filesystem.get_file_info(path)
+                there = now.type == pafs.FileType.File
+                r["replaced"] = there and r["modified_at"] is not None and _utc(now.mtime) > r["modified_at"]
+                if there and not r["replaced"]:
+                    try:
                         filesystem.delete_file(path)
-                except FileNotFoundError:
-                    ok = True
-                except OSError:
-                    ok = filesystem.get_file_info(path).type == pafs.FileType.NotFound
-                out["bucket"].append(r["bucket"])
-                out["key"].append(r["key"])
-                out["deleted"].append(ok)
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+                    except OSError:
+                        there = filesystem.get_file_info(path).type == pafs.FileType.File
+                    else:
+                        there = False
+                rows.append({**r, "deleted": not there})
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    return listing.select("bucket", "key").mapInArrow(delete, DELETED_SCHEMA)
+    listed_at = F.col("modified_at") if "modified_at" in listing.columns else F.lit(None)
+    return listing.select("bucket", "key", listed_at.cast("timestamp").alias("modified_at")).mapInArrow(delete, DELETED_SCHEMA)
 
 
 def purge_bucket(
@@ -271,8 +313,10 @@ def purge_bucket(
 
     With ``as_of`` only objects written at or before that instant are taken.
     The listing is written to ``manifest_dir`` first, so deletes and the report
-    work from one fixed list even if the job is retried.  After a real run the
-    taken objects are listed again and none may remain.  Returns key, size, deleted.
+    work from one fixed list even if the job is retried.  Objects replaced after
+    the listing stay and are reported as not deleted; ``manifest_dir/deleted``
+    marks them.  After a real run the bucket is listed again, and nothing that
+    was deleted may remain.  Returns key, size, deleted.
     """
     listing = list_objects(spark, root, bucket)
     if as_of is not None:
@@ -283,10 +327,9 @@ def purge_bucket(
         return listed.select("key", "size", F.lit(False).alias("deleted"))
     delete_objects(listed, root).write.mode("overwrite").parquet(f"{manifest_dir}/deleted")
     deleted = spark.read.parquet(f"{manifest_dir}/deleted")
-    after = list_objects(spark, root, bucket)
-    remaining = after.join(listed.select("bucket", "key"), ["bucket", "key"], "left_semi").count()
+    report = listed.join(deleted, ["bucket", "key"], "left").withColumn("deleted", F.coalesce("deleted", F.lit(False)))
+    after = list_objects(spark, root, bucket).select("key", F.col("modified_at").alias("found_at"))
+    remaining = after.join(report.where("deleted"), "key").where("found_at <= modified_at").count()
     if remaining:
         raise RuntimeError(f"{remaining} objects still listed in {bucket} after purge")
-    return listed.join(deleted, ["bucket", "key"], "left").select(
-        "key", "size", F.coalesce("deleted", F.lit(False)).alias("deleted")
-    )
+    return report.select("key", "size", "deleted")

@@ -5,7 +5,8 @@ their event_id), keep ObjectCreated records of the upload bucket, resize the
 distinct keys and store the thumbnails, then append per-key results to a
 keyed table (newest batch wins per key when it is read).  Per-batch outputs are overwritten by batch id, so a batch
 replayed after a restart is harmless; the checkpoint makes sure no batch is
-lost or applied twice.
+lost or applied twice.  An index made at the start tells which files of the object
+table hold a key, so a batch reads only the files of its own keys.
 """
 
 from __future__ import annotations
@@ -15,9 +16,15 @@ from pyspark.sql import functions as F
 
 from glint.operators import events as E
 from glint.operators import thumbnails as TH
+from glint.operators.objects import index_keys
+from glint.session import new_run_dir
 from glint.sources.keyed_table import KeyedTable
 
 
+# Folders of the index from keys to files; a batch reads those of its keys.
+INDEX_PARTS = 256
+
+
 def run_resize_stream(
     spark: SparkSession,
     events: DataFrame,
@@ -29,13 +36,19 @@ def run_resize_stream(
     height: int = 300,
 ) -> DataFrame | None:
     """Start the resize stream; with ``available_now`` wait for it and return the final results."""
+    index = index_keys(objects).withColumn("part", F.pmod(F.xxhash64("key"), F.lit(INDEX_PARTS)))
+    index_dir = new_run_dir(spark, "key-index")
+    index.repartition("part").write.partitionBy("part").parquet(index_dir)
+    index = spark.read.schema("key string, file string, part int").parquet(index_dir)
     results = KeyedTable(spark, f"{out}/results", ["key"], ["_batch", "status", "format", "content_type"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch_dir = f"{out}/batches/{batch_id}"
         E.rejected_notifications(batch).write.mode("overwrite").parquet(f"{batch_dir}/rejects")
-        keys = TH.uploaded_keys(batch)
-        done = TH.run_resize(spark, keys, objects, store_root, batch_dir, width, height)
+        keys = TH.uploaded_keys(batch).checkpoint()
+        parts = [r.part for r in keys.select(F.pmod(F.xxhash64("key"), F.lit(INDEX_PARTS)).alias("part")).distinct().collect()]
+        known = index.where(F.col("part").isin(parts)).drop("part")
+        done = TH.run_resize(spark, keys, objects, store_root, batch_dir, width, height, known)
         results.append(done.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
 
     writer = events.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(handle)

@@ -103,11 +103,12 @@ def test_named_uploads_are_fetched_resized_and_read_back(spark, tmp_path):
     rows = spark.createDataFrame([("photo-inbox-east", *r) for r in stored], "bucket string, key string, content binary, content_type string")
     store = str(tmp_path / "store")
     objectstore.write_objects(rows, store).write.parquet(str(tmp_path / "manifest"))
+    objectstore.record_types(spark.read.parquet(str(tmp_path / "manifest")), store)
     note = '{"Records":[{"eventTime":"2026-03-01T00:00:00.000Z","eventName":"ObjectCreated:Put","s3":{"bucket":{"name":"photo-inbox-east"},"object":{"key":"%s"}}}]}'
     events = [(i, note % k) for i, k in enumerate(["a", "a", "a/b+c.png", "broken.png", "gone.png"])] + [(9, None), (10, "{")]
     events = spark.createDataFrame(events, "event_id long, payload string").selectExpr("event_id", "timestamp'2026-03-01' AS received_at", "payload")
     for run in ("one", "two"):
-        got = thumbnails.resize_object_store(spark, events, spark.read.parquet(str(tmp_path / "manifest")), store, str(tmp_path / run))
+        got = thumbnails.resize_object_store(spark, events, store, str(tmp_path / run))
         assert sorted(map(tuple, got.collect())) == [("a", "image/png", "PNG", 300, 300), ("a/b c.png", None, "PNG", 300, 300)]
         failed = {r.key: r.status for r in spark.read.parquet(str(tmp_path / run / "failed")).collect()}
         assert failed == {"broken.png": "undecodable", "gone.png": "missing"}
