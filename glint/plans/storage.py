@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from glint import session
 from glint.operators import objects as O
+from glint.operators.lookalikes import lookalike_images
 
 DEFAULT_CUTOFF = dt.datetime(2026, 3, 20, 0, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -97,6 +98,12 @@ def resize_backlog(spark: SparkSession, root: str) -> DataFrame:
     return O.resize_backlog(spark, _objects(spark, root))
 
 
+def lookalike_uploads_approx(spark: SparkSession, root: str, max_distance: float = 10.0) -> DataFrame:
+    """Uploads that show the same picture as another one, even in another size or format."""
+    uploads = O.in_bucket(_objects(spark, root), O.UPLOAD_BUCKET).select("key", "content")
+    return lookalike_images(spark, uploads, max_distance)
+
+
 def detect_labels_color_model(spark: SparkSession, root: str) -> DataFrame:
     """Colour test-model labels for every valid PNG upload."""
     uploads = O.in_bucket(_objects(spark, root), O.UPLOAD_BUCKET).select("key", "content")
