@@ -5,7 +5,8 @@ the counts ``p`` and ``n`` into four class scores that sum to one, with
 ``d = p + n + 0.5``: positive ``max(p-n, 0)/d``, negative ``max(n-p, 0)/d``,
 mixed ``2*min(p, n)/d`` and neutral ``0.5/d``.  The word list is small and
 fixed, so it is embedded in the expression after a size check and every post is
-scored where it is read, without a join or shuffle.
+scored where it is read, without a join or shuffle.  A larger list is joined to the
+posts' words.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from glint.functions.timefmt import utc_date
 from glint.operators.labels import latest_per_key
 
 CLASSES = ("POSITIVE", "NEGATIVE", "NEUTRAL", "MIXED")
-# Largest word list embedded in expressions; a bigger list is refused.
+# Largest word list embedded in expressions; a bigger one is joined.
 MAX_LEXICON_WORDS = 100_000
 
 
@@ -36,14 +37,9 @@ def load_lexicon(words: DataFrame) -> tuple[list[str], list[str]]:
     return pos, neg
 
 
-def _word_array(words: list[str]) -> Column:
-    return F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-
-
 def hit_count(tokens: Column, words: list[str]) -> Column:
     """Number of tokens equal to one of ``words``, with repetition."""
-    arr = _word_array(words)
-    return F.size(F.filter(tokens, lambda t: F.array_contains(arr, t))).cast("int")
+    return F.size(F.filter(tokens, lambda t: t.isin(words))).cast("int")
 
 
 def top_class(pos: Column, neg: Column, neu: Column, mix: Column) -> Column:
@@ -68,6 +64,26 @@ def lexicon_scores(texts: DataFrame, positive: list[str], negative: list[str], t
         hit_count(tokens, positive).alias("positive_hits"),
         hit_count(tokens, negative).alias("negative_hits"),
     )
+    return _with_scores(scored)
+
+
+def score_by_word_table(texts: DataFrame, words: DataFrame, most_embedded: int = MAX_LEXICON_WORDS) -> DataFrame:
+    """:func:`lexicon_scores` by an opinion-word table of any size, one row for each text_id.
+
+    Above ``most_embedded`` rows the posts' words are joined to the table, which
+    Spark broadcasts or shuffles as its size asks for.
+    """
+    if words.limit(most_embedded + 1).count() <= most_embedded:
+        return lexicon_scores(texts, *load_lexicon(words)).dropDuplicates(["text_id"])
+    tokens = texts.filter(~is_blank(F.col("tweet"))).select("text_id", F.posexplode_outer(letter_tokens(F.col("tweet"))).alias("at", "token"))
+    listed = words.select(F.lower("word").alias("token"), F.lower("polarity").alias("polarity"))
+    found = tokens.join(listed, "token", "left").groupBy("text_id")
+    hits = (F.count_distinct(F.when(F.col("polarity") == p, F.col("at"))).cast("int").alias(f"{p}_hits") for p in ("positive", "negative"))
+    return _with_scores(found.agg(*hits))
+
+
+def _with_scores(scored: DataFrame) -> DataFrame:
+    """Class and scores from the two numbers of hits."""
     p = F.col("positive_hits").cast("double")
     n = F.col("negative_hits").cast("double")
     d = p + n + F.lit(0.5)
@@ -160,18 +176,10 @@ def validate_texts(texts: DataFrame, max_bytes: int = 5000) -> DataFrame:
 
 def opinion_word_hits(texts: DataFrame, words: DataFrame) -> DataFrame:
     """Per opinion word: hits over all distinct posts and posts with at least one hit."""
-    positive, negative = load_lexicon(words)
-    vocab = _word_array(sorted(set(positive) | set(negative)))
-    matched = (
-        texts.filter(F.col("tweet").isNotNull())
-        .select("text_id", F.filter(letter_tokens(F.col("tweet")), lambda t: F.array_contains(vocab, t)).alias("hits"))
-        .dropDuplicates(["text_id"])
-    )
-    counts = (
-        matched.select("text_id", F.explode("hits").alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("text_id").alias("posts"))
-    )
+    tokens = texts.filter(F.col("tweet").isNotNull()).select("text_id", F.posexplode(letter_tokens(F.col("tweet"))).alias("at", "word"))
+    found = tokens.join(words.select("word"), "word", "left_semi")
+    by_post = found.groupBy("word", "text_id").agg(F.count_distinct("at").alias("n"))  # copies of a post count once
+    counts = by_post.groupBy("word").agg(F.sum("n").alias("hits"), F.count(F.lit(1)).alias("posts"))
     return words.select("word", "polarity").join(counts, "word", "left").select(
         "word", "polarity", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"), F.coalesce("posts", F.lit(0)).cast("long").alias("posts")
     )

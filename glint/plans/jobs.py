@@ -12,11 +12,10 @@ from glint.functions.keys import is_image_key
 from glint.functions.text import is_blank
 from glint.functions.timefmt import utc_iso_text
 from glint.operators import labels as L
-from glint.operators import sentiment as S
 from glint.operators import thumbnails as TH
 from glint.operators.events import NOTIFICATION_SCHEMA
 from glint.operators.objects import UPLOAD_BUCKET, in_bucket
-from glint.sources.keyed_table import KeyedTable
+from glint.sources.batches import append_batch, read_batches
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,14 +40,15 @@ def label_result_rows(responses: DataFrame, min_confidence: float = 70.0, max_la
 
 
 def upsert_label_results(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Merge the model's answers into a persistent per-image results table and return it.
+    """Add the model's answers to a persistent results table and return each image's current outcome.
 
     The newest answer per (bucket, image) by requested_at, then response_id,
     wins whatever the batch order; replaying a batch changes nothing.
     """
     table = table or session.new_run_dir(spark, "label-results")
-    results = KeyedTable(spark, table, ["bucket", "image"], ["requested_at", "response_id"])
-    merged = results.merge(label_result_rows(_t(spark, root, "label_responses")))
+    answers = label_result_rows(_t(spark, root, "label_responses"))
+    append_batch(answers, table)
+    merged = L.latest_per_key(read_batches(spark, table, answers.schema), ["bucket", "image"], ["requested_at", "response_id"])
     return merged.select("image", "response_id", "analyzed_at", "kept", "error")
 
 
@@ -76,9 +76,8 @@ def sentiment_stream(spark: SparkSession, root: str, out: str | None = None) ->
     from glint.plans.texts import TEXT_SCHEMA
 
     out = out or session.new_run_dir(spark, "sentiment-stream")
-    pos, neg = S.load_lexicon(_t(spark, root, "opinion_words"))
     stream = session.stream_table(spark, root, "texts", TEXT_SCHEMA)
-    return run_sentiment_stream(spark, stream, pos, neg, f"{out}/sink", f"{out}/checkpoint")
+    return run_sentiment_stream(spark, stream, _t(spark, root, "opinion_words"), f"{out}/sink", f"{out}/checkpoint")
 
 
 def _training_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 from glint import session
 from glint.operators import annotations as A
 from glint.operators import sentiment as S
+from glint.operators.labels import latest_per_key
 from glint.sources import exports
-from glint.sources.keyed_table import KeyedTable
+from glint.sources.batches import append_batch, read_batches
 
 TEXT_SCHEMA = T.StructType(
     [
@@ -28,10 +29,6 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return session.read_table(spark, root, name)
 
 
-def _lexicon(spark: SparkSession, root: str) -> tuple[list[str], list[str]]:
-    return S.load_lexicon(_t(spark, root, "opinion_words"))
-
-
 def read_text_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Export the posts as CSV and load them back with the declared schema."""
     out = out or session.new_run_dir(spark, "texts-csv")
@@ -46,8 +43,7 @@ def build_sentiment_records(spark: SparkSession, root: str) -> DataFrame:
 
 def detect_sentiment_lexicon(spark: SparkSession, root: str) -> DataFrame:
     """Lexicon scores for every distinct non-blank post."""
-    pos, neg = _lexicon(spark, root)
-    return S.lexicon_scores(_t(spark, root, "texts"), pos, neg).dropDuplicates(["text_id"])
+    return S.score_by_word_table(_t(spark, root, "texts"), _t(spark, root, "opinion_words"))
 
 
 def sentiment_class_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -72,12 +68,12 @@ def text_validation_quarantine(spark: SparkSession, root: str, out: str | None =
 
 
 def upsert_latest_sentiment(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Merge the model answers into a persistent current-sentiment table and return it."""
+    """Add the model's answers to a persistent table and return each post's current sentiment."""
     table = table or session.new_run_dir(spark, "latest-sentiment")
-    state = KeyedTable(
-        spark, table, ["text_id"], ["scored_at", "_ok", "_pos", "sentiment", "positive", "negative", "neutral", "mixed", "error"]
-    )
-    merged = state.merge(S.sentiment_state(_t(spark, root, "sentiment_responses")))
+    answers = S.sentiment_state(_t(spark, root, "sentiment_responses"))
+    append_batch(answers, table)
+    order = ["scored_at", "_ok", "_pos", "sentiment", "positive", "negative", "neutral", "mixed", "error"]
+    merged = latest_per_key(read_batches(spark, table, answers.schema), ["text_id"], order)
     return merged.select("text_id", "scored_at", "sentiment", "positive", "negative", "neutral", "mixed", "error")
 
 
@@ -111,8 +107,8 @@ def sentiment_vs_annotation_confusion(spark: SparkSession, root: str) -> DataFra
 def sentiment_model_vs_lexicon_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Agreement of lexicon and model classes per language."""
     texts = _t(spark, root, "texts")
-    pos, neg = _lexicon(spark, root)
-    return S.model_vs_lexicon_agreement(texts, _t(spark, root, "sentiment_responses"), S.lexicon_scores(texts, pos, neg))
+    scored = S.score_by_word_table(texts, _t(spark, root, "opinion_words"))
+    return S.model_vs_lexicon_agreement(texts, _t(spark, root, "sentiment_responses"), scored)
 
 
 def author_sentiment_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each micro-batch: parse the notifications (unparsable ones are set aside with
 their event_id), keep ObjectCreated records of the upload bucket, resize the
-distinct keys and store the thumbnails, then append per-key results to a
-keyed table (newest batch wins per key when it is read).  Per-batch outputs are overwritten by batch id, so a batch
+distinct keys and store the thumbnails, then append the results by key; the
+newest batch of a key counts.  Outputs are overwritten by batch id, so a batch
 replayed after a restart is harmless; the checkpoint makes sure no batch is
 lost or applied twice.  An index made at the start tells which files of the object
 table hold a key, so a batch reads only the files of its own keys.
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from glint.operators import events as E
 from glint.operators import thumbnails as TH
+from glint.operators.labels import latest_per_key
 from glint.operators.objects import index_keys
 from glint.session import new_run_dir
-from glint.sources.keyed_table import KeyedTable
+from glint.sources.batches import append_batch, read_batches
 
 
 # Folders of the index from keys to files; a batch reads those of its keys.
@@ -40,7 +41,6 @@ def run_resize_stream(
     index_dir = new_run_dir(spark, "key-index")
     index.repartition("part").write.partitionBy("part").parquet(index_dir)
     index = spark.read.schema("key string, file string, part int").parquet(index_dir)
-    results = KeyedTable(spark, f"{out}/results", ["key"], ["_batch", "status", "format", "content_type"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch_dir = f"{out}/batches/{batch_id}"
@@ -49,14 +49,13 @@ def run_resize_stream(
         parts = [r.part for r in keys.select(F.pmod(F.xxhash64("key"), F.lit(INDEX_PARTS)).alias("part")).distinct().collect()]
         known = index.where(F.col("part").isin(parts)).drop("part")
         done = TH.run_resize(spark, keys, objects, store_root, batch_dir, width, height, known)
-        results.append(done.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
+        append_batch(done, f"{out}/results", batch_id)
 
     writer = events.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(handle)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if not available_now:
         return None
     query.awaitTermination()
-    final = results.read()
-    if final is None:
-        return spark.createDataFrame([], "key string, status string, format string, width int, height int, content_type string")
-    return final.select(*TH.RESULT_COLUMNS)
+    schema = "key string, status string, format string, width int, height int, content_type string, batch long"
+    results = read_batches(spark, f"{out}/results", schema)
+    return latest_per_key(results, ["key"], ["batch", "status", "format", "content_type"]).select(*TH.RESULT_COLUMNS)

@@ -10,7 +10,9 @@ checkpoint produces no duplicate output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from glint.functions.text import is_blank
 from glint.operators import sentiment as S
 from glint.session import disk_state_store, path_status
 
@@ -20,19 +22,19 @@ OUTPUT_COLUMNS = ["text_id", "sentiment", "positive", "negative", "neutral", "mi
 def run_sentiment_stream(
     spark: SparkSession,
     texts: DataFrame,
-    positive: list[str],
-    negative: list[str],
+    words: DataFrame,
     sink: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> DataFrame | None:
     """Start the scoring stream into ``sink``; with ``available_now`` wait and return the sink."""
-    scored = S.lexicon_scores(texts.dropDuplicates(["text_id"]), positive, negative).select(*OUTPUT_COLUMNS)
+    posts = texts.where(~is_blank(F.col("tweet"))).dropDuplicates(["text_id"])
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        scored = S.score_by_word_table(batch, words).select(*OUTPUT_COLUMNS)
+        scored.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
-    writer = scored.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(append)
+    writer = posts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(append)
     with disk_state_store(spark):
         query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if not available_now:

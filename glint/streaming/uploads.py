@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glint.functions.timefmt import utc_hour_start
+from glint.functions.timefmt import utc_date, utc_hour_start
 from glint.operators import events as E
-from glint.sources.keyed_table import KeyedTable
+from glint.operators.labels import latest_per_key
+from glint.sources.batches import append_batch, read_batches
 
 # Notifications arrive up to 48 hours after their event time.
 _LATENESS_HOURS = 49
@@ -36,52 +37,62 @@ def hourly_upload_counts(records: DataFrame) -> DataFrame:
     )
 
 
+_RECORDS = "event_id long, position int, bucket string, event_time timestamp, size long, batch long, day date"
+_COUNTS = "bucket string, window_start timestamp, uploads long, bytes long, batch long"
+
+
 def run_hourly_upload_counts(
     spark: SparkSession, events: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> DataFrame:
     """Collect upload records from the stream and return the counts of :func:`hourly_upload_counts`.
 
-    Each micro-batch only appends its records, without their payloads, to the
-    log at ``table``; a replayed batch overwrites its own.  Records are counted
-    when the log is read, so neither their order nor their lateness matters and
-    none is dropped.  With ``available_now``, once the backlog is read, every
-    window whose end lies more than the lateness bound behind the newest event
-    time is appended once to ``<table>-final``.
+    Each micro-batch only appends its records, without their payloads, to
+    ``<table>/records`` by day; a replayed batch overwrites its own.  Then the days
+    that new records fall on are counted again, and no others, so neither the
+    records' order nor their lateness matters and none is dropped.  With
+    ``available_now``, once the backlog is read, every window whose end lies more than
+    the lateness bound behind the newest event time is appended once to
+    ``<table>/final``.
     """
-    log = KeyedTable(spark, table, ["event_id", "position"], ["event_time"])
 
     def collect(batch: DataFrame, batch_id: int) -> None:
         records = E.explode_records(batch).filter(E.is_created() & F.col("event_time").isNotNull())
-        log.append(records.select("event_id", "position", "bucket", "event_time", "size"), batch_id)
+        records = records.select("event_id", "position", "bucket", "event_time", "size", utc_date(F.col("event_time")).alias("day"))
+        append_batch(records, f"{table}/records", batch_id, ("day",))
 
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(collect)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         query.awaitTermination()
-    records = log.logged()
-    if records is None:
-        return spark.createDataFrame([], "bucket string, window_start timestamp, uploads bigint, bytes bigint")
-    counts = hourly_upload_counts(records)
+    counts = _count_new_days(spark, table)
     if available_now:
         _close_windows(spark, table, counts)
     return counts
 
 
+def _count_new_days(spark: SparkSession, table: str) -> DataFrame:
+    """Count the days with records newer than the last counts, and return the current counts of all windows."""
+    records, counts = read_batches(spark, f"{table}/records", _RECORDS), read_batches(spark, f"{table}/counts", _COUNTS)
+    counted = counts.agg(F.max("batch")).first()[0]
+    new = records.where(F.col("batch") > (-1 if counted is None else counted))
+    touched = new.groupBy("day").agg(F.max("batch").alias("batch")).collect()  # a row for each day
+    if touched:
+        again = hourly_upload_counts(records.where(F.col("day").isin([r.day for r in touched])))
+        append_batch(again, f"{table}/counts", max(r.batch for r in touched))
+        counts = read_batches(spark, f"{table}/counts", _COUNTS)
+    return latest_per_key(counts, ["bucket", "window_start"], ["batch"]).drop("batch")
+
+
 def _close_windows(spark: SparkSession, table: str, counts: DataFrame) -> None:
     """Append the windows that can no longer change and aren't there yet."""
-    final = KeyedTable(spark, f"{table}-final", ["bucket", "window_start"], ["uploads", "bytes"])
     start = F.unix_micros("window_start")
     newest = counts.agg(F.max(start)).first()[0]
-    if newest is None:
-        return
-    closed = counts.filter(start + F.lit(3_600_000_000) <= F.lit(newest - _LATENESS_HOURS * 3_600_000_000))
-    emitted = final.read()
-    if emitted is not None:
-        closed = closed.join(emitted.select("bucket", "window_start"), ["bucket", "window_start"], "left_anti")
-    final.append(closed, final.next_batch())
+    if newest is not None:
+        closed = counts.filter(start + F.lit(3_600_000_000) <= F.lit(newest - _LATENESS_HOURS * 3_600_000_000))
+        emitted = closed_windows(spark, table).select("bucket", "window_start")
+        append_batch(closed.join(emitted, ["bucket", "window_start"], "left_anti"), f"{table}/final")
 
 
-def closed_windows(spark: SparkSession, table: str) -> DataFrame | None:
+def closed_windows(spark: SparkSession, table: str) -> DataFrame:
     """Windows whose final counts the hourly job has emitted (each exactly once)."""
-    final = KeyedTable(spark, f"{table}-final", ["bucket", "window_start"], ["uploads", "bytes"])
-    return final.read()
+    return read_batches(spark, f"{table}/final", "bucket string, window_start timestamp, uploads long, bytes long")

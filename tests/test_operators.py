@@ -14,7 +14,8 @@ from glint.functions.timefmt import utc_iso_text
 from glint.operators import labels as L
 from glint.operators import sentiment as S
 from glint.sources import exports
-from glint.sources.keyed_table import KeyedTable
+from glint.operators.labels import latest_per_key
+from glint.sources.batches import append_batch, read_batches
 from glint.sources.objectstore import decode_key, delete_objects, encode_key, list_objects, purge_bucket, write_objects
 
 LABELS = "response_id long, bucket string, key string, requested_at timestamp, model_version string, " \
@@ -114,17 +115,15 @@ def test_empty_csv_export_has_only_header(spark):
     assert text == "image,label,confidence\n"
 
 
-def test_keyed_table_replay_and_order(spark):
-    path = tempfile.mkdtemp(prefix="glint-kt-") + "/t"
-    table = KeyedTable(spark, path, ["k"], ["v"])
-    b1 = spark.createDataFrame([("a", 2), ("b", 1)], "k string, v int")
-    b2 = spark.createDataFrame([("a", 1), ("b", 3)], "k string, v int")
-    table.merge(b2, batch_id="2")
-    table.merge(b1, batch_id="1")
-    table.merge(b1, batch_id="1")
-    final = sorted(tuple(r) for r in table.read().collect())
-    assert final == [("a", 2), ("b", 3)]
-    assert KeyedTable(spark, path, ["k"], ["v"]).current_version() == 2
+def test_batches_in_any_order_or_repeated_give_the_same_rows(spark):
+    schema, batches = "k string, v int", [[("a", 1), ("b", 5)], [("a", 3)], [("a", 2), ("c", 1)]]
+    for order in ([0, 1, 2], [2, 1, 0, 1], [1, 1, 0, 2, 0]):
+        path = tempfile.mkdtemp(prefix="glint-batches-") + "/t"
+        assert read_batches(spark, path, schema).count() == 0
+        for i in order:
+            append_batch(spark.createDataFrame(batches[i], schema), path)
+        rows = latest_per_key(read_batches(spark, path, schema), ["k"], ["v"])
+        assert sorted(map(tuple, rows.collect())) == [("a", 3), ("b", 5), ("c", 1)]
 
 
 @pytest.mark.parametrize(
@@ -157,17 +156,11 @@ def test_object_store_purge(spark):
     assert again.deleted
 
 
-def test_keyed_table_log_and_compaction(spark):
-    path = tempfile.mkdtemp(prefix="glint-kt-") + "/t"
-    table = KeyedTable(spark, path, ["k"], ["v"])
-    table.append(spark.createDataFrame([("a", 1), ("b", 5)], "k string, v int"), 0)
-    table.append(spark.createDataFrame([("a", 3)], "k string, v int"), 1)
-    table.append(spark.createDataFrame([("a", 3)], "k string, v int"), 1)
-    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 3), ("b", 5)]
-    table.compact()
-    table.append(spark.createDataFrame([("c", 2)], "k string, v int"), 2)
-    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 3), ("b", 5), ("c", 2)]
-    assert KeyedTable(spark, path, ["k"], ["v"])._compacted_through() == 1
+def test_a_replayed_batch_replaces_itself(spark):
+    path, schema = tempfile.mkdtemp(prefix="glint-batches-") + "/t", "k string, v int, batch long"
+    for batch, rows in ((0, [("a", 1)]), (1, [("b", 2)]), (1, [("b", 2)]), (2, [])):
+        append_batch(spark.createDataFrame(rows, "k string, v int"), path, batch)
+    assert sorted(map(tuple, read_batches(spark, path, schema).collect())) == [("a", 1, 0), ("b", 2, 1)]
 
 
 def test_majority_ignores_invalid_labels_and_ties(spark):

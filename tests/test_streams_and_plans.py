@@ -45,6 +45,8 @@ def test_hourly_stream_resumes_without_double_counting(spark, sf_dir):
     run_hourly_upload_counts(spark, notification_stream(spark, inbox), f"{out}/t", f"{out}/c")
     _move_parts(second, inbox, "b")
     resumed = run_hourly_upload_counts(spark, notification_stream(spark, inbox), f"{out}/t", f"{out}/c")
+    recounted = spark.read.parquet(f"{out}/t/counts").groupBy("batch").agg(F.count_distinct(F.to_date("window_start")).alias("days"))
+    assert [r.days for r in recounted.orderBy("batch").collect()][1] < resumed.select(F.to_date("window_start")).distinct().count()
     again = run_hourly_upload_counts(spark, notification_stream(spark, inbox), f"{out}/t", f"{out}/c")
     records = E.distinct_records(E.explode_records(spark.read.parquet(f"{sf_dir}/upload_events.parquet")))
     batch = (
@@ -62,18 +64,18 @@ def test_sentiment_stream_restart_gives_no_duplicates(spark, sf_dir):
 
     base, first, second = _split_into_files(spark, sf_dir, "texts", "posted_at")
     inbox = f"{base}/inbox"
-    pos, neg = S.load_lexicon(spark.read.parquet(f"{sf_dir}/opinion_words.parquet"))
+    words = spark.read.parquet(f"{sf_dir}/opinion_words.parquet")
 
     def stream():
         return spark.readStream.schema(TEXT_SCHEMA).parquet(inbox)
 
     _move_parts(first, inbox, "a")
-    run_sentiment_stream(spark, stream(), pos, neg, f"{base}/sink", f"{base}/ckpt")
+    run_sentiment_stream(spark, stream(), words, f"{base}/sink", f"{base}/ckpt")
     _move_parts(second, inbox, "b")
-    final = run_sentiment_stream(spark, stream(), pos, neg, f"{base}/sink", f"{base}/ckpt")
+    final = run_sentiment_stream(spark, stream(), words, f"{base}/sink", f"{base}/ckpt")
     got = final.collect()
     assert len(got) == len({r.text_id for r in got})
-    want = S.lexicon_scores(spark.read.parquet(f"{sf_dir}/texts.parquet"), pos, neg).dropDuplicates(["text_id"])
+    want = S.lexicon_scores(spark.read.parquet(f"{sf_dir}/texts.parquet"), *S.load_lexicon(words)).dropDuplicates(["text_id"])
     assert len(got) == want.count()
 
 
@@ -143,3 +145,10 @@ def test_hourly_stream_emits_closed_windows_once(spark, sf_dir):
     totals = {(r.bucket, r.window_start): (r.uploads, r.bytes) for r in running.collect()}
     assert rows and all(totals[k] == v for k, v in rows.items())
     assert all(rows[k] == v for k, v in early.items())
+
+
+def test_a_joined_word_list_gives_the_same_scores(spark, sf_dir):
+    texts, words = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("texts", "opinion_words"))
+    words = words.union(words.limit(3))
+    embedded, joined = (sorted(map(tuple, S.score_by_word_table(texts, words, most).collect())) for most in (1000, 10))
+    assert embedded == joined and embedded
