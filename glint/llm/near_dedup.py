@@ -31,6 +31,8 @@ SKETCH_BITS = 512
 MOST_BITS_APART = 90
 # Rows of one band value compared in one task; a larger bucket is cut into tiles.
 TILE_ROWS = 2048
+# Further samples split a bucket of more tiles than that.  A pair at 0.8 shares none of them with probability 0.2^8 = 3e-6.
+SPLITS = 8
 # In a bucket above this size, each text first meets only its nearest ones.
 SMALL_BUCKET, NEAREST = 8, 4
 # So many 8-byte ids are sent to all executors at most.
@@ -85,9 +87,10 @@ def _sketcher(words: int):
                 sets = distinct_sets(hashes, counts)
                 full = np.flatnonzero(counts)
                 bands = np.empty((len(counts), 0), np.uint64)
-                sketches = np.zeros((len(counts), SKETCH_BITS // 64), np.uint64)
+                sketches, splits = (np.zeros((len(counts), n), np.uint64) for n in (SKETCH_BITS // 64, SPLITS))
                 if len(full):
                     samples = minhash(hashes, counts[full])
+                    splits[full] = samples[:, BANDS * BAND_ROWS :][:, :SPLITS]
                     bands = np.zeros((len(counts), BANDS), np.uint64)
                     bands[full], sketches[full] = _band_keys(samples), odd_sketch(samples)
                 sums = [(mix(s).sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(s + np.uint64(1)))) for s in sets]
@@ -98,8 +101,9 @@ def _sketcher(words: int):
                         *(pa.array(np.array([x[i] for x in sums], np.uint64).view(np.int64)) for i in (0, 1)),
                         _long_lists(list(bands)),
                         _long_lists(list(sketches)),
+                        _long_lists(list(splits)),
                     ],
-                    names=["id", "n_shingles", "set_a", "set_b", "bands", "sketch"],
+                    names=["id", "n_shingles", "set_a", "set_b", "bands", "sketch", "splits"],
                 )
 
     return sketch
@@ -214,11 +218,15 @@ def _linker(percent: int):
     return lambda batches: _runs(batches, compare)
 
 
-def _tiles(rows: DataFrame, *payload: str) -> DataFrame:
-    """Rows of each bucket together; a bucket above ``TILE_ROWS`` rows is cut, each two parts being a tile of their own."""
+def _tiles(rows: DataFrame, *payload: str, across: bool) -> DataFrame:
+    """Rows of each bucket together; a bucket above ``TILE_ROWS`` rows is cut into parts, differently for each band value.
+
+    With ``across``, each two parts are a tile of their own as well.
+    """
     tiles = F.ceil(F.col("rows") / TILE_ROWS).cast("int")
-    rows = rows.withColumn("side", F.pmod(F.xxhash64("id"), tiles).cast("int"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1))).select(
+    rows = rows.withColumn("side", F.pmod(F.xxhash64("id", "key"), tiles).cast("int"))
+    others = F.explode(F.sequence(F.lit(0), tiles - 1)) if across else F.col("side")
+    rows = rows.withColumn("other", others).select(
         "key",
         F.least("side", "other").cast("long").alias("low"),
         F.greatest("side", "other").cast("long").alias("high"),
@@ -244,7 +252,8 @@ def _shingle_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
 def _likely_links(buckets: DataFrame, sketches: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) among the likeliest pairs, confirmed on full shingle sets."""
     rows = buckets.join(sketches, "id").withColumn("component", F.col("id"))
-    likely = _tiles(rows, "component", "sketch", "bands").mapInArrow(_likely, "a long, b long")
+    # A large bucket's parts needn't meet here: other bands cut it differently, and the missing links are sought later.
+    likely = _tiles(rows, "component", "sketch", "bands", across=False).mapInArrow(_likely, "a long, b long")
     pairs = written(likely.distinct(), "pairs")
     sets = _shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), words)
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
@@ -261,14 +270,26 @@ def _missing_links(
 
     Here all pairs across components are tried, but inside the tasks: their
     number can grow with the square of a bucket, that of the links found can't.
+    A very large bucket is first split by further samples, which leaves apart
+    most texts that only share a passage, at ``SPLITS`` rows for each text.
     """
     rows = buckets.where(F.col("rows") > SMALL_BUCKET).join(labels.withColumnRenamed("node", "id"), "id", "left")
     rows = rows.withColumn("component", F.coalesce("component", "id"))
-    mixed = rows.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    rows = written(rows.join(mixed.select("key"), "key", "left_semi"), "mixed")
+    rows = written(_mixed(rows), "mixed")
+    large = F.col("rows") > SPLITS * TILE_ROWS
+    split = rows.where(large).join(sketches.select("id", "splits"), "id").select(
+        "id", "component", F.explode(F.transform("splits", lambda x, i: F.xxhash64("key", x, i))).alias("key")
+    )
+    rows = written(rows.where(~large).unionByName(_mixed(split)), "split")
     sets = _shingle_sets(texts, rows.select("id"), words)
     rows = rows.join(sketches.select("id", "sketch"), "id").join(sets, "id")
-    return _tiles(rows, "component", "sketch", "shingles").mapInArrow(_linker(percent), "a long, b long").distinct()
+    return _tiles(rows, "component", "sketch", "shingles", across=True).mapInArrow(_linker(percent), "a long, b long").distinct()
+
+
+def _mixed(rows: DataFrame) -> DataFrame:
+    """The rows of buckets with several components, with the bucket's number of rows."""
+    buckets = rows.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("rows"))
+    return rows.select("id", "key", "component").join(buckets.where("x != y").select("key", "rows"), "key")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -288,14 +309,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    schema = "id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>"
+    schema = "id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>, splits array<long>"
     rows = written(texts.mapInArrow(_sketcher(words), schema), "sketches")
     same = ["set_a", "set_b", "n_shingles"]
     sets = written(rows.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("node")), "sets")
 
     nodes = sets.where("node is not null").select(F.col("node").alias("id"), *same)
-    sketches = rows.select("id", *same, "sketch", "bands").dropDuplicates(["id", *same])
-    sketches = written(sketches.join(nodes, ["id", *same], "left_semi").select("id", "sketch", "bands"), "nodes")
+    sketches = rows.select("id", *same, "sketch", "bands", "splits").dropDuplicates(["id", *same])
+    sketches = written(sketches.join(nodes, ["id", *same], "left_semi").select("id", "sketch", "bands", "splits"), "nodes")
     keys = sketches.select("id", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
     buckets = written(keys.join(shared, "key"), "buckets")

@@ -142,6 +142,34 @@ def test_stages_keep_columns_and_clean_documents(spark, odd):
     assert corpus_pipeline.run(spark, root).count() > 0
 
 
+def test_large_buckets_are_cut_without_losing_links(spark, monkeypatch):
+    # Texts made up for the test: all share a long passage, and families of them are near copies.
+    monkeypatch.setattr(near_dedup, "TILE_ROWS", 16)
+    draw, texts = np.random.default_rng(9), []
+    common = [f"c{i}" for i in range(120)]
+    for family in range(60):
+        own = [f"f{family}x{i}" for i in range(int(draw.integers(5, 90)))]
+        for copy in range(int(draw.integers(1, 12))):
+            texts.append(" ".join([*common, *own, *(f"t{family}y{copy}z{i}" for i in range(int(draw.integers(0, 12))))]))
+    sets = []
+    for text in texts:
+        words = text.split()
+        sets.append({tuple(words[i : i + 5]) for i in range(len(words) - 4)})
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b) and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    rows = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(group)) and len(set(group)) > 5
+
+    bucket = spark.range(40_000).selectExpr("id", "1L as key", "40000L as rows", "id as component")
+    monkeypatch.setattr(near_dedup, "TILE_ROWS", 2048)
+    sizes = near_dedup._tiles(bucket, across=False).groupBy("low", "high").count().collect()
+    assert sum(r["count"] for r in sizes) == 40_000 and max(r["count"] for r in sizes) < 2300
+
+
 def test_fuse_filter_holds_its_keys_and_few_others():
     keys = np.random.default_rng(1).integers(0, 2**63, 200_000).astype(np.uint64)
     for n in (0, 1, 2, 3, 50, 100_000):
