@@ -61,6 +61,18 @@ def top_labels(
     return F.slice(ordered, 1, int(max_labels))
 
 
+def best_by_name(labels: Column) -> Column:
+    """Entries with a name and a confidence, each name once with its highest confidence."""
+    named = F.filter(labels, lambda x: x["name"].isNotNull() & x["confidence"].isNotNull())
+    return F.filter(
+        named,
+        lambda x, i: ~F.exists(
+            F.transform(named, lambda y, j: F.struct(y["name"].alias("name"), y["confidence"].alias("c"), j.alias("j"))),
+            lambda y: (y["name"] == x["name"]) & ((y["c"] > x["confidence"]) | ((y["c"] == x["confidence"]) & (y["j"] < i))),
+        ),
+    )
+
+
 def record_labels(kept: Column) -> Column:
     """Kept entries as ``{name, confidence}`` with confidence widened and rounded half-even to 2 places."""
     return F.transform(

@@ -113,12 +113,15 @@ def load_model(files: DataFrame, name: str) -> OnnxModel:
 CELLS = 16
 
 
-def image_answers(spark: SparkSession, images: DataFrame, model: OnnxModel, *, gif: bool = False) -> DataFrame:
+def image_answers(
+    spark: SparkSession, images: DataFrame, model: OnnxModel, *, gif: bool = False, spread_rows: bool = True
+) -> DataFrame:
     """The model's answer to every image, in place of ``content``: all ``labels`` with confidence 0 to 100, or an ``error``.
 
     ``InvalidImageFormat`` means bytes that don't start as a JPEG or PNG (or
     GIF, if allowed), ``ImageDecodeError`` a file that is broken or incomplete.
     ``images`` is a table as read; nothing is shuffled but a small table's rows.
+    For the result of a join, ``spread_rows`` has to be false.
     """
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
@@ -140,7 +143,7 @@ def image_answers(spark: SparkSession, images: DataFrame, model: OnnxModel, *, g
     accepted = ["JPEG", "PNG", "GIF"] if gif else ["JPEG", "PNG"]
     right = F.coalesce(IB.sniff_format(F.col("content")).isin(accepted), F.lit(False))
     rest = [c for c in images.columns if c != "content"]
-    seen = spread(images).select(
+    seen = (spread(images) if spread_rows else images).select(
         *rest, right.alias("_right"), F.when(right, IB.cells(spark, F.col("content"), CELLS, CELLS)).alias("_cells")
     )
     error = F.when(~F.col("_right"), "InvalidImageFormat").when(F.col("_cells").isNull(), "ImageDecodeError")

@@ -14,7 +14,7 @@ from glint.functions.timefmt import utc_iso_text
 from glint.operators import labels as L
 from glint.operators import thumbnails as TH
 from glint.operators.events import NOTIFICATION_SCHEMA
-from glint.operators.objects import UPLOAD_BUCKET, in_bucket
+from glint.operators.objects import UPLOAD_BUCKET, in_bucket, named_objects
 from glint.sources.batches import append_batch, read_batches
 
 
@@ -179,3 +179,48 @@ def label_images_by_model(
     return done.select("image", F.inline_outer("kept"), "error").filter("name IS NOT NULL OR error IS NOT NULL").select(
         "image", F.col("name").alias("label"), "confidence", "error"
     )
+
+
+_ANSWERS = "etag string, model string, labels array<struct<name: string, confidence: double>>, error string"
+
+
+def fill_label_gaps(
+    spark: SparkSession, root: str, model: str = "scene-labels", table: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Labels for every JPEG or PNG key of the upload bucket, from stored answers where they still hold, else from a model.
+
+    An answer holds if it succeeded and isn't older than the image.  The model's
+    own answers are kept in ``table`` by etag and model, so it runs once on equal
+    bytes, and a second run on unchanged images doesn't run it at all.  Failed
+    images are written to ``out``.  Columns: image, label, confidence, source
+    (answer or model), error; an image without labels has one row.
+    """
+    from glint.operators import models as M
+
+    table, out = table or session.new_run_dir(spark, "model-answers"), out or session.new_run_dir(spark, "label-gaps")
+    objects = _t(spark, root, "stored_objects")
+    images = in_bucket(objects, UPLOAD_BUCKET).filter(is_image_key(F.col("key"))).select("bucket", "key", "modified_at", "etag")
+    answers = _t(spark, root, "label_responses").withColumn("labels", L.top_labels(L.best_by_name(F.col("labels"))))
+    answers = answers.select("bucket", "key", "requested_at", "response_id", "error", "labels")
+    known = images.join(L.latest_response_per_image(answers), ["bucket", "key"], "left")
+    holds = F.coalesce(F.col("error").isNull() & F.col("labels").isNotNull() & (F.col("requested_at") >= F.col("modified_at")), F.lit(False))
+    pair = F.transform("labels", lambda x: F.struct(x["name"].alias("name"), x["confidence"].cast("double").alias("confidence")))
+    known = known.select("key", "etag", F.when(holds, pair).alias("labels")).checkpoint()
+
+    gaps = known.where("labels is null").select("key", "etag")
+    stored = read_batches(spark, table, _ANSWERS).where(F.col("model") == model)
+    new = gaps.join(stored, "etag", "left_anti").groupBy("etag").agg(F.min("key").alias("key")).checkpoint()
+    if not new.isEmpty():
+        found, _ = named_objects(new, objects, ["content"])
+        judged = M.image_answers(spark, found, M.load_model(_t(spark, root, "model_files"), model), spread_rows=False)
+        judged = judged.select("etag", F.lit(model).alias("model"), L.top_labels(L.best_by_name(F.col("labels"))).alias("labels"), "error")
+        append_batch(judged, table)
+        stored = read_batches(spark, table, _ANSWERS).where(F.col("model") == model)
+    stored = stored.dropDuplicates(["etag"]).drop("model")
+
+    filled = gaps.join(stored, "etag").select("key", "labels", F.lit("model").alias("source"), "error")
+    filled.where("error is not null").select("key", "error").write.mode("overwrite").parquet(f"{out}/failed")
+    kept = known.where("labels is not null").select("key", "labels", F.lit("answer").alias("source"), F.lit(None).cast("string").alias("error"))
+    return kept.unionByName(filled).select(F.col("key").alias("image"), F.inline_outer("labels"), "source", "error").select(
+        "image", F.col("name").alias("label"), "confidence", "source", "error"
+    )
