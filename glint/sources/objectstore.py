@@ -215,10 +215,9 @@ def list_objects(spark: SparkSession, root: str, bucket: str) -> DataFrame:
             filesystem, _ = _filesystem(root)
             for batch in batches:
                 waiting, seen = deque(batch.column(0).to_pylist()), 0
-                opened = len(waiting)  # folders given to this task are always opened
+                opened, rows = len(waiting), []  # folders given to this task are always opened
                 while waiting and (opened > 0 or seen < most):
                     opened -= 1
-                    rows = []
                     for i in filesystem.get_file_info(pafs.FileSelector(waiting.popleft(), allow_not_found=True)):
                         seen += 1
                         if i.type == pafs.FileType.Directory:
@@ -226,8 +225,10 @@ def list_objects(spark: SparkSession, root: str, bucket: str) -> DataFrame:
                         elif i.type == pafs.FileType.File and not i.base_name.startswith(".glint-tmp-"):
                             key = decode_key(i.path[len(top) + 5 :])
                             rows.append({"bucket": bucket, "key": key, "size": i.size, "modified_at": _utc(i.mtime)})
-                    yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
-                yield pa.RecordBatch.from_pylist([{"folder": f} for f in waiting], schema=arrow_schema)
+                        if len(rows) == 10_000:
+                            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+                            rows = []
+                yield pa.RecordBatch.from_pylist(rows + [{"folder": f} for f in waiting], schema=arrow_schema)
 
         return walk
 
@@ -239,7 +240,7 @@ def list_objects(spark: SparkSession, root: str, bucket: str) -> DataFrame:
         left = folders.count()
         if not left:
             return reduce(DataFrame.unionByName, listed)
-        folders, most = folders.repartition(min(left, 4 * spark.sparkContext.defaultParallelism)), ENTRIES_PER_TASK
+        folders, most = folders.repartition(min(left, spark.sparkContext.defaultParallelism)), ENTRIES_PER_TASK
 
 
 def _utc(time: dt.datetime | None) -> dt.datetime | None:
