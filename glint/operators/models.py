@@ -101,11 +101,18 @@ class OnnxModel:
         return lambda batch: session.run(None, {name: batch.astype(np.float32)})[0].astype(np.float64)
 
 
-def load_model(files: DataFrame, name: str) -> OnnxModel:
-    """The model called ``name`` in a table of (model, content, outputs, vocabulary)."""
-    row = files.where(F.col("model") == name).first()
-    if row is None:
+def load_model(files: DataFrame, name: str, most_bytes: int = 1 << 30) -> OnnxModel:
+    """The model called ``name`` in a table of (model, content, outputs, vocabulary).
+
+    Every task holds the whole model, so one above ``most_bytes`` is refused before it is read.
+    """
+    named = files.where(F.col("model") == name)
+    size = named.select(F.octet_length("content")).first()
+    if size is None:
         raise ValueError(f"no model named {name}")
+    if size[0] > most_bytes:
+        raise ValueError(f"model {name} has {size[0]} bytes, more than {most_bytes}")
+    row = named.first()
     return OnnxModel(bytes(row.content), list(row.outputs), list(row.vocabulary or []))
 
 

@@ -270,11 +270,10 @@ def model_vs_lexicon_agreement(texts: DataFrame, responses: DataFrame, lexicon:
     ).withColumn("share", F.col("agree") / F.col("posts"))
 
 
-def analyze_text_sentiment(texts: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per texts row the latest answer's class and rounded scores; and the failed rows with a reason.
+def analyze_text_sentiment(texts: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per texts row the latest answer's class and rounded scores, or the ``reason`` why it has none.
 
-    Returns ``(ok, failed)``.  Failure reasons: blank_text (null or blank),
-    no_response, or the answer's error code.
+    Reasons: blank_text (null or blank), no_response, or the answer's error code.
     """
     latest = latest_response(responses).select(
         "text_id", F.col("sentiment").alias("_cls"), F.col("scores").alias("_scores"), F.col("error").alias("_err"), F.lit(True).alias("_has")
@@ -285,12 +284,9 @@ def analyze_text_sentiment(texts: DataFrame, responses: DataFrame) -> tuple[Data
         .when(F.col("_has").isNull(), F.lit("no_response"))
         .when(F.col("_err").isNotNull(), F.col("_err"))
     )
-    joined = joined.withColumn("_reason", reason)
-    ok = joined.filter(F.col("_reason").isNull()).select(
-        "text_id", "tweet", F.col("_cls").alias("sentiment"), *score_columns(F.col("_scores"), 4)
+    return joined.select(
+        "text_id", "tweet", F.col("_cls").alias("sentiment"), *score_columns(F.col("_scores"), 4), reason.alias("reason")
     )
-    failed = joined.filter(F.col("_reason").isNotNull()).select("text_id", "tweet", F.col("_reason").alias("reason"))
-    return ok, failed
 
 
 def sentiment_state(responses: DataFrame) -> DataFrame:

@@ -71,11 +71,12 @@ def near_duplicate_pairs(
 ) -> DataFrame:
     """Pairs (text_id_a < text_id_b) whose word-set Jaccard similarity is at least ``threshold``."""
     ship_package(posts.sparkSession)
-    sets = word_sets(posts, text_col)
-    # Each distinct word set is named by its smallest post id, which is exact;
-    # membership stays in row form so a set repeated very often is never one row.
-    named = sets.groupBy("words").agg(F.min("text_id").alias("set_id")).checkpoint()
-    members = sets.join(named, "words").select("set_id", "text_id")
+    # Words hold letters and digits only, so a set's words joined by spaces stand for it.
+    sets = word_sets(posts, text_col).withColumn("digest", F.unhex(F.sha2(F.array_join("words", " "), 256)))
+    # Each distinct word set is named by its smallest post id; membership stays
+    # in row form so a set repeated very often is never one row.
+    named = sets.groupBy("digest").agg(F.min("text_id").alias("set_id"), F.first("words").alias("words")).checkpoint()
+    members = sets.select("digest", "text_id").join(named.select("digest", "set_id"), "digest").select("set_id", "text_id").checkpoint()
     band_keys = _band_keys_udf(_coefficients(bands * rows, seed), bands, rows)
     hashed = F.transform(F.col("words"), lambda w: F.pmod(F.xxhash64(w), F.lit(_PRIME)))
     banded = (

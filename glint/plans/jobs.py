@@ -136,7 +136,7 @@ def analyze_texts_by_model(
     blank = is_blank(F.col("tweet"))
     scored = M.text_scores(spark, posts.filter(~blank), M.load_model(_t(spark, root, "model_files"), model))
     failed = posts.filter(blank).withColumn("reason", F.lit("blank_text"))
-    return write_sentiment(scored, failed, out)
+    return write_sentiment(scored.unionByName(failed, allowMissingColumns=True), out)
 
 
 def near_duplicate_texts_approx(spark: SparkSession, root: str) -> DataFrame:

@@ -130,15 +130,19 @@ def sentiment_driver_words(spark: SparkSession, root: str) -> DataFrame:
 def analyze_text_sentiment(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Class and scores per post from the model's answers; writes JSON records and failures."""
     out = out or session.new_run_dir(spark, "text-sentiment")
-    ok, failed = S.analyze_text_sentiment(_t(spark, root, "texts"), _t(spark, root, "sentiment_responses"))
-    return write_sentiment(ok, failed, out)
+    return write_sentiment(S.analyze_text_sentiment(_t(spark, root, "texts"), _t(spark, root, "sentiment_responses")), out)
 
 
-def write_sentiment(scored: DataFrame, failed: DataFrame, out: str) -> DataFrame:
-    """Write scored posts, their JSON records with scores to 4 places, and failed posts; returns the scored ones."""
-    scored.write.mode("overwrite").parquet(f"{out}/results")
-    done = scored.sparkSession.read.parquet(f"{out}/results")
+def write_sentiment(judged: DataFrame, out: str) -> DataFrame:
+    """Write posts with their scores or the ``reason`` of their failure; returns the scored ones.
+
+    ``results`` holds all posts and is written first, so that they are judged
+    once; JSON records (scores to 4 places) and ``failures`` are made from it.
+    """
+    judged.write.mode("overwrite").parquet(f"{out}/results")
+    results = judged.sparkSession.read.parquet(f"{out}/results")
+    done = results.where("reason is null").drop("reason")
     scores = [F.bround(c, 4).alias(c) for c in ("positive", "negative", "neutral", "mixed")]
     exports.write_json(done.select("tweet", "sentiment", F.struct(*scores).alias("scores")), f"{out}/records")
-    failed.write.mode("overwrite").parquet(f"{out}/failures")
+    results.where("reason is not null").select("text_id", "tweet", "reason").write.mode("overwrite").parquet(f"{out}/failures")
     return done

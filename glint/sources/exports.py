@@ -43,13 +43,8 @@ def csv_lines(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with CSV part files, each starting with the header line."""
-    header = ",".join(f.name for f in df.schema.fields)
-    lines = csv_lines(df)
-    empty = lines.isEmpty()
-    if empty:
-        # A single header-only file stands for an empty result.
-        lines = lines.coalesce(1) if lines.rdd.getNumPartitions() else lines.repartition(1)
+    """Overwrite ``path`` with CSV part files, each starting with the header line; an empty result has one with only that."""
+    spark, header = df.sparkSession, ",".join(f.name for f in df.schema.fields)
     schema = T.StructType([T.StructField("value", T.StringType())])
 
     def prepend_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,10 +56,10 @@ def write_csv(df: DataFrame, path: str) -> None:
                 yield pa.RecordBatch.from_arrays([pa.array([header], type=batch.schema.field(0).type)], schema=batch.schema)
                 started = True
             yield batch
-        if not started and empty:
-            yield pa.RecordBatch.from_pydict({"value": [header]})
 
-    lines.mapInArrow(prepend_header, schema).write.mode("overwrite").option("lineSep", "\n").text(path)
+    csv_lines(df).mapInArrow(prepend_header, schema).write.mode("overwrite").option("lineSep", "\n").text(path)
+    if spark.read.text(path).isEmpty():
+        spark.createDataFrame([(header,)], schema).coalesce(1).write.mode("append").option("lineSep", "\n").text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

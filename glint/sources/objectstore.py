@@ -197,9 +197,10 @@ def list_objects(spark: SparkSession, root: str, bucket: str) -> DataFrame:
     """Every object of ``bucket``: key, size and write time (a missing bucket lists empty).
 
     Unlike a ``binaryFile`` scan this lists empty objects, folder markers and
-    names starting with ``_`` or ``.``.  Folders are listed in rounds: those
-    found in one round and not yet opened are spread over the cluster in the
-    next, and each round is written to the shared folder.
+    names starting with ``_`` or ``.``.  The bucket's hash folders are spread over
+    the cluster at once and listed in rounds: folders found in one round and not
+    yet opened are spread in the next, and each round is written to the shared
+    folder.
     """
     ship_package(spark)
     shared_dir(spark)
@@ -208,39 +209,41 @@ def list_objects(spark: SparkSession, root: str, bucket: str) -> DataFrame:
     schema = T.StructType([*LISTING_SCHEMA.fields, T.StructField("folder", T.StringType())])
     arrow_schema = to_arrow_schema(schema)
 
-    def lister(most: int):
-        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            from pyarrow import fs as pafs
-
-            filesystem, _ = _filesystem(root)
-            for batch in batches:
-                waiting, seen = deque(batch.column(0).to_pylist()), 0
-                opened, rows = len(waiting), []  # folders given to this task are always opened
-                while waiting and (opened > 0 or seen < most):
-                    opened -= 1
-                    for i in filesystem.get_file_info(pafs.FileSelector(waiting.popleft(), allow_not_found=True)):
-                        seen += 1
-                        if i.type == pafs.FileType.Directory:
-                            waiting.append(i.path)
-                        elif i.type == pafs.FileType.File and not i.base_name.startswith(".glint-tmp-"):
-                            key = decode_key(i.path[len(top) + 5 :])
-                            rows.append({"bucket": bucket, "key": key, "size": i.size, "modified_at": _utc(i.mtime)})
-                        if len(rows) == 10_000:
-                            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
-                            rows = []
-                yield pa.RecordBatch.from_pylist(rows + [{"folder": f} for f in waiting], schema=arrow_schema)
-
-        return walk
-
-    listed, folders, most = [], spark.createDataFrame([(top,)], "folder string").coalesce(1), 0
+    most = ENTRIES_PER_TASK
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs as pafs
+
+        filesystem, _ = _filesystem(root)
+        for batch in batches:
+            waiting, seen = deque(batch.column(0).to_pylist()), 0
+            opened, rows = len(waiting), []  # folders given to this task are always opened
+            while waiting and (opened > 0 or seen < most):
+                opened -= 1
+                for i in filesystem.get_file_info(pafs.FileSelector(waiting.popleft(), allow_not_found=True)):
+                    seen += 1
+                    if i.type == pafs.FileType.Directory:
+                        waiting.append(i.path)
+                    elif i.type == pafs.FileType.File and not i.base_name.startswith(".glint-tmp-"):
+                        key = decode_key(i.path[len(top) + 5 :])
+                        rows.append({"bucket": bucket, "key": key, "size": i.size, "modified_at": _utc(i.mtime)})
+                    if len(rows) == 10_000:
+                        yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+                        rows = []
+            yield pa.RecordBatch.from_pylist(rows + [{"folder": f} for f in waiting], schema=arrow_schema)
+
+    slots = spark.sparkContext.defaultParallelism
+    name = F.lower(F.lpad(F.hex("id"), 3, "0"))
+    folders = spark.range(0, _HASH_FOLDERS, 1, min(_HASH_FOLDERS, slots)).select(F.concat(F.lit(f"{top}/"), name).alias("folder"))
+    listed = []
     while True:
-        found = folders.mapInArrow(lister(most), schema).checkpoint()
+        found = folders.mapInArrow(walk, schema).checkpoint()
         listed.append(found.where("folder is null").drop("folder"))
         folders = found.where("folder is not null").select("folder")
         left = folders.count()
         if not left:
             return reduce(DataFrame.unionByName, listed)
-        folders, most = folders.repartition(min(left, spark.sparkContext.defaultParallelism)), ENTRIES_PER_TASK
+        folders = folders.repartition(min(left, slots))
 
 
 def _utc(time: dt.datetime | None) -> dt.datetime | None:
