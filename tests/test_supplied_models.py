@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import struct
 import zlib
@@ -9,11 +10,12 @@ import zlib
 import numpy as np
 import onnxruntime
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import duck_for
 from glint.functions import image_bytes as IB
-from glint.operators import thumbnails
-from glint.plans import jobs, storage
+from glint.operators import models, sentiment, thumbnails
+from glint.plans import jobs, storage, texts
 from glint.sources import objectstore
 
 
@@ -112,3 +114,29 @@ def test_named_uploads_are_fetched_resized_and_read_back(spark, tmp_path):
         assert sorted(map(tuple, got.collect())) == [("a", "image/png", "PNG", 300, 300), ("a/b c.png", None, "PNG", 300, 300)]
         failed = {r.key: r.status for r in spark.read.parquet(str(tmp_path / run / "failed")).collect()}
         assert failed == {"broken.png": "undecodable", "gone.png": "missing"}
+
+
+def test_models_above_the_size_bound_are_refused(spark):
+    files = spark.createDataFrame(
+        [("m", bytearray(100), ["a"], None)], "model string, content binary, outputs array<string>, vocabulary array<string>"
+    )
+    assert models.load_model(files, "m", most_bytes=100).outputs == ["a"]
+    with pytest.raises(ValueError, match="100 bytes"):
+        models.load_model(files, "m", most_bytes=99)
+    with pytest.raises(ValueError, match="no model"):
+        models.load_model(files, "other")
+
+
+def test_posts_are_written_with_scores_or_a_reason(spark, tmp_path):
+    posts = spark.createDataFrame([(1, "fine"), (2, " "), (3, "new"), (4, "odd"), (5, None)], "text_id long, tweet string")
+    scores, at = (0.5, 0.25, 0.25, 0.0), dt.datetime(2026, 3, 1)
+    answers = spark.createDataFrame(
+        [(1, "POSITIVE", scores, at, None), (2, "NEUTRAL", scores, at, None), (4, None, None, at, "Throttled")],
+        "text_id long, sentiment string, scores struct<positive: float, negative: float, neutral: float, mixed: float>, "
+        "scored_at timestamp, error string",
+    ).withColumn("language_code", F.lit("en"))
+    done = texts.write_sentiment(sentiment.analyze_text_sentiment(posts, answers), str(tmp_path / "out"))
+    assert [tuple(r) for r in done.collect()] == [(1, "fine", "POSITIVE", 0.5, 0.25, 0.25, 0.0)]
+    failed = spark.read.parquet(str(tmp_path / "out/failures")).collect()
+    assert {r.text_id: r.reason for r in failed} == {2: "blank_text", 3: "no_response", 4: "Throttled", 5: "blank_text"}
+    assert [r.tweet for r in spark.read.json(str(tmp_path / "out/records")).collect()] == ["fine"]
