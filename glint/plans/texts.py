@@ -11,6 +11,7 @@ from glint import session
 from glint.operators import annotations as A
 from glint.operators import sentiment as S
 from glint.operators.labels import latest_per_key
+from glint.operators.trends import trending_words
 from glint.sources import exports
 from glint.sources.batches import append_batch, read_batches
 
@@ -127,6 +128,16 @@ def sentiment_driver_words(spark: SparkSession, root: str) -> DataFrame:
     return S.sentiment_driver_words(_t(spark, root, "texts"), _t(spark, root, "sentiment_responses"))
 
 
+def trending_words_daily(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` words of each day that posts use far more often than in the week before."""
+    return trending_words(_t(spark, root, "texts"), k)
+
+
+def next_posts_to_annotate(spark: SparkSession, root: str, k: int = 1000) -> DataFrame:
+    """The ``k`` posts that people should label next: the model is least sure of them."""
+    return A.next_to_annotate(_t(spark, root, "texts"), _t(spark, root, "sentiment_responses"), _t(spark, root, "text_annotations"), k)
+
+
 def analyze_text_sentiment(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Class and scores per post from the model's answers; writes JSON records and failures."""
     out = out or session.new_run_dir(spark, "text-sentiment")

@@ -208,3 +208,36 @@ SELECT word, pos::BIGINT AS positive_posts, neg::BIGINT AS negative_posts,
        ln((pos + 0.5) / (n.good + 1)) - ln((neg + 0.5) / (n.bad + 1)) AS score
 FROM c, n
 """
+
+TRENDING_WORDS_DAILY = f"""
+WITH p AS (SELECT DISTINCT ON (text_id) text_id, {_DAY} AS day, tweet FROM texts WHERE tweet IS NOT NULL),
+w AS (SELECT DISTINCT text_id, day, unnest(regexp_extract_all(lower(tweet), '\\p{{L}}+')) AS word FROM p),
+c AS (SELECT day, word, count(*) AS x FROM w GROUP BY ALL),
+t AS (SELECT day, count(*) AS n FROM p GROUP BY day),
+d AS (SELECT t.day, t.n::DOUBLE AS n, sum(b.n)::DOUBLE AS m FROM t JOIN t b ON b.day BETWEEN t.day - 7 AND t.day - 1 GROUP BY ALL),
+j AS (
+  SELECT c.day, c.word, c.x, n, m, coalesce(sum(b.x), 0) AS y
+  FROM c JOIN d ON d.day = c.day LEFT JOIN c b ON b.word = c.word AND b.day BETWEEN c.day - 7 AND c.day - 1 GROUP BY ALL
+), s AS (
+  SELECT *, (x / n - y / m) / sqrt((x + y) / (n + m) * (1 - (x + y) / (n + m)) * (1 / n + 1 / m)) AS score FROM j WHERE x + y < n + m
+)
+SELECT day, (row_number() OVER (PARTITION BY day ORDER BY score DESC, word))::INTEGER AS rank, word,
+       x::BIGINT AS posts, y::BIGINT AS posts_before, score
+FROM s WHERE score > 0 QUALIFY rank <= 10
+"""
+
+NEXT_POSTS_TO_ANNOTATE = "WITH " + _LATEST_OK + """
+, t AS (
+  SELECT DISTINCT ON (text_id) text_id, tweet FROM texts
+  WHERE tweet IS NOT NULL AND length(regexp_replace(tweet, '^\\s+|\\s+$', '', 'g')) > 0
+), m AS (
+  SELECT text_id, list_reverse_sort([scores.positive::DOUBLE, scores.negative::DOUBLE, scores.neutral::DOUBLE, scores.mixed::DOUBLE]) AS s
+  FROM latest_ok
+  WHERE scores.positive IS NOT NULL AND scores.negative IS NOT NULL AND scores.neutral IS NOT NULL AND scores.mixed IS NOT NULL
+), c AS (
+  SELECT text_id, tweet, s[1] - s[2] AS margin FROM t JOIN m USING (text_id)
+  WHERE tweet NOT IN (SELECT tweet FROM t JOIN text_annotations USING (text_id))
+  QUALIFY row_number() OVER (PARTITION BY tweet ORDER BY s[1] - s[2], text_id) = 1
+)
+SELECT (row_number() OVER (ORDER BY margin, text_id))::INTEGER AS rank, text_id, tweet, margin FROM c ORDER BY rank LIMIT 1000
+"""

@@ -89,3 +89,31 @@ SELECT bucket, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start, count(*
 FROM distinct_records WHERE event_name LIKE 'ObjectCreated%' AND event_time IS NOT NULL
 GROUP BY 1, 2
 """
+
+RECONCILE_UPLOADS_WITH_STORE = _RECORDS + """
+, last AS (
+  SELECT * FROM records WHERE bucket = 'photo-inbox-east' AND key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY sequencer DESC NULLS LAST, event_time DESC NULLS LAST, event_name DESC) = 1
+), held AS (
+  SELECT DISTINCT ON (key) key, size, etag, modified_at FROM stored_objects WHERE bucket = 'photo-inbox-east'
+), compared AS (
+  SELECT coalesce(l.key, o.key) AS key,
+         CASE WHEN l.key IS NULL THEN 'unannounced'
+              WHEN o.key IS NULL THEN CASE WHEN l.event_name LIKE 'ObjectCreated%' THEN 'missing' END
+              WHEN l.event_name LIKE 'ObjectRemoved%' THEN 'not_deleted'
+              WHEN o.size <> l.size OR lower(replace(o.etag, '"', '')) <> lower(replace(l.etag, '"', '')) THEN 'changed' END AS problem,
+         l.event_time, o.modified_at
+  FROM last l FULL JOIN held o ON o.key = l.key
+)
+SELECT * FROM compared WHERE problem IS NOT NULL
+"""
+
+ERASE_USER_UPLOADS = _RECORDS + """
+, held AS (
+  SELECT bucket, key, 1 AS o, 0 AS a, 0 AS r FROM stored_objects
+  UNION ALL SELECT bucket, key, 0, 1, 0 FROM label_responses
+  UNION ALL SELECT bucket, coalesce(key, raw_key), 0, 0, 1 FROM records
+)
+SELECT bucket, key, sum(o)::BIGINT AS objects, sum(a)::BIGINT AS answers, sum(r)::BIGINT AS records
+FROM held WHERE starts_with(key, 'users/u00001/') OR starts_with(key, 'users/u00002/') GROUP BY bucket, key
+"""
