@@ -67,7 +67,7 @@ def resize_uploads_stream(spark: SparkSession, root: str, store_root: str | None
     out = session.new_run_dir(spark, "resize-stream")
     store_root = store_root or f"{out}/store"
     stream = session.stream_table(spark, root, "upload_events", NOTIFICATION_SCHEMA)
-    return run_resize_stream(spark, stream, _t(spark, root, "stored_objects"), store_root, out)
+    return run_resize_stream(spark, stream, lambda: _t(spark, root, "stored_objects"), store_root, out)
 
 
 def sentiment_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

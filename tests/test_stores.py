@@ -14,6 +14,7 @@ from glint.operators import objects as O
 from glint.operators import thumbnails
 from glint.operators.events import NOTIFICATION_SCHEMA
 from glint.sources import objectstore
+from glint.streaming import resize
 from glint.streaming.resize import run_resize_stream
 from test_supplied_models import png
 
@@ -110,7 +111,34 @@ def test_resize_stream_goes_on_after_a_restart(spark, sf_dir, object_files, tmp_
     for part in sorted(glob.glob(str(tmp_path / "parts/part-*"))):
         shutil.copy(part, inbox)
         stream = spark.readStream.schema(NOTIFICATION_SCHEMA).parquet(str(inbox))
-        done = run_resize_stream(spark, stream, spark.read.parquet(object_files), made, out)
+        done = run_resize_stream(spark, stream, lambda: spark.read.parquet(object_files), made, out)
         runs.append({r.key: tuple(r)[1:] for r in done.collect()})
     whole = thumbnails.run_resize(spark, thumbnails.uploaded_keys(events), spark.read.parquet(object_files), made, str(tmp_path / "batch"))
     assert len(runs[0]) < len(runs[1]) and runs[1] == {r.key: tuple(r)[1:] for r in whole.collect()}
+
+
+def test_key_index_follows_the_object_table(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "objects of today")
+
+    def add(*keys: str, mode: str = "append") -> None:
+        rows = [("photo-inbox-east", k, bytearray(b"x"), None) for k in keys]
+        spark.createDataFrame(rows, OBJECTS).coalesce(1).write.mode(mode).parquet(table)
+
+    def found(*keys: str) -> set[str]:
+        wanted = spark.createDataFrame([(k,) for k in keys], "key string")
+        rows, missing = O.named_objects(wanted, *(lambda objects, known: (objects, ["content"], known))(*index.find(wanted)))
+        got = [r.key for r in rows.collect()]
+        assert len(got) == len(set(got)) and {r.key for r in missing.collect()} == set(keys) - set(got)
+        return set(got)
+
+    monkeypatch.setattr(resize, "MOST_ADDITIONS", 2)
+    add("a", "b")
+    index = resize.KeyIndex(spark, lambda: spark.read.parquet(table))
+    assert found("a", "c") == {"a"}
+    first = index.path
+    add("c")
+    assert found("a", "c", "d") == {"a", "c"} and index.path == first
+    add("d")
+    assert found("a", "c", "d") == {"a", "c", "d"} and index.path != first
+    add("a", "e", mode="overwrite")
+    assert found("a", "c", "e") == {"a", "e"}
