@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from itertools import combinations
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck_for
+from glint.operators import similarity
 from glint.plans import jobs, labelling, storage, uploads
 
 
@@ -63,6 +65,35 @@ def test_near_duplicates_against_brute_force(spark, sf_dir):
     assert sum(p in got for p in strong) >= 0.9 * len(strong)
 
 
+def test_posts_that_repeat_word_sets_are_paired_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "GROUP", 3)
+    # Posts made up for the test: two similar texts and one unlike them, repeated, and posts without words.
+    texts = ["a b c d e f g h i"] * 11 + ["a b c d e f g h i j"] * 5 + ["k l m"] * 4 + ["!"] * 3 + ["a b c d e f g h x y z"]
+    posts = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "text_id long, tweet string")
+    sets = [frozenset(re.findall(r"\w", t)) for t in texts]
+    want = {}
+    for a, b in combinations(range(len(texts)), 2):
+        likeness = len(sets[a] & sets[b]) / len(sets[a] | sets[b]) if sets[a] | sets[b] else 1.0
+        if likeness >= 0.7:
+            want[a, b] = likeness
+    got = similarity.near_duplicate_pairs(posts).collect()
+    assert len(got) == len(want) and {(r.text_id_a, r.text_id_b): r.similarity for r in got} == want
+
+
+def test_sketches_part_unlike_word_sets(spark):
+    draw = random.Random(2)
+    sets = [draw.sample(range(1000, 1200), 14) for _ in range(400)]
+    signature = similarity._signature_udf(similarity._coefficients(4, 7), 2, 2)
+    rows = spark.createDataFrame([(s,) for s in sets], "h array<long>").select(signature("h")["sketch"].alias("s")).collect()
+    bits = [(r.s[0] % (1 << 64)) << 64 | r.s[1] % (1 << 64) for r in rows]
+    passed = 0
+    for a, b in combinations(range(len(sets)), 2):
+        apart = (bits[a] ^ bits[b]).bit_count()
+        assert apart <= len(set(sets[a]) ^ set(sets[b]))
+        passed += apart <= 0.3 / 1.7 * 28
+    assert passed <= 10  # of 79,800 pairs
+
+
 def test_classifier_beats_majority_share(spark, sf_dir):
     from glint.operators.annotations import majority_annotation
 
