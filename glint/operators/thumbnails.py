@@ -110,7 +110,9 @@ def resize_object_store(
     named = uploaded_keys(events).withColumn("bucket", F.lit(UPLOAD_BUCKET))
     named = named.join(object_types(spark, store_root), ["bucket", "key"], "left")
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    found = read_objects(named.repartition(tasks, "key"), store_root)
+    # Without a column: the join has parted the keys already, and Spark would leave a second parting by key out and
+    # put such short rows into a single task.
+    found = read_objects(named.repartition(tasks), store_root)
     store_thumbnails(thumbnails_of(spark, found, width, height), store_root, run_dir)
     listed = list_objects(spark, store_root, THUMB_BUCKET).select("bucket", "key").repartition(tasks, "key")
     seen = read_objects(listed, store_root).select("bucket", "key", IB.probe(spark, F.col("content")).alias("p"))

@@ -9,6 +9,7 @@ import shutil
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from glint.operators import objects as O
 from glint.operators import thumbnails
@@ -142,3 +143,11 @@ def test_key_index_follows_the_object_table(spark, tmp_path, monkeypatch):
     assert found("a", "c", "d") == {"a", "c", "d"} and index.path != first
     add("a", "e", mode="overwrite")
     assert found("a", "c", "e") == {"a", "e"}
+
+
+def test_objects_are_fetched_and_resized_by_many_tasks(spark, tmp_path):
+    root = str(tmp_path / "store")
+    store(spark, root, [("photo-inbox-east", "a.png", b"none", None)])
+    thumbnails.resize_object_store(spark, notifications(spark, [f"{i}.png" for i in range(400)]), root, str(tmp_path / "run"))
+    parts = spark.read.parquet(str(tmp_path / "run/results")).groupBy(F.input_file_name()).count().collect()
+    assert len(parts) >= 8 and max(r["count"] for r in parts) <= 100
