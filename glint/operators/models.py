@@ -118,6 +118,20 @@ def load_model(files: DataFrame, name: str, most_bytes: int = 1 << 30) -> OnnxMo
 
 # An image model sees the mean colour of so many cells across and down.
 CELLS = 16
+# It is given so many images at a time, which bounds what its layers hold.
+IMAGES_AT_ONCE = 256
+
+
+def _confidences(score, cells: pd.Series) -> pd.Series:
+    """An array of confidences for each image's packed cells, or null."""
+    found = np.full(len(cells), None, dtype=object)
+    known = np.flatnonzero(cells.notna())
+    for start in range(0, len(known), IMAGES_AT_ONCE):
+        some = known[start : start + IMAGES_AT_ONCE]
+        pixels = np.frombuffer(b"".join(cells.iloc[some]), dtype="<f4").reshape(-1, CELLS, CELLS, 3)
+        for place, row in zip(some, 100.0 * score(pixels)):
+            found[place] = row
+    return pd.Series(found)
 
 
 def image_answers(
@@ -133,19 +147,11 @@ def image_answers(
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("array<struct<name:string,confidence:double>>")
-    def labels(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        names, score = shared.value.outputs, shared.value.load()
+    @F.pandas_udf("array<double>")
+    def confidences(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        score = shared.value.load()
         for cells in batches:
-            known = cells.notna()
-            found = pd.Series([None] * len(cells), dtype=object)
-            if known.any():
-                pixels = np.frombuffer(b"".join(cells[known]), dtype="<f4").reshape(-1, CELLS, CELLS, 3)
-                rows = 100.0 * score(pixels)
-                found[known.to_numpy()] = pd.Series(
-                    [[{"name": n, "confidence": float(c)} for n, c in zip(names, row)] for row in rows]
-                ).to_numpy()
-            yield found
+            yield _confidences(score, cells)
 
     accepted = ["JPEG", "PNG", "GIF"] if gif else ["JPEG", "PNG"]
     right = F.coalesce(IB.sniff_format(F.col("content")).isin(accepted), F.lit(False))
@@ -154,7 +160,11 @@ def image_answers(
         *rest, right.alias("_right"), F.when(right, IB.cells(spark, F.col("content"), CELLS, CELLS)).alias("_cells")
     )
     error = F.when(~F.col("_right"), "InvalidImageFormat").when(F.col("_cells").isNull(), "ImageDecodeError")
-    return seen.select(*rest, labels("_cells").alias("labels"), error.alias("error"))
+    # Python returns numbers only; the names join them in the JVM.
+    names = F.array(*map(F.lit, model.outputs))
+    named = F.transform(F.col("_scores"), lambda c, i: F.struct(F.get(names, i).alias("name"), c.alias("confidence")))
+    scored = seen.select(*rest, confidences("_cells").alias("_scores"), error.alias("error"))
+    return scored.select(*rest, named.alias("labels"), "error")
 
 
 def text_scores(spark: SparkSession, posts: DataFrame, model: OnnxModel, text_col: str = "tweet") -> DataFrame:

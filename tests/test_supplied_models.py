@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import onnxruntime
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,3 +141,17 @@ def test_posts_are_written_with_scores_or_a_reason(spark, tmp_path):
     failed = spark.read.parquet(str(tmp_path / "out/failures")).collect()
     assert {r.text_id: r.reason for r in failed} == {2: "blank_text", 3: "no_response", 4: "Throttled", 5: "blank_text"}
     assert [r.tweet for r in spark.read.json(str(tmp_path / "out/records")).collect()] == ["fine"]
+
+
+def test_image_models_get_bounded_batches():
+    sizes = []
+
+    def score(pixels):
+        sizes.append(len(pixels))
+        return pixels[:, 0, 0, :2] / 1000
+
+    cells = [None if i % 7 == 0 else np.full(768, i, "<f4").tobytes() for i in range(900)]
+    got = models._confidences(score, pd.Series(cells))
+    assert max(sizes) <= models.IMAGES_AT_ONCE and sum(sizes) == sum(c is not None for c in cells)
+    for i, row in enumerate(got):
+        assert row is None if cells[i] is None else row == pytest.approx([i / 10, i / 10], rel=1e-5)
