@@ -129,6 +129,12 @@ def _filesystem(root: str):
     return filesystem, path.rstrip("/")
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch, one at a time: only one object's bytes are copied out of it."""
+    for i in range(batch.num_rows):
+        yield batch.slice(i, 1).to_pylist()[0]
+
+
 def write_objects(df: DataFrame, root: str, keep: list[str] | None = None) -> DataFrame:
     """Write ``content`` of each (bucket, key) row; returns the manifest (lazy).
 
@@ -150,7 +156,7 @@ def write_objects(df: DataFrame, root: str, keep: list[str] | None = None) -> Da
         filesystem, base = _filesystem(root)
         for batch in batches:
             out = {f: [] for f in out_schema.fieldNames()}
-            for r in batch.to_pylist():
+            for r in _rows(batch):
                 error, written = None, False
                 if r["content"] is not None:
                     try:

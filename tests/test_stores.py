@@ -6,8 +6,10 @@ import datetime as dt
 import glob
 import os
 import shutil
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,3 +153,13 @@ def test_objects_are_fetched_and_resized_by_many_tasks(spark, tmp_path):
     thumbnails.resize_object_store(spark, notifications(spark, [f"{i}.png" for i in range(400)]), root, str(tmp_path / "run"))
     parts = spark.read.parquet(str(tmp_path / "run/results")).groupBy(F.input_file_name()).count().collect()
     assert len(parts) >= 8 and max(r["count"] for r in parts) <= 100
+
+
+def test_writing_copies_one_object_at_a_time():
+    size = 1 << 20
+    batch = pa.RecordBatch.from_pydict({"key": [str(i) for i in range(30)], "content": [bytes(size)] * 30})
+    tracemalloc.start()
+    assert [(r["key"], len(r["content"])) for r in objectstore._rows(batch)] == [(str(i), size) for i in range(30)]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 4 * size
